@@ -17,6 +17,8 @@ from tidemark.spec import ChangeSpec
 
 
 def touched_keys(changes: Changes, spec: ChangeSpec) -> DataFrame:
+    if changes.touched is not None:
+        return changes.touched
     dspec = spec.resolve(changes.deletes)
     uspec = spec.resolve(changes.upserts)
     names = [f"__tk{i}" for i in range(len(spec.keys))]

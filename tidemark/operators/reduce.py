@@ -24,10 +24,16 @@ from tidemark.spec import ChangeSpec
 
 
 class Changes(NamedTuple):
-    """Net changes of a batch: one tombstone per deleted key, and the upsert rows."""
+    """Net changes of a batch: one tombstone per deleted key, and the upsert rows.
+
+    ``touched`` optionally lists every key the batch decides about (deleted or
+    upserted) in helper columns ``__tk0..``; it is cheaper to compute from the
+    batch than from the two sides.
+    """
 
     deletes: DataFrame
     upserts: DataFrame
+    touched: DataFrame | None = None
 
     def with_action(self, action_column: str = "action") -> DataFrame:
         """Both sides in one frame, tagged ``delete`` or ``upsert``."""
@@ -208,4 +214,7 @@ def split_batch(batch: DataFrame, spec: ChangeSpec) -> Changes:
     upserts = _top_join(live, flags.where(F.col("__has_live") == 1), spec, hk, top, keep)
     if spec.ties == "pick":
         upserts = _pick_one(upserts, spec)
-    return Changes(deletes, upserts)
+    # Every key with a non-NULL operation is either deleted or upserted, under both rules.
+    touched = (batch.where(F.col(spec.op).isNotNull())
+               .select(*[F.col(k).alias(f"__tk{i}") for i, k in enumerate(spec.keys)]).distinct())
+    return Changes(deletes, upserts, touched)

@@ -20,7 +20,7 @@ from tidemark.operators.reduce import Changes, split_batch
 from tidemark.operators.validate import split_valid
 from tidemark.operators.watermarks import changes_since, high_watermark
 from tidemark.plans.cdc import LOG_SPEC, PICK_ORDER, TARGET_COLUMNS, change_log, conformed_target
-from tidemark.plans.versioned import Version, VersionedTable, refuse_bad_keys
+from tidemark.plans.versioned import Version, VersionedTable
 from tidemark.session import fresh_location
 from tidemark.sources.tables import CHANGE_LOG_SCHEMA, TARGET_SCHEMA, read_declared
 
@@ -63,9 +63,8 @@ def write_daily_load(spark: SparkSession, log: DataFrame, target: DataFrame, tab
     """Run the daily load and commit the new table as the next version of ``table``."""
     mark = high_watermark(target, SEQ)
     new = daily_table(log, target, mark)
-    refuse_bad_keys(new, [KEY])
     latest = table.latest()
-    return table.commit(new, (latest.version if latest else 0) + 1, {"watermark": mark})
+    return table.commit(new, (latest.version if latest else 0) + 1, {"watermark": mark}, unique_keys=[KEY])
 
 
 def load_report(spark: SparkSession, target: DataFrame, changes: Changes, written: DataFrame) -> DataFrame:
@@ -128,9 +127,8 @@ def restartable_daily_load(spark: SparkSession, log: DataFrame, target: DataFram
         mark = high_watermark(base, SEQ)
         table.record_plan(version, {"watermark": mark, "bound": bound, "inputs": fingerprint})
     new = daily_table(log, base, mark, bound)
-    refuse_bad_keys(new, [KEY])
     props = {"watermark": mark, "bound": bound, "inputs": fingerprint}
-    return table.commit(new, version, props, before_record=before_record)
+    return table.commit(new, version, props, before_record=before_record, unique_keys=[KEY])
 
 
 def cdc_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +172,7 @@ def replay_by_day(spark: SparkSession, log: DataFrame, target: DataFrame, table:
         changes = Changes(changes_of_day.where(F.col("action") == "delete").select(*cols),
                           changes_of_day.where(F.col("action") == "upsert").select(*cols))
         new = apply_changes(base, changes, DAILY_SPEC).select(*TARGET_COLUMNS)
-        latest = table.commit(new, i, {"day": str(day)})
+        latest = table.commit(new, i, {"day": str(day)}, unique_keys=[KEY])
     return latest
 
 

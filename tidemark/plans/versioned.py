@@ -77,11 +77,15 @@ class VersionedTable:
         return rec
 
     def commit(self, df: DataFrame, version: int, props: dict | None = None,
-               partition_by: list[str] | None = None, before_record=None) -> Version:
+               partition_by: list[str] | None = None, before_record=None,
+               unique_keys: list[str] | None = None) -> Version:
         """Write ``df`` as ``version`` to a new folder, then record the commit.
 
-        ``before_record`` is called after the data is written and before the
-        commit record, so a test can stop a run at that point.
+        With ``unique_keys`` the written rows are checked before the commit
+        record: a NULL or repeated key refuses the version, which then never
+        becomes visible. Only the key columns of the new files are read for
+        this, instead of computing the table a second time. ``before_record``
+        is called just before the commit record, so a test can stop a run there.
         """
         run_id = uuid.uuid4().hex[:12]
         path = f"{self.root}/data/v={version:08d}-{run_id}"
@@ -89,6 +93,8 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if unique_keys:
+            refuse_bad_keys(self.spark.read.parquet(path).select(*unique_keys), unique_keys)
         if before_record is not None:
             before_record()
         rec = Version(version, path, run_id, props or {})

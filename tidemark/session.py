@@ -36,18 +36,15 @@ def scratch_root(spark: SparkSession) -> str:
     session; a cluster session without the setting is an error, because a
     machine-local folder is not visible to the executors.
     """
-    root = spark.conf.get(SCRATCH_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(SCRATCH_CONF, None)
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {SCRATCH_CONF} to a shared folder before running writing jobs")
     root = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set(SCRATCH_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
