@@ -39,3 +39,14 @@ def test_global_positions(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("o"), F.lit(1).alias("w"))
     got = sorted((r["o"], r["b"]) for r in count_before(df, [], "o", "w", out="b").collect())
     assert got == [(i, i) for i in range(500)]
+
+
+def test_max_before(spark):
+    from tidemark.operators.ordered import max_before
+    rnd = random.Random(5)
+    rows = [(i, rnd.randint(0, 1000)) for i in range(0, 3000, 3)]
+    df = spark.createDataFrame(rows, "o int, v int")
+    got = {r["o"]: r["m"] for r in max_before(df, [], "o", "v", "m").collect()}
+    for o, _ in rows:
+        earlier = [v for o2, v in rows if o2 < o]
+        assert got[o] == (max(earlier) if earlier else None)

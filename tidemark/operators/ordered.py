@@ -48,18 +48,35 @@ def count_before(df: DataFrame, groups: list[str], order_col: str, weight: str,
     strictly before this row in ``order_col`` order (greater values first when
     ``descending``; NULL orders come last in descending and first in ascending order).
     """
+    return _running_before(df, groups, order_col, weight, descending, out, "sum")
+
+
+def max_before(df: DataFrame, groups: list[str], order_col: str, value: str, out: str = "max_before") -> DataFrame:
+    """Add ``out`` = greatest ``value`` over the rows of the same group with a smaller
+    ``order_col``; NULL for the first row of a group."""
+    return _running_before(df, groups, order_col, value, False, out, "max")
+
+
+def _running_before(df: DataFrame, groups: list[str], order_col: str, value: str, descending: bool,
+                    out: str, how: str) -> DataFrame:
+    agg = F.sum if how == "sum" else F.max
+    zero = F.lit(0) if how == "sum" else F.lit(None)
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + [_sorted_by(order_col, descending)]
     ranged = _range_partitioned(df, sort_cols)
     local_w = (Window.partitionBy("__pid", *groups).orderBy(_sorted_by(order_col, descending))
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("__local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
+    local = ranged.withColumn("__local", F.coalesce(agg(value).over(local_w), zero))
     other = [f"__og{i}" for i in range(len(groups))]
     totals = (ranged.groupBy(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)])
-              .agg(F.sum(weight).alias("__tot")))
+              .agg(agg(value).alias("__tot")))
     carry_w = Window.partitionBy(*other).orderBy("__opid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__carry", F.coalesce(F.sum("__tot").over(carry_w), F.lit(0)))
+    offsets = totals.withColumn("__carry", F.coalesce(agg("__tot").over(carry_w), zero))
     joined = local.join(offsets.select("__opid", *other, "__carry"), _group_match(groups, other), "inner")
-    return joined.select(*df.columns, (F.col("__local") + F.col("__carry")).alias(out))
+    if how == "sum":
+        combined = F.col("__local") + F.col("__carry")
+    else:
+        combined = F.greatest(F.col("__local"), F.col("__carry"))
+    return joined.select(*df.columns, combined.alias(out))
 
 
 def neighbor_value(df: DataFrame, groups: list[str], order_col: str, out: str,

@@ -232,8 +232,12 @@ def land(spark: SparkSession, source_path: str, dest_root: str) -> tuple[DataFra
         valid, rejects = split_valid(log)
         version = (latest.version if latest else 0) + 1
         quarantine.commit(rejects, version, {"inputs": fingerprint})
-        clean.commit(valid.withColumn("commit_date", F.to_date("commit_ts")), version, {"inputs": fingerprint},
-                     partition_by=["commit_date"])
+        # Range partitioning by commit time gives each task a contiguous span of
+        # days, so a version has about one file per task plus one per day, and a
+        # heavy day is still split over several tasks.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        by_time = valid.repartitionByRange(parts, "commit_ts").withColumn("commit_date", F.to_date("commit_ts"))
+        clean.commit(by_time, version, {"inputs": fingerprint}, partition_by=["commit_date"])
     cols = [f.name for f in CHANGE_LOG_SCHEMA.fields]
     return clean.read().select(*cols), quarantine.read()
 

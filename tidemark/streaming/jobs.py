@@ -8,10 +8,11 @@ whole stream. Results do not depend on where micro-batches are cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import comparable_columns
+from tidemark.operators.ordered import max_before
 from tidemark.operators.statements import final_events, status_message
 from tidemark.plans.versioned import VersionedTable
 from tidemark.sources.tables import (CHANGE_LOG_SCHEMA, STATEMENT_EVENTS_SCHEMA, TARGET_SCHEMA)
@@ -126,7 +127,8 @@ def late_rows(spark: SparkSession, log_path: str, work_root: str,
     rows that landed strictly earlier; written to a side table for review.
 
     The state is the greatest commit time per landing time seen so far (one row
-    per landing minute), committed once per micro-batch.
+    per landing minute), committed once per micro-batch; the running maximum
+    over landing times is a range-partitioned prefix, not one global window.
     """
     marks = VersionedTable(spark, f"{work_root}/marks")
     side = VersionedTable(spark, f"{work_root}/late")
@@ -142,8 +144,8 @@ def late_rows(spark: SparkSession, log_path: str, work_root: str,
         if not any(v.version == batch_id for v in marks.versions()):
             marks.commit(new, batch_id)
         merged = marks.read([v for v in marks.versions() if v.version == batch_id][0])
-        prefix = Window.orderBy("landed_ts").rowsBetween(Window.unboundedPreceding, -1)
-        wm = merged.select("landed_ts", (F.max("max_commit").over(prefix) - F.expr(LATE_MARGIN)).alias("watermark_ts"))
+        wm = (max_before(merged, [], "landed_ts", "max_commit", "__prev")
+              .select("landed_ts", (F.col("__prev") - F.expr(LATE_MARGIN)).alias("watermark_ts")))
         flagged = (batch.join(wm, "landed_ts").where(F.col("commit_ts") < F.col("watermark_ts"))
                    .select(*LOG_COLUMNS, F.col("watermark_ts").cast("timestamp_ntz")))
         side.commit(flagged, batch_id)
