@@ -192,3 +192,10 @@ def test_nested_and_exact_types_pass_through(spark):
     got = ch.upserts.collect()
     assert len(got) == 1
     assert tuple(got[0])[:7] == row[:7] and got[0]["attrs"] == row[7]
+
+
+def test_variant_payloads_deduplicate(spark):
+    df = spark.createDataFrame([("a", "U", 1, '{"x": 1}'), ("a", "U", 1, '{"x": 1}'), ("a", "U", 1, '{"x": 2}')],
+                               "k string, op string, s long, j string").selectExpr("k", "op", "s", "parse_json(j) AS v")
+    ch = R.split_batch(df, ChangeSpec(keys="k", sequence="s"))
+    assert sorted(r["v"].toJson() for r in ch.upserts.collect()) == ['{"x":1}', '{"x":2}']

@@ -1,8 +1,9 @@
 """Helpers for comparing, ordering and de-duplicating whole rows.
 
-Spark cannot sort, group or ``DISTINCT`` map columns. ``comparable`` turns a
-value into an equivalent orderable one (a map becomes its entries sorted by key),
-so that two maps holding the same pairs compare equal wherever they are nested.
+Spark cannot sort, group or ``DISTINCT`` map or variant columns. ``comparable``
+turns a value into an equivalent orderable one (a map becomes its entries sorted
+by key, a variant its JSON text), so that two maps holding the same pairs compare
+equal wherever they are nested.
 """
 
 from __future__ import annotations
@@ -14,8 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def has_map(dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.MapType):
+    if isinstance(dtype, (T.MapType, T.VariantType)):
         return True
     if isinstance(dtype, T.ArrayType):
         return has_map(dtype.elementType)
@@ -28,6 +34,8 @@ def comparable(col: Column, dtype: T.DataType) -> Column:
     """An orderable stand-in for ``col`` that is equal exactly when ``col`` is."""
     if not has_map(dtype):
         return col
+    if isinstance(dtype, T.VariantType):
+        return F.to_json(col)
     if isinstance(dtype, T.MapType):
         entries = F.map_entries(col)
         if has_map(dtype.valueType):

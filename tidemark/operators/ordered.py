@@ -51,6 +51,27 @@ def count_before(df: DataFrame, groups: list[str], order_col: str, weight: str,
     return _running_before(df, groups, order_col, weight, descending, out, "sum")
 
 
+def sums_before(df: DataFrame, groups: list[str], order_col: str, weights: dict[str, str],
+                descending: bool = False) -> DataFrame:
+    """Several running sums at once: for each ``out -> weight`` in ``weights``, the sum of
+    ``weight`` over the group's rows strictly before this one, from one range exchange."""
+    sort_cols = [F.col(g).asc_nulls_first() for g in groups] + [_sorted_by(order_col, descending)]
+    ranged = _range_partitioned(df, sort_cols)
+    local_w = (Window.partitionBy("__pid", *groups).orderBy(_sorted_by(order_col, descending))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    names = list(weights)
+    local = ranged.select("*", *[F.coalesce(F.sum(weights[n]).over(local_w), F.lit(0)).alias(f"__l_{n}")
+                                 for n in names])
+    other = [f"__og{i}" for i in range(len(groups))]
+    totals = (ranged.groupBy(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)])
+              .agg(*[F.sum(weights[n]).alias(f"__t_{n}") for n in names]))
+    carry_w = Window.partitionBy(*other).orderBy("__opid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__opid", *other, *[F.coalesce(F.sum(f"__t_{n}").over(carry_w), F.lit(0)).alias(f"__c_{n}")
+                                               for n in names])
+    joined = local.join(offsets, _group_match(groups, other), "inner")
+    return joined.select(*df.columns, *[(F.col(f"__l_{n}") + F.col(f"__c_{n}")).alias(n) for n in names])
+
+
 def max_before(df: DataFrame, groups: list[str], order_col: str, value: str, out: str = "max_before") -> DataFrame:
     """Add ``out`` = greatest ``value`` over the rows of the same group with a smaller
     ``order_col``; NULL for the first row of a group."""

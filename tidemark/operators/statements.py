@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import count_before
+from tidemark.operators.ordered import sums_before
 
 FINAL_STATUSES = ("FINISHED", "FAILED", "ABORTED")
 # Messages reported for a final status, as the status client words them.
@@ -82,20 +82,18 @@ def failure_streaks(statements: DataFrame) -> DataFrame:
     """Per job: longest run, current run and number of runs of consecutive FAILED statements.
 
     ``statements`` has job_name, statement_id, submitted_ts and outcome; rows
-    without an outcome are skipped. Positions come from range-partitioned
-    running counts (no per-job window), so a job submitting most statements is
-    still processed in parallel. A run of failures is an "island": its rows
-    share position minus number of earlier failures.
+    without an outcome are skipped. Each statement's position and number of
+    earlier failures come from one range-partitioned pass of running counts (no
+    per-job window), so a job submitting most statements is still processed in
+    parallel. A run of failures is an "island": its rows share position minus
+    number of earlier failures.
     """
     done = (statements.where(F.col("outcome").isNotNull())
             .select("job_name", F.struct("submitted_ts", "statement_id").alias("__o"),
-                    (F.col("outcome") == "FAILED").alias("__failed"), F.lit(1).alias("__one")))
-    pos = count_before(done, ["job_name"], "__o", "__one", out="__pos")
-    failed = done.where("__failed")
-    fpos = count_before(failed, ["job_name"], "__o", "__one", out="__fpos")
-    islands = (pos.where("__failed").join(fpos.select("job_name", "__o", "__fpos"), ["job_name", "__o"])
-               .withColumn("__island", F.col("__pos") - F.col("__fpos")))
-    runs = (islands.groupBy("job_name", "__island")
+                    (F.col("outcome") == "FAILED").cast("int").alias("__failed"), F.lit(1).alias("__one")))
+    pos = sums_before(done, ["job_name"], "__o", {"__pos": "__one", "__fpos": "__failed"})
+    runs = (pos.where(F.col("__failed") == 1)
+            .groupBy("job_name", (F.col("__pos") - F.col("__fpos")).alias("__island"))
             .agg(F.count(F.lit(1)).alias("__len"), F.max("__pos").alias("__end")))
     last = pos.groupBy("job_name").agg(F.max("__pos").alias("__last"))
     per_job = (runs.join(last, "job_name")

@@ -12,6 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ntz_literal
 from tidemark.operators import reduce as R
 from tidemark.operators.merge import apply_changes, current_state, state_as_of
 from tidemark.operators.watermarks import (changes_since, high_watermark, watermark_frame,
@@ -71,7 +72,7 @@ def sequence_at_fraction(log: DataFrame, numerator: int, denominator: int):
     cut = commit_time_fraction(log, numerator, denominator)
     if cut is None:
         return None
-    return log.where(F.col("commit_ts") <= F.lit(cut)).agg(F.max(LOG_SPEC.sequence)).first()[0]
+    return log.where(F.col("commit_ts") <= ntz_literal(cut)).agg(F.max(LOG_SPEC.sequence)).first()[0]
 
 
 def default_until(spark: SparkSession, root: str):

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ntz_literal
 from tidemark.operators.merge import apply_changes, state_as_of
 from tidemark.operators.reduce import split_batch
 from tidemark.plans.versioned import VersionedTable
@@ -36,7 +37,7 @@ def default_bound(spark: SparkSession, root: str):
         return None
     step = datetime.timedelta(microseconds=1)
     cut = span["lo"] + step * (((span["hi"] - span["lo"]) // step) // 2)
-    return log.where(F.col("commit_ts") <= F.lit(cut)).agg(F.max("change_seq")).first()[0]
+    return log.where(F.col("commit_ts") <= ntz_literal(cut)).agg(F.max("change_seq")).first()[0]
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

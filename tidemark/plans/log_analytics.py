@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ntz_literal
 from tidemark.functions.text import parse_date, parse_timevar, simple_lower
 from tidemark.operators import history as H
 from tidemark.operators import profile as P
@@ -158,8 +159,8 @@ def dormant_keys(spark: SparkSession, root: str, days: int = DORMANT_DAYS) -> Da
     last = _keyed(log).groupBy("Identificator").agg(F.max("commit_ts").alias("last_commit_ts"))
     cutoff = end - datetime.timedelta(days=days)
     idle = F.floor(F.expr("timestampdiff(MICROSECOND, last_commit_ts, __end)") / F.lit(86_400_000_000))
-    return (live.join(last.where(F.col("last_commit_ts") < F.lit(cutoff)), "Identificator")
-            .withColumn("__end", F.lit(end))
+    return (live.join(last.where(F.col("last_commit_ts") < ntz_literal(cutoff)), "Identificator")
+            .withColumn("__end", ntz_literal(end))
             .select("Identificator", "last_commit_ts", idle.cast("int").alias("idle_days")))
 
 
