@@ -170,3 +170,25 @@ def point_in_time(spark: SparkSession, root: str, point=None) -> DataFrame:
         point = default_point(spark, root)
     spec = LOG_SPEC.with_options(tie_order=PICK_ORDER)
     return state_as_of(change_log(spark, root), spec, point, TARGET_COLUMNS)
+
+
+def batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One monitoring row for the next load's batch: its size, copies, unusable rows,
+    deletes, upserts and keys with several tied upserts."""
+    target = conformed_target(spark, root)
+    mark = high_watermark(target, LOG_SPEC.sequence)
+    batch = changes_since(change_log(spark, root), LOG_SPEC.sequence, mark)
+    changes = R.split_batch(batch, LOG_SPEC)
+    key = F.col("Identificator")
+    sizes = batch.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(key).alias("n_keys"),
+                      F.count_if(key.isNull()).alias("n_null_key_rows"),
+                      F.count_if(F.col("op").isNull()).alias("n_null_op_rows"),
+                      F.max(LOG_SPEC.sequence).alias("batch_watermark"))
+    distinct = batch.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    deletes = changes.deletes.agg(F.count_if(key.isNotNull()).alias("n_delete_keys"))
+    per_key = changes.upserts.where(key.isNotNull()).groupBy("Identificator").agg(F.count(F.lit(1)).alias("__n"))
+    upserts = per_key.agg(F.count(F.lit(1)).alias("n_upsert_keys"), F.count_if(F.col("__n") > 1).alias("n_tied_keys"))
+    return (sizes.crossJoin(distinct).crossJoin(deletes).crossJoin(upserts)
+            .select(F.lit(mark).cast("string").alias("target_watermark"), "batch_watermark", "n_rows",
+                    "n_distinct_rows", "n_keys", "n_null_key_rows", "n_null_op_rows", "n_delete_keys",
+                    "n_upsert_keys", "n_tied_keys"))

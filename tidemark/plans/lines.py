@@ -62,6 +62,15 @@ def line_split_batch(spark: SparkSession, root: str, bound=None) -> DataFrame:
     return line_split(line_changes(spark, root), bound)
 
 
+def line_split_latest_wins(spark: SparkSession, root: str, bound=None) -> DataFrame:
+    """Net changes of order lines above the bound when each line's newest change decides."""
+    if bound is None:
+        bound = default_bound(spark, root)
+    batch = line_changes(spark, root).where(F.col("change_seq") > F.lit(bound))
+    spec = LINE_SPEC.with_options(tie_order=None, conflict="latest_wins")
+    return split_batch(batch, spec).with_action()
+
+
 def line_load(changes: DataFrame, bound) -> DataFrame:
     """The line table as of ``bound``, then the newer changes applied under delete-wins."""
     start = current_lines(changes.where(F.col("change_seq") <= F.lit(bound)))
