@@ -67,18 +67,24 @@ def write_daily_load(spark: SparkSession, log: DataFrame, target: DataFrame, tab
     return table.commit(new, (latest.version if latest else 0) + 1, {"watermark": mark}, unique_keys=[KEY])
 
 
-def load_report(spark: SparkSession, target: DataFrame, changes: Changes, written: DataFrame) -> DataFrame:
-    """One row: rows inserted, updated, deleted, unchanged, and rows in the new version."""
-    counts = change_set(target, changes).agg(
-        F.count_if(F.col("change") == "insert").alias("rows_inserted"),
-        F.count_if(F.col("change") == "update").alias("rows_updated"),
-        F.count_if(F.col("change") == "delete").alias("rows_deleted"))
-    before = target.agg(F.count(F.lit(1)).alias("__before"))
-    after = written.agg(F.count(F.lit(1)).alias("rows_after"))
-    return (counts.crossJoin(before).crossJoin(after)
-            .select("rows_inserted", "rows_updated", "rows_deleted",
-                    (F.col("__before") - F.col("rows_updated") - F.col("rows_deleted")).alias("rows_unchanged"),
-                    "rows_after"))
+def load_report(target: DataFrame, written: DataFrame, mark) -> DataFrame:
+    """One row: rows inserted, updated, deleted, unchanged, and rows in the new version.
+
+    Every upserted row has a sequence above the watermark ``mark`` and every
+    untouched target row does not, so the counts follow from one outer join of
+    the new version's keys with the target's keys, without recomputing the batch.
+    """
+    seq = F.col(SEQ)
+    fresh = seq.isNotNull() if mark is None else seq > F.lit(mark)
+    new = written.select(F.col(KEY).alias("__nk"), fresh.alias("__fresh"))
+    old = target.select(F.col(KEY).alias("__ok"))
+    both = new.join(old, F.col("__nk") == F.col("__ok"), "full_outer")
+    return both.agg(
+        F.count_if(F.col("__fresh") & F.col("__ok").isNull()).alias("rows_inserted"),
+        F.count_if(F.col("__fresh") & F.col("__ok").isNotNull()).alias("rows_updated"),
+        F.count_if(F.col("__nk").isNull()).alias("rows_deleted"),
+        F.count_if(F.col("__nk").isNotNull() & ~F.col("__fresh")).alias("rows_unchanged"),
+        F.count_if(F.col("__nk").isNotNull()).alias("rows_after"))
 
 
 def cdc_daily_load(spark: SparkSession, root: str) -> DataFrame:
@@ -93,8 +99,7 @@ def cdc_write_target(spark: SparkSession, root: str) -> DataFrame:
     log, target = change_log(spark, root), conformed_target(spark, root)
     table = VersionedTable(spark, fresh_location(spark, "write_target"))
     version = write_daily_load(spark, log, target, table)
-    changes = daily_changes(log, version.props["watermark"])
-    return load_report(spark, target, changes, table.read(version, TARGET_SCHEMA))
+    return load_report(target, table.read(version, TARGET_SCHEMA), version.props["watermark"])
 
 
 def load_change_set(spark: SparkSession, root: str) -> DataFrame:
