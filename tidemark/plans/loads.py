@@ -10,6 +10,8 @@ to write NULL or repeated keys and reports rows inserted, updated and deleted.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,39 +148,46 @@ def cdc_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_by_day(spark: SparkSession, log: DataFrame, target: DataFrame, table: VersionedTable,
-                  stop_after: int | None = None) -> Version | None:
+                  stop_after: int | None = None, parallelism: int = 4) -> Version | None:
     """Apply the newer changes one commit day at a time, one committed version per day.
 
-    Each day's slice is applied to the previous version with the daily load's
-    per-key rules. The per-day decisions of all days come from one aggregation
-    over the batch keyed by (day, key), written once partitioned by day, so a
-    step reads only its own day's changes. A restart skips the days already
-    committed and continues from the last committed version.
+    Within a day the daily load's per-key rules apply: any delete removes the
+    key, otherwise the day's newest row (ties picked by the payload) replaces or
+    inserts it. The per-day decisions of all days come from one aggregation over
+    the batch keyed by (day, key), written once partitioned by day. The table
+    after day ``i`` is then the target with each key's last decision up to day
+    ``i`` applied, so every version is computed straight from the target and the
+    staged decisions, and several versions are written at once. A restart writes
+    only the versions not yet committed.
     """
     mark = high_watermark(target, SEQ)
     batch = changes_since(loadable(log), SEQ, mark).withColumn("__day", F.to_date("commit_ts"))
     days = [r[0] for r in batch.select("__day").distinct().orderBy("__day").collect()]
-    done = {v.props.get("day") for v in table.versions()}
-    todo = [(i, d) for i, d in enumerate(days, start=1) if str(d) not in done]
+    committed = {v.props.get("day") for v in table.versions()}
+    todo = [(i, d) for i, d in enumerate(days, start=1) if str(d) not in committed]
     if stop_after is not None:
         todo = [(i, d) for i, d in todo if i <= stop_after]
-    latest = table.latest()
-    if not todo:
-        return latest
-    per_day = DAILY_SPEC.with_options(keys=("__day", KEY))
-    decided = split_batch(batch, per_day).with_action()
-    staged = f"{table.root}/_staged/{table.latest().run_id if latest else 'initial'}-{len(done)}"
-    decided.write.partitionBy("__day").parquet(staged)
-    cols = [f.name for f in CHANGE_LOG_SCHEMA.fields]
-    staged_changes = spark.read.parquet(staged)
-    for i, day in todo:
-        base = table.read(latest, TARGET_SCHEMA) if latest else target
-        changes_of_day = staged_changes.where(F.col("__day") == F.lit(day))
-        changes = Changes(changes_of_day.where(F.col("action") == "delete").select(*cols),
-                          changes_of_day.where(F.col("action") == "upsert").select(*cols))
-        new = apply_changes(base, changes, DAILY_SPEC).select(*TARGET_COLUMNS)
-        latest = table.commit(new, i, {"day": str(day)}, unique_keys=[KEY])
-    return latest
+    if todo:
+        per_day = DAILY_SPEC.with_options(keys=("__day", KEY))
+        staged = f"{table.root}/_staged/{uuid.uuid4().hex[:12]}"
+        split_batch(batch, per_day).with_action().write.partitionBy("__day").parquet(staged)
+        decisions = spark.read.parquet(staged)
+        cols = [f.name for f in CHANGE_LOG_SCHEMA.fields]
+
+        def write(item):
+            i, day = item
+            upto = decisions.where(F.col("__day") <= F.lit(day))
+            last = (upto.groupBy(KEY).agg(F.max_by(F.struct(*cols, "action"), F.col("__day")).alias("__d"))
+                    .select(*[F.col(f"__d.{c}").alias(c) for c in cols], F.col("__d.action").alias("action")))
+            touched = last.select(F.col(KEY).alias("__tk0"))
+            deletes = last.where(F.col("action") == "delete").select(*cols)
+            upserts = last.where(F.col("action") == "upsert").select(*cols)
+            new = apply_changes(target, Changes(deletes, upserts, touched), DAILY_SPEC)
+            table.commit(new.select(*TARGET_COLUMNS), i, {"day": str(day)}, unique_keys=[KEY])
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(write, todo))
+    return table.latest()
 
 
 def daily_replay_delete_wins(spark: SparkSession, root: str) -> DataFrame:
