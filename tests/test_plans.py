@@ -23,3 +23,15 @@ def test_load_has_no_python_and_aggregates_partially(spark, data_dir):
 def test_extract_reads_only_needed_columns(spark, data_dir):
     plan = _plan(cdc.source_watermark(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<transact_id:string>" in plan
+
+
+def test_reduction_spreads_hot_keys(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    split = _plan(cdc.split_batch(spark, root))
+    assert "Window" not in split
+    assert "coalesce(__ord" in split and "coalesce(Identificator" in split
+    ranked = _plan(cdc.rank_versions(spark, root))
+    assert "rangepartitioning" in ranked
+    for line in ranked.splitlines():
+        if "Window [" in line and "windowspecdefinition(" in line:
+            assert "__pid" in line or "__og0" in line
