@@ -65,3 +65,21 @@ def test_statement_status_in_batches(spark, data_dir):
     one = jobs.statement_status(spark, table_path(f"{data_dir}/odd", "statement_events"), fresh_location(spark, "a"))
     many = jobs.statement_status(spark, folder, fresh_location(spark, "b"), max_files_per_trigger=1)
     assert _rows(one) == _rows(many)
+
+
+def test_line_stream_in_batches(spark, data_dir):
+    from tidemark.plans.lines import LINE_SPEC
+    from tidemark.sources.tables import LINE_CHANGES_SCHEMA
+    src = table_path(f"{data_dir}/odd", "line_changes")
+    folder = fresh_location(spark, "lines")
+    spark.read.parquet(src).repartition(3).write.parquet(folder)
+    empty = spark.createDataFrame([], LINE_CHANGES_SCHEMA)
+    spec = LINE_SPEC.with_options(tie_order=None)
+
+    def rows(df):
+        return sorted((tuple(r)[:11] + (sorted((r["attrs"] or {}).items()),) for r in df.collect()), key=repr)
+
+    one = jobs.stream_apply(spark, src, empty, fresh_location(spark, "a"), spec=spec, log_schema=LINE_CHANGES_SCHEMA)
+    many = jobs.stream_apply(spark, folder, empty, fresh_location(spark, "b"), max_files_per_trigger=1, spec=spec,
+                             log_schema=LINE_CHANGES_SCHEMA)
+    assert rows(one) == rows(many)

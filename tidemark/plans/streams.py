@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import fresh_location
-from tidemark.sources.tables import read_table, table_path
+from tidemark.plans.lines import LINE_SPEC
+from tidemark.sources.tables import LINE_CHANGES_SCHEMA, read_table, table_path
 from tidemark.streaming import jobs
 
 
@@ -14,6 +15,14 @@ def cdc_stream_apply(spark: SparkSession, root: str) -> DataFrame:
     return jobs.stream_apply(spark, table_path(root, "change_log"), target, fresh_location(spark, "stream_apply"))
 
 
+def line_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Initial load of the order-line table as a stream: starting empty, each line keeps
+    its newest change; nested payloads pass through."""
+    empty = spark.createDataFrame([], LINE_CHANGES_SCHEMA)
+    return jobs.stream_apply(spark, table_path(root, "line_changes"), empty, fresh_location(spark, "line_stream"),
+                             spec=LINE_SPEC.with_options(tie_order=None), log_schema=LINE_CHANGES_SCHEMA)
+
+
 def stream_change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     return jobs.change_counts_hourly(spark, table_path(root, "change_log"), fresh_location(spark, "stream_counts"))
 

@@ -16,58 +16,84 @@ from tidemark.operators.ordered import max_before
 from tidemark.operators.statements import final_events, status_message
 from tidemark.plans.versioned import VersionedTable
 from tidemark.sources.tables import (CHANGE_LOG_SCHEMA, STATEMENT_EVENTS_SCHEMA, TARGET_SCHEMA)
+from tidemark.spec import ChangeSpec
 from tidemark.streaming.runner import parquet_stream, run_until_caught_up
 
 KEY, SEQ = "Identificator", "transact_id"
 TARGET_COLUMNS = [f.name for f in TARGET_SCHEMA.fields]
 LOG_COLUMNS = [f.name for f in CHANGE_LOG_SCHEMA.fields]
+LOG_SPEC = ChangeSpec(keys=(KEY,), sequence=SEQ)
 LATE_MARGIN = "INTERVAL 1 HOUR"
 
 
-def _first_by_order(rows: DataFrame, order_cols: list[str]) -> DataFrame:
-    """One row per key: greatest sequence, ties to the first by ``order_cols`` ascending, NULLs first."""
-    top = rows.groupBy(F.col(KEY).alias("__k")).agg(F.max(SEQ).alias("__top"))
-    at_top = rows.join(top, (F.col(KEY) == F.col("__k")) & (F.col(SEQ) == F.col("__top")))
+def _keys_match(keys, left: str, right: str):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (F.col(f"{left}.{k}") == F.col(f"{right}.{k}"))
+    return cond
+
+
+def first_by_order(rows: DataFrame, spec: ChangeSpec, order_cols: list[str]) -> DataFrame:
+    """One row per key: greatest sequence, ties to the first by ``order_cols`` ascending, NULLs first.
+
+    The top sequence comes from a partial aggregate and the rows at it from a
+    join on (key, sequence), so a hot key is spread over tasks by sequence.
+    """
+    top = rows.groupBy(*spec.keys).agg(F.max(spec.order()).alias("__top")).alias("t")
+    at_top = (rows.alias("r").join(top, _keys_match(spec.keys, "r", "t") & (spec.order() == F.col("t.__top")))
+              .select("r.*"))
     ranking = F.struct(*comparable_columns(at_top, order_cols))
-    return (at_top.groupBy(KEY).agg(F.min_by(F.struct(*[F.col(c) for c in rows.columns]), ranking).alias("__r"))
+    return (at_top.groupBy(*spec.keys).agg(F.min_by(F.struct(*[F.col(c) for c in rows.columns]), ranking).alias("__r"))
             .select(*[F.col(f"__r.{c}").alias(c) for c in rows.columns]))
 
 
-def merge_newest(state: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_newest(state: DataFrame, batch: DataFrame, spec: ChangeSpec = LOG_SPEC,
+                 columns: list[str] | None = None) -> DataFrame:
     """State after a batch: per key, a batch row applies only if its sequence is greater
-    than the state's; the state keeps tombstones so older late rows cannot revive a key."""
-    usable = batch.where(F.col(KEY).isNotNull() & F.col("op").isNotNull() & F.col(SEQ).isNotNull())
-    others = [c for c in LOG_COLUMNS if c not in (KEY, SEQ)]
-    best = _first_by_order(usable, others).select(*TARGET_COLUMNS).alias("n")
-    cur = state.alias("s")
-    joined = cur.join(best, F.col(f"s.{KEY}") == F.col(f"n.{KEY}"), "full_outer")
-    take_new = F.col(f"s.{KEY}").isNull() | (F.col(f"n.{KEY}").isNotNull() & (F.col(f"n.{SEQ}") > F.col(f"s.{SEQ}")))
-    return joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-                           for c in TARGET_COLUMNS])
+    than the state's (an equal sequence keeps the state's row); among a batch's rows
+    tied on key and sequence, the first by the other columns applies. The state
+    keeps tombstones, so older late rows cannot revive a deleted key.
+    """
+    spec = spec.resolve(batch)
+    columns = columns or state.columns
+    usable = batch.where(~spec.key_has_null() & F.col(spec.op).isNotNull() & F.col(spec.sequence).isNotNull())
+    others = [c for c in batch.columns if c not in (*spec.keys, spec.sequence)]
+    best = first_by_order(usable, spec, others).select(*columns, F.lit(True).alias("__new")).alias("n")
+    cur = state.select(*columns, F.lit(True).alias("__cur")).alias("s")
+    joined = cur.join(best, _keys_match(spec.keys, "s", "n"), "full_outer")
+    seq = spec.sequence
+    if spec.order_as:
+        newer = F.expr(f"try_cast(n.`{seq}` AS {spec.order_as})") > F.expr(f"try_cast(s.`{seq}` AS {spec.order_as})")
+    else:
+        newer = F.col(f"n.{seq}") > F.col(f"s.{seq}")
+    take_new = F.col("s.__cur").isNull() | (F.col("n.__new").isNotNull() & newer)
+    return joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in columns])
 
 
 def stream_apply(spark: SparkSession, log_path: str, target: DataFrame, work_root: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, spec: ChangeSpec = LOG_SPEC,
+                 log_schema=CHANGE_LOG_SCHEMA) -> DataFrame:
     """Apply a change-log stream to a table; returns the live rows after the whole stream.
 
     The state is a versioned table (tombstones included) that starts as
-    ``target``. Micro-batch ``b`` commits version ``b + 1``; a replayed batch
-    whose version is already committed is skipped, so a restart neither loses
-    nor applies a batch twice.
+    ``target`` and has its columns. Micro-batch ``b`` commits version ``b + 1``;
+    a replayed batch whose version is already committed is skipped, so a
+    restart neither loses nor applies a batch twice.
     """
+    columns = target.columns
     state = VersionedTable(spark, f"{work_root}/state")
     if state.latest() is None:
-        state.commit(target.select(*TARGET_COLUMNS), 0)
+        state.commit(target, 0)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if any(v.version == batch_id + 1 for v in state.versions()):
             return
-        current = state.read(state.latest(), TARGET_SCHEMA)
-        state.commit(merge_newest(current, batch), batch_id + 1)
+        current = state.read(state.latest(), target.schema)
+        state.commit(merge_newest(current, batch, spec, columns), batch_id + 1)
 
-    stream = parquet_stream(spark, log_path, CHANGE_LOG_SCHEMA, max_files_per_trigger)
+    stream = parquet_stream(spark, log_path, log_schema, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(apply_batch), f"{work_root}/checkpoint")
-    return state.read(state.latest(), TARGET_SCHEMA).where(F.col("op") != "D")
+    return state.read(state.latest(), target.schema).where(F.col(spec.op) != spec.delete_code)
 
 
 def _latest_updates(table: VersionedTable, keys: list[str]) -> DataFrame:
