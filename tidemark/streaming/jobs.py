@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.columns import comparable_columns
+from tidemark.functions.columns import comparable, comparable_columns
 from tidemark.operators.ordered import max_before
 from tidemark.operators.statements import final_events, status_message
 from tidemark.plans.versioned import VersionedTable
@@ -50,24 +51,34 @@ def first_by_order(rows: DataFrame, spec: ChangeSpec, order_cols: list[str]) ->
 def merge_newest(state: DataFrame, batch: DataFrame, spec: ChangeSpec = LOG_SPEC,
                  columns: list[str] | None = None) -> DataFrame:
     """State after a batch: per key, a batch row applies only if its sequence is greater
-    than the state's (an equal sequence keeps the state's row); among a batch's rows
-    tied on key and sequence, the first by the other columns applies. The state
-    keeps tombstones, so older late rows cannot revive a deleted key.
+    than the state's; on an equal sequence a row of the starting table stays. Among
+    log rows tied on key and sequence the first by the other columns applies,
+    whichever micro-batch brought it, so the result does not depend on batch cuts.
+    The state keeps tombstones, so older late rows cannot revive a deleted key.
+
+    ``state`` has ``columns`` plus ``__from_log`` (whether the row came from the log).
     """
     spec = spec.resolve(batch)
-    columns = columns or state.columns
+    columns = columns or [c for c in state.columns if c != "__from_log"]
     usable = batch.where(~spec.key_has_null() & F.col(spec.op).isNotNull() & F.col(spec.sequence).isNotNull())
     others = [c for c in batch.columns if c not in (*spec.keys, spec.sequence)]
     best = first_by_order(usable, spec, others).select(*columns, F.lit(True).alias("__new")).alias("n")
-    cur = state.select(*columns, F.lit(True).alias("__cur")).alias("s")
+    cur = state.select(*columns, "__from_log", F.lit(True).alias("__cur")).alias("s")
     joined = cur.join(best, _keys_match(spec.keys, "s", "n"), "full_outer")
     seq = spec.sequence
     if spec.order_as:
-        newer = F.expr(f"try_cast(n.`{seq}` AS {spec.order_as})") > F.expr(f"try_cast(s.`{seq}` AS {spec.order_as})")
+        new_seq = F.expr(f"try_cast(n.`{seq}` AS {spec.order_as})")
+        cur_seq = F.expr(f"try_cast(s.`{seq}` AS {spec.order_as})")
     else:
-        newer = F.col(f"n.{seq}") > F.col(f"s.{seq}")
-    take_new = F.col("s.__cur").isNull() | (F.col("n.__new").isNotNull() & newer)
-    return joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in columns])
+        new_seq, cur_seq = F.col(f"n.{seq}"), F.col(f"s.{seq}")
+    tie_cols = [c for c in columns if c not in (*spec.keys, spec.sequence)]
+    types = {f.name: f.dataType for f in state.schema.fields}
+    order_new = F.struct(*[comparable(F.col(f"n.{c}"), types[c]).alias(c) for c in tie_cols])
+    order_cur = F.struct(*[comparable(F.col(f"s.{c}"), types[c]).alias(c) for c in tie_cols])
+    first_tie = (new_seq == cur_seq) & F.col("s.__from_log") & (order_new < order_cur)
+    take_new = F.col("s.__cur").isNull() | (F.col("n.__new").isNotNull() & ((new_seq > cur_seq) | first_tie))
+    return joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in columns],
+                         F.when(take_new, F.lit(True)).otherwise(F.col("s.__from_log")).alias("__from_log"))
 
 
 def stream_apply(spark: SparkSession, log_path: str, target: DataFrame, work_root: str,
@@ -76,24 +87,26 @@ def stream_apply(spark: SparkSession, log_path: str, target: DataFrame, work_roo
     """Apply a change-log stream to a table; returns the live rows after the whole stream.
 
     The state is a versioned table (tombstones included) that starts as
-    ``target`` and has its columns. Micro-batch ``b`` commits version ``b + 1``;
-    a replayed batch whose version is already committed is skipped, so a
-    restart neither loses nor applies a batch twice.
+    ``target`` and has its columns plus the row's origin. Micro-batch ``b``
+    commits version ``b + 1``; a replayed batch whose version is already
+    committed is skipped, so a restart neither loses nor applies a batch twice.
     """
     columns = target.columns
+    state_schema = T.StructType([*target.schema.fields, T.StructField("__from_log", T.BooleanType())])
     state = VersionedTable(spark, f"{work_root}/state")
     if state.latest() is None:
-        state.commit(target, 0)
+        state.commit(target.withColumn("__from_log", F.lit(False)), 0)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if any(v.version == batch_id + 1 for v in state.versions()):
             return
-        current = state.read(state.latest(), target.schema)
+        current = state.read(state.latest(), state_schema)
         state.commit(merge_newest(current, batch, spec, columns), batch_id + 1)
 
     stream = parquet_stream(spark, log_path, log_schema, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(apply_batch), f"{work_root}/checkpoint")
-    return state.read(state.latest(), target.schema).where(F.col(spec.op) != spec.delete_code)
+    final = state.read(state.latest(), state_schema)
+    return final.where(F.col(spec.op) != spec.delete_code).select(*columns)
 
 
 def _latest_updates(table: VersionedTable, keys: list[str]) -> DataFrame:
@@ -180,7 +193,8 @@ def late_rows(spark: SparkSession, log_path: str, work_root: str,
     run_until_caught_up(stream.writeStream.foreachBatch(flag_batch), f"{work_root}/checkpoint")
     versions = side.versions()
     if not versions:
-        return spark.createDataFrame([], CHANGE_LOG_SCHEMA.add("watermark_ts", "timestamp_ntz"))
+        return spark.createDataFrame([], T.StructType([*CHANGE_LOG_SCHEMA.fields,
+                                                       T.StructField("watermark_ts", T.TimestampNTZType())]))
     return spark.read.parquet(*[v.path for v in versions])
 
 
