@@ -35,3 +35,27 @@ def test_reduction_spreads_hot_keys(spark, data_dir):
     for line in ranked.splitlines():
         if "Window [" in line and "windowspecdefinition(" in line:
             assert "__pid" in line or "__og0" in line
+
+
+def test_hot_key_rows_spread_over_tasks(spark):
+    """A key holding a third of the rows is split over many tasks by its sequence."""
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.reduce import rank_versions
+    from tidemark.spec import ChangeSpec
+    spec = ChangeSpec(keys="k", sequence="s")
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("k"),
+        F.lit("U").alias("op"), F.lpad((F.col("id") % 500).cast("string"), 5, "0").alias("s"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = rank_versions(rows, spec).where(F.col("k") == "hot")
+        per_task = ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        total = sum(r["count"] for r in per_task)
+        assert total == 10000
+        assert len(per_task) >= 4 and max(r["count"] for r in per_task) < 0.5 * total
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
