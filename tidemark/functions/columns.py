@@ -21,6 +21,7 @@ def ntz_literal(value) -> Column:
 
 
 def has_map(dtype: T.DataType) -> bool:
+    """Whether a type holds a map or variant anywhere, which Spark cannot group or sort."""
     if isinstance(dtype, (T.MapType, T.VariantType)):
         return True
     if isinstance(dtype, T.ArrayType):
@@ -49,6 +50,7 @@ def comparable(col: Column, dtype: T.DataType) -> Column:
 
 
 def comparable_columns(df: DataFrame, names: list[str] | None = None) -> list[Column]:
+    """``comparable`` forms of the named columns, keeping their names."""
     types = {f.name: f.dataType for f in df.schema.fields}
     return [comparable(F.col(n), types[n]).alias(n) for n in (names or df.columns)]
 
@@ -80,6 +82,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def null_safe_match(left_cols: list[str], right_cols: list[str]) -> Column:
+    """Null-safe equality of two lists of columns, pairwise."""
     cond = F.lit(True)
     for lc, rc in zip(left_cols, right_cols):
         cond = cond & F.col(lc).eqNullSafe(F.col(rc))

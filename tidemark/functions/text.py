@@ -25,6 +25,7 @@ def simple_lower(col: Column) -> Column:
 
 
 def parse_date(col_name: str) -> Column:
+    """The date written as exactly ``yyyy-MM-dd`` on the Gregorian calendar, year 1 or later; else NULL."""
     col = F.col(col_name)
     well_formed = col.rlike(DATE_PATTERN) & (F.substring(col, 1, 4) != F.lit("0000"))
     return F.when(well_formed, F.expr(f"try_to_date(`{col_name}`, 'yyyy-MM-dd')"))

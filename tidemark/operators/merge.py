@@ -17,6 +17,7 @@ from tidemark.spec import ChangeSpec
 
 
 def touched_keys(changes: Changes, spec: ChangeSpec) -> DataFrame:
+    """Keys the changes decide about, in helper columns ``__tk0..``."""
     if changes.touched is not None:
         return changes.touched
     dspec = spec.resolve(changes.deletes)

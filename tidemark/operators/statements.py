@@ -21,10 +21,12 @@ NO_ERROR_MESSAGE = "No error message provided by Redshift"
 
 
 def is_final(status: Column) -> Column:
+    """Whether a status is FINISHED, FAILED or ABORTED."""
     return status.isin(*FINAL_STATUSES)
 
 
 def status_message(status: Column, error: Column) -> Column:
+    """The message reported for a final status."""
     return (F.when(status == "FINISHED", F.lit(FINISHED_MESSAGE))
             .when(status == "ABORTED", F.lit(ABORTED_MESSAGE))
             .when(status == "FAILED", F.coalesce(error, F.lit(NO_ERROR_MESSAGE))))
@@ -56,6 +58,7 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 
 def final_status(events: DataFrame) -> DataFrame:
+    """Per statement: final status, its message and its poll time."""
     fe = final_events(events)
     return fe.select("statement_id", "status", status_message(F.col("status"), F.col("error")).alias("message"),
                      "final_ts")
@@ -71,6 +74,7 @@ def with_outcome(statements: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def outcome_counts(outcome: Column) -> list[Column]:
+    """Statements counted by final outcome (NULL outcome counts as open)."""
     return [F.count(F.lit(1)).alias("n_statements"),
             F.count_if(outcome == "FINISHED").alias("n_finished"),
             F.count_if(outcome == "FAILED").alias("n_failed"),

@@ -38,6 +38,7 @@ def watermark_pair_frame(source: DataFrame, target: DataFrame, column: str) -> D
 
 
 def watermark_pair(source: DataFrame, target: DataFrame, column: str) -> tuple:
+    """Source and target watermarks as Python values."""
     row = watermark_pair_frame(source, target, column).first()
     return row["source_watermark"], row["target_watermark"]
 

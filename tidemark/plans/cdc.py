@@ -27,10 +27,12 @@ PICK_ORDER = ("stringvar", "numvar", "Boolvar", "timevar", "datevar", "op", "com
 
 
 def change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The change log under ``root``, read with its declared schema."""
     return read_table(spark, root, "change_log")
 
 
 def conformed_target(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed target under ``root``, read with its declared schema."""
     return read_table(spark, root, "conformed_target")
 
 
@@ -41,18 +43,22 @@ def newer_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the greatest sequence of the change log."""
     return watermark_frame(change_log(spark, root), LOG_SPEC.sequence, "source_watermark")
 
 
 def target_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the greatest sequence of the target, i.e. how far it has been loaded."""
     return watermark_frame(conformed_target(spark, root), LOG_SPEC.sequence, "target_watermark")
 
 
 def watermark_pair(spark: SparkSession, root: str) -> DataFrame:
+    """One row: both watermarks, each over its own table."""
     return watermark_pair_frame(change_log(spark, root), conformed_target(spark, root), LOG_SPEC.sequence)
 
 
 def changes_since_target(spark: SparkSession, root: str) -> DataFrame:
+    """Every change row strictly above the target's watermark, copies kept."""
     return newer_changes(spark, root)
 
 
@@ -89,26 +95,32 @@ def changes_until(spark: SparkSession, root: str, until=None) -> DataFrame:
 
 
 def delete_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Tombstones (operation exactly 'D') among the newer changes."""
     return R.delete_rows(newer_changes(spark, root), LOG_SPEC)
 
 
 def delete_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """The newest tombstone of each deleted key among the newer changes."""
     return R.delete_per_key(R.delete_rows(newer_changes(spark, root), LOG_SPEC), LOG_SPEC)
 
 
 def live_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Inserts, updates and snapshot rows among the newer changes (any non-NULL operation but 'D')."""
     return R.live_rows(newer_changes(spark, root), LOG_SPEC)
 
 
 def rank_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Live newer changes with their rank among the key's rows, newest first, ties sharing a rank."""
     return R.rank_versions(R.live_rows(newer_changes(spark, root), LOG_SPEC), LOG_SPEC)
 
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each key's live newer changes at its greatest sequence, ties and copies kept."""
     return R.latest_per_key(R.live_rows(newer_changes(spark, root), LOG_SPEC), LOG_SPEC)
 
 
 def suppress_deleted(spark: SparkSession, root: str) -> DataFrame:
+    """Top live rows whose key has no delete among the newer changes."""
     batch = newer_changes(spark, root)
     latest = R.latest_per_key(R.live_rows(batch, LOG_SPEC), LOG_SPEC)
     deletes = R.delete_per_key(R.delete_rows(batch, LOG_SPEC), LOG_SPEC)
@@ -116,28 +128,34 @@ def suppress_deleted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct rows of the top live rows of keys without a delete: the upserts."""
     return R.distinct_upserts(suppress_deleted(spark, root))
 
 
 def split_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Net deletes and upserts of the newer changes under delete-wins, tagged by action."""
     return R.split_batch(newer_changes(spark, root), LOG_SPEC).with_action()
 
 
 def split_latest_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Net deletes and upserts of the newer changes when each key's newest change decides."""
     spec = LOG_SPEC.with_options(conflict="latest_wins")
     return R.split_batch(newer_changes(spark, root), spec).with_action()
 
 
 def split_pick_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Net changes under delete-wins with one upsert per key among different tied rows."""
     spec = LOG_SPEC.with_options(ties="pick")
     return R.split_batch(newer_changes(spark, root), spec).with_action()
 
 
 def current_state_delete_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log reduced to the current table; any delete anywhere removes its key."""
     return current_state(change_log(spark, root), LOG_SPEC, TARGET_COLUMNS)
 
 
 def current_state_latest_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log reduced to the current table, each key's newest change deciding."""
     return current_state(change_log(spark, root), LOG_SPEC.with_options(conflict="latest_wins"),
                          TARGET_COLUMNS)
 
@@ -149,11 +167,13 @@ def apply_whole_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """The target after one load cycle under delete-wins."""
     changes = R.split_batch(newer_changes(spark, root), LOG_SPEC)
     return apply_changes(conformed_target(spark, root), changes, LOG_SPEC)
 
 
 def incremental_load_latest_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The target after one load cycle in which each key's newest change decides."""
     spec = LOG_SPEC.with_options(conflict="latest_wins")
     changes = R.split_batch(newer_changes(spark, root), spec)
     return apply_changes(conformed_target(spark, root), changes, spec)

@@ -21,6 +21,7 @@ LINE_COLUMNS = [f.name for f in LINE_CHANGES_SCHEMA.fields]
 
 
 def line_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The order-line change log under ``root``."""
     return read_table(spark, root, "line_changes")
 
 
@@ -52,11 +53,13 @@ def line_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_split(changes: DataFrame, bound) -> DataFrame:
+    """Net deletes and upserts of line changes above ``bound`` under delete-wins."""
     batch = changes.where(F.col("change_seq") > F.lit(bound))
     return split_batch(batch, LINE_SPEC.with_options(tie_order=None)).with_action()
 
 
 def line_split_batch(spark: SparkSession, root: str, bound=None) -> DataFrame:
+    """Net deletes and upserts of order-line changes above a sequence bound."""
     if bound is None:
         bound = default_bound(spark, root)
     return line_split(line_changes(spark, root), bound)
@@ -79,12 +82,14 @@ def line_load(changes: DataFrame, bound) -> DataFrame:
 
 
 def line_incremental_load(spark: SparkSession, root: str, bound=None) -> DataFrame:
+    """The line table as of a bound, then the newer changes applied; written as a version."""
     if bound is None:
         bound = default_bound(spark, root)
     return _written(spark, line_load(line_changes(spark, root), bound), "line_incremental_load")
 
 
 def line_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: current lines, priced lines and value after discount."""
     lines = current_lines(line_changes(spark, root))
     priced = F.col("qty").isNotNull() & F.col("unit_price").isNotNull()
     value = (F.col("qty").cast("double") * F.col("unit_price").cast("double")
@@ -95,6 +100,7 @@ def line_order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag: current lines carrying it and its occurrences."""
     lines = current_lines(line_changes(spark, root))
     per_line = (lines.select("order_ref", "line_no", F.explode("tags").alias("tag"))
                 .where(F.col("tag").isNotNull())
@@ -103,6 +109,7 @@ def line_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_key_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of line change rows that cannot be keyed, ordered or classified, by reason."""
     log = line_changes(spark, root)
     reason = (F.when(F.col("order_ref").isNull() | F.col("line_no").isNull(), F.lit("null_key_part"))
               .when(F.col("change_seq").isNull(), F.lit("null_sequence"))

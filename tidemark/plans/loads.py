@@ -37,10 +37,12 @@ def loadable(log: DataFrame) -> DataFrame:
 
 
 def daily_changes(log: DataFrame, mark, bound=None, spec=DAILY_SPEC) -> Changes:
+    """Net changes of the loadable rows above ``mark`` (up to ``bound``) under the daily rules."""
     return split_batch(changes_since(loadable(log), SEQ, mark, bound), spec)
 
 
 def daily_table(log: DataFrame, target: DataFrame, mark, bound=None, spec=DAILY_SPEC) -> DataFrame:
+    """The target after the daily load, in the target's columns (lazy)."""
     table = apply_changes(target, daily_changes(log, mark, bound, spec), spec)
     return table.select(*TARGET_COLUMNS)
 
@@ -105,6 +107,7 @@ def cdc_write_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_change_set(spark: SparkSession, root: str) -> DataFrame:
+    """Keys the scheduled load inserts, updates or deletes, with old and new sequences."""
     log, target = change_log(spark, root), conformed_target(spark, root)
     return change_set(target, daily_changes(log, high_watermark(target, SEQ)))
 
@@ -191,6 +194,7 @@ def replay_by_day(spark: SparkSession, log: DataFrame, target: DataFrame, table:
 
 
 def daily_replay_delete_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The table after replaying the newer changes one commit day at a time."""
     target = conformed_target(spark, root)
     table = VersionedTable(spark, fresh_location(spark, "daily_replay"))
     last = replay_by_day(spark, change_log(spark, root), target, table)
@@ -257,6 +261,7 @@ def land(spark: SparkSession, source_path: str, dest_root: str) -> tuple[DataFra
 
 
 def land_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Land the change log into a fresh location; returns the valid rows."""
     from tidemark.sources.tables import table_path
     clean, _ = land(spark, table_path(root, "change_log"), fresh_location(spark, "landed_change_log"))
     return clean

@@ -36,11 +36,13 @@ def change_row_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per commit day and operation: rows, distinct rows and distinct keys."""
     log = change_log(spark, root).withColumn("commit_date", F.to_date("commit_ts"))
     return P.volume_by(log, ["commit_date", "op"], "Identificator")
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per column: rows, NULL values and exact empty strings."""
     return P.null_profile(change_log(spark, root))
 
 
@@ -51,10 +53,12 @@ def hottest_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per key: versions, deletes, snapshot presence, first and last commit, last operation."""
     return H.key_summary(_keyed(change_log(spark, root)), LOG_SPEC, "commit_ts")
 
 
 def delete_reinsert_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys written again after their first delete."""
     return H.reinserted_keys(_complete(change_log(spark, root)), LOG_SPEC)
 
 
@@ -72,11 +76,13 @@ def mode_disagreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tie_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Key and sequence pairs carrying different row images."""
     log = change_log(spark, root).where(F.col("Identificator").isNotNull() & F.col("transact_id").isNotNull())
     return H.tie_conflicts(log, LOG_SPEC, [*PAYLOAD, "op"])
 
 
 def redelivered_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows delivered more than once, with their copy counts."""
     return P.redelivered(change_log(spark, root))
 
 
@@ -96,14 +102,17 @@ def _distinct_keyed_sequenced(spark: SparkSession, root: str) -> DataFrame:
 
 
 def noop_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Updates that repeat the previous version's payload unchanged."""
     return H.noop_updates(_distinct_keyed_sequenced(spark, root), LOG_SPEC, PAYLOAD)
 
 
 def column_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per payload column: updates compared with a single previous version, and changes."""
     return H.column_changes(_distinct_keyed_sequenced(spark, root), LOG_SPEC, PAYLOAD)
 
 
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history: every live version with the sequence range it was current."""
     rows = _complete(change_log(spark, root)).drop("landed_ts")
     return H.version_ranges(rows, LOG_SPEC, PAYLOAD, "commit_ts")
 
@@ -128,18 +137,21 @@ def target_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timevar_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct business-time text with its parsed timestamp and separator."""
     values = change_log(spark, root).select("timevar").where(F.col("timevar").isNotNull()).distinct()
     parsed, separator = parse_timevar("timevar")
     return values.select("timevar", parsed.alias("parsed"), separator.alias("separator"))
 
 
 def datevar_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct date text with its parsed date and whether it is valid."""
     values = change_log(spark, root).select("datevar").where(F.col("datevar").isNotNull()).distinct()
     parsed = parse_date("datevar")
     return values.select("datevar", parsed.alias("parsed"), parsed.isNotNull().alias("valid"))
 
 
 def key_churn_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per commit day: distinct keys inserted, updated and deleted."""
     log = _keyed(change_log(spark, root)).where(F.col("op").isin("I", "U", "D"))
     key = F.col("Identificator")
     return (log.groupBy(F.to_date("commit_ts").alias("commit_date"))

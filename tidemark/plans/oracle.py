@@ -10,9 +10,11 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
+    """The reference SQL statement of job ``name``."""
     return resources.files("tidemark.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a reference SQL statement."""
     folder = resources.files("tidemark.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

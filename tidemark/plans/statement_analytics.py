@@ -24,6 +24,7 @@ def _seconds_between(start: str, end: str):
 
 
 def statement_final_status(spark: SparkSession, root: str) -> DataFrame:
+    """Final status, message and time of every polled statement."""
     return S.final_status(_events(spark, root))
 
 
@@ -33,6 +34,7 @@ def poll_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Queue and total time of each statement with a final status."""
     events = _events(spark, root)
     started = (events.where(F.col("status") == "STARTED").groupBy("statement_id")
                .agg(F.min("polled_ts").alias("__started")))
@@ -44,6 +46,7 @@ def statement_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: statements finished, failed, aborted, open, and the failure rate."""
     rows = S.with_outcome(_statements(spark, root), _events(spark, root))
     return (rows.groupBy("job_name").agg(*S.outcome_counts(F.col("outcome")))
             .select("job_name", "n_statements", "n_finished", "n_failed", "n_aborted", "n_open",
@@ -51,6 +54,7 @@ def job_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stuck_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Statements that never reached a final status, with their latest response."""
     events = _events(spark, root)
     finished = events.where(S.is_final(F.col("status"))).select("statement_id")
     open_ = _statements(spark, root).join(finished, "statement_id", "left_anti")
@@ -59,12 +63,14 @@ def stuck_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Failure messages grouped with their quoted names masked."""
     failed = S.final_events(_events(spark, root)).where(F.col("status") == "FAILED")
     return (failed.groupBy(mask_quoted(F.col("error")).alias("error_class"))
             .agg(F.count(F.lit(1)).alias("n_statements"), F.min("statement_id").alias("example_statement_id")))
 
 
 def orphan_events(spark: SparkSession, root: str) -> DataFrame:
+    """Responses of statements that have no submission record."""
     events = _events(spark, root)
     orphans = events.join(_statements(spark, root).select("statement_id"), "statement_id", "left_anti")
     return S.latest_events(orphans).select("statement_id", "n_events", "first_polled_ts", "last_polled_ts",
@@ -72,6 +78,7 @@ def orphan_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def owner_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per owning team: jobs, statements, failures, aborts and open statements."""
     rows = S.with_outcome(_statements(spark, root), _events(spark, root))
     catalog = read_table(spark, root, "job_catalog").select("job_name", "owner")
     return (rows.join(catalog, "job_name").groupBy("owner")
@@ -80,6 +87,7 @@ def owner_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_run_per_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's latest statement and how it ended."""
     statements = _statements(spark, root)
     latest = (statements.groupBy("job_name")
               .agg(F.max_by(F.struct("statement_id", "submitted_ts"),
@@ -92,10 +100,12 @@ def latest_run_per_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: longest and current run of consecutive failures, and number of runs."""
     return S.failure_streaks(S.with_outcome(_statements(spark, root), _events(spark, root)))
 
 
 def hourly_statement_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission hour: statements, failures, aborts and distinct jobs."""
     rows = S.with_outcome(_statements(spark, root), _events(spark, root))
     return (rows.groupBy(F.date_trunc("hour", "submitted_ts").cast("timestamp_ntz").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_submitted"),
@@ -105,6 +115,7 @@ def hourly_statement_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_text_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per leading keyword: statements and their text lengths."""
     text = F.col("sql_text")
     return (_statements(spark, root).groupBy(leading_keyword(text).alias("keyword"))
             .agg(F.count(F.lit(1)).alias("n_statements"), F.avg(F.char_length(text)).alias("avg_chars"),
@@ -121,6 +132,7 @@ def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rows_loaded_by_job_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per job and submit day: statements, finished ones and rows affected."""
     rows = S.with_outcome(_statements(spark, root), _events(spark, root))
     loaded = F.when((F.col("outcome") == "FINISHED") & (F.col("final_result_rows") >= 0), F.col("final_result_rows"))
     return (rows.groupBy("job_name", F.to_date("submitted_ts").alias("submit_date"))

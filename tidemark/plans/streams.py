@@ -11,6 +11,7 @@ from tidemark.streaming import jobs
 
 
 def cdc_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed table kept current from the change-log stream."""
     target = read_table(spark, root, "conformed_target")
     return jobs.stream_apply(spark, table_path(root, "change_log"), target, fresh_location(spark, "stream_apply"))
 
@@ -24,16 +25,20 @@ def line_stream_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly change counts per operation from the change-log stream."""
     return jobs.change_counts_hourly(spark, table_path(root, "change_log"), fresh_location(spark, "stream_counts"))
 
 
 def stream_dedup_redelivery(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct change row once, from the change-log stream."""
     return jobs.dedup_redelivery(spark, table_path(root, "change_log"), fresh_location(spark, "stream_dedup"))
 
 
 def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landing behind the capture stream's watermark."""
     return jobs.late_rows(spark, table_path(root, "change_log"), fresh_location(spark, "stream_late"))
 
 
 def stream_statement_status(spark: SparkSession, root: str) -> DataFrame:
+    """Final status per statement kept current from the status stream."""
     return jobs.statement_status(spark, table_path(root, "statement_events"), fresh_location(spark, "stream_status"))

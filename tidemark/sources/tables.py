@@ -87,6 +87,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -104,4 +104,5 @@ class ChangeSpec:
 
 
 def change_spec(keys: str | Sequence[str], sequence: str, **options) -> ChangeSpec:
+    """A ``ChangeSpec`` from a key (or keys) and a sequence column."""
     return ChangeSpec(keys=keys if isinstance(keys, str) else tuple(keys), sequence=sequence, **options)
