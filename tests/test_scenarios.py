@@ -199,3 +199,15 @@ def test_variant_payloads_deduplicate(spark):
                                "k string, op string, s long, j string").selectExpr("k", "op", "s", "parse_json(j) AS v")
     ch = R.split_batch(df, ChangeSpec(keys="k", sequence="s"))
     assert sorted(r["v"].toJson() for r in ch.upserts.collect()) == ['{"x":1}', '{"x":2}']
+
+
+def test_numeric_order_through_a_whole_load(spark):
+    spec = SPEC.with_options(order_as="decimal(38,0)")
+    target = target_df(spark, [change("a", "U", "9")])
+    assert high_watermark(target_df(spark, [change("a", "U", "9"), change("b", "U", "10")]),
+                          "transact_id", "decimal(38,0)") == "10"
+    log = log_df(spark, [change("a", "U", "9"), change("a", "U", "10", name="new"), change("b", "", "")])
+    out = incremental_load(log, target, spec)
+    assert keyed(out, "Identificator", "transact_id", "stringvar") == [("a", "10", "new")]
+    first = changes_since(log, "transact_id", None, until="9", order_as="decimal(38,0)")
+    assert keyed(first, "Identificator", "transact_id") == [("a", "9"), ("b", "")]

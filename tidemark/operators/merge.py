@@ -57,8 +57,8 @@ def current_state(log: DataFrame, spec: ChangeSpec, columns: list[str] | None =
 def incremental_load(log: DataFrame, target: DataFrame, spec: ChangeSpec, until=None) -> DataFrame:
     """One load cycle: target watermark, newer changes, net changes, merged into the target."""
     spec = spec.resolve(log)
-    mark = high_watermark(target, spec.sequence)
-    batch = changes_since(log, spec.sequence, mark, until)
+    mark = high_watermark(target, spec.sequence, spec.order_as)
+    batch = changes_since(log, spec.sequence, mark, until, spec.order_as)
     return apply_changes(target, split_batch(batch, spec), spec)
 
 
