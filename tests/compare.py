@@ -50,16 +50,12 @@ def norm(v):
     return v
 
 
-def norm_struct_dict(v):
-    # DuckDB returns structs as dicts; Spark returns Rows. Compare by field values.
-    return v
-
-
 def rows_of_spark(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
 def rows_of_duck(con, sql: str, struct_cols=()) -> tuple[list[str], Counter]:
+    """DuckDB's rows; struct columns (dicts there, Rows in Spark) compare by field values."""
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     out = Counter()

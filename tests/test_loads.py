@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from rows import change, log_df, target_df
 from tidemark.plans import loads
