@@ -60,11 +60,14 @@ def sums_before(df: DataFrame, groups: list[str], order_col: str, weights: dict[
     local_w = (Window.partitionBy("__pid", *groups).orderBy(_sorted_by(order_col, descending))
                .rowsBetween(Window.unboundedPreceding, -1))
     names = list(weights)
+    whole = Window.partitionBy("__pid", *groups)
     local = ranged.select("*", *[F.coalesce(F.sum(weights[n]).over(local_w), F.lit(0)).alias(f"__l_{n}")
-                                 for n in names])
+                                 for n in names],
+                          *[F.sum(weights[n]).over(whole).alias(f"__p_{n}") for n in names])
     other = [f"__og{i}" for i in range(len(groups))]
-    totals = (ranged.groupBy(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)])
-              .agg(*[F.sum(weights[n]).alias(f"__t_{n}") for n in names]))
+    totals = (local.groupBy("__pid", *groups).agg(*[F.max(f"__p_{n}").alias(f"__t_{n}") for n in names])
+              .select(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)],
+                      *[f"__t_{n}" for n in names]))
     carry_w = Window.partitionBy(*other).orderBy("__opid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__opid", *other, *[F.coalesce(F.sum(f"__t_{n}").over(carry_w), F.lit(0)).alias(f"__c_{n}")
                                                for n in names])
@@ -86,10 +89,13 @@ def _running_before(df: DataFrame, groups: list[str], order_col: str, value: str
     ranged = _range_partitioned(df, sort_cols)
     local_w = (Window.partitionBy("__pid", *groups).orderBy(_sorted_by(order_col, descending))
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("__local", F.coalesce(agg(value).over(local_w), zero))
+    whole = Window.partitionBy("__pid", *groups)
+    local = ranged.select("*", F.coalesce(agg(value).over(local_w), zero).alias("__local"),
+                          agg(value).over(whole).alias("__part_tot"))
     other = [f"__og{i}" for i in range(len(groups))]
-    totals = (ranged.groupBy(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)])
-              .agg(agg(value).alias("__tot")))
+    # Grouping the window's output by its own partitioning needs no further shuffle.
+    totals = (local.groupBy("__pid", *groups).agg(F.max("__part_tot").alias("__tot"))
+              .select(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)], "__tot"))
     carry_w = Window.partitionBy(*other).orderBy("__opid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__carry", F.coalesce(agg("__tot").over(carry_w), zero))
     joined = local.join(offsets.select("__opid", *other, "__carry"), _group_match(groups, other), "inner")
@@ -113,11 +119,12 @@ def neighbor_value(df: DataFrame, groups: list[str], order_col: str, out: str,
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + [_sorted_by(order_col, descending)]
     ranged = _range_partitioned(rows, sort_cols)
     local_w = Window.partitionBy("__pid", *groups).orderBy(_sorted_by(order_col, descending))
-    local = ranged.withColumn("__local", F.lag(order_col).over(local_w))
-    other = [f"__og{i}" for i in range(len(groups))]
     edge = F.min(order_col) if descending else F.max(order_col)
-    ends = (ranged.groupBy(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)])
-            .agg(edge.alias("__end")))
+    local = ranged.select("*", F.lag(order_col).over(local_w).alias("__local"),
+                          edge.over(Window.partitionBy("__pid", *groups)).alias("__part_end"))
+    other = [f"__og{i}" for i in range(len(groups))]
+    ends = (local.groupBy("__pid", *groups).agg(F.max("__part_end").alias("__end"))
+            .select(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)], "__end"))
     carry_w = Window.partitionBy(*other).orderBy("__opid")
     carried = ends.withColumn("__carry", F.lag("__end").over(carry_w))
     joined = local.join(carried.select("__opid", *other, "__carry"), _group_match(groups, other), "inner")
