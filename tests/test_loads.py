@@ -80,3 +80,19 @@ def test_replay_resumes_after_a_stop(spark):
     assert len(part.versions()) == 6
     assert _rows(part.read(resumed, TARGET_SCHEMA)) == _rows(whole.read(last, TARGET_SCHEMA))
     assert sorted(r[0] for r in whole.read(last).collect()) == ["a", "b", "c", "z"]
+
+
+def test_write_changes_with_a_composite_key(spark, data_dir):
+    from tidemark.operators.reduce import split_batch
+    from tidemark.plans.lines import LINE_SPEC, current_lines
+    root = f"{data_dir}/odd"
+    log = spark.read.parquet(table_path(root, "line_changes"))
+    start = current_lines(log.where("change_seq <= 200000"))
+    spec = LINE_SPEC.with_options(tie_order=None, ties="pick", conflict="latest_wins")
+    changes = split_batch(log.where("change_seq > 200000 AND order_ref IS NOT NULL AND line_no IS NOT NULL"), spec)
+    version, report = loads.write_changes(spark, fresh_location(spark, "lines"), start, changes, spec)
+    r = report.first()
+    before = start.count()
+    assert r["rows_after"] == r["rows_unchanged"] + r["rows_updated"] + r["rows_inserted"]
+    assert before == r["rows_unchanged"] + r["rows_updated"] + r["rows_deleted"]
+    assert r["rows_after"] == spark.read.parquet(version.path).count()

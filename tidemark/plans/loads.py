@@ -91,6 +91,48 @@ def load_report(target: DataFrame, written: DataFrame, mark) -> DataFrame:
         F.count_if(F.col("__nk").isNotNull()).alias("rows_after"))
 
 
+def write_changes(spark: SparkSession, table_root: str, target: DataFrame, changes: Changes,
+                  spec) -> tuple[Version, DataFrame]:
+    """Merge ``changes`` into ``target`` and commit the result as the next version under
+    ``table_root``; returns the version and a one-row report of rows inserted,
+    updated, deleted, unchanged and after.
+
+    NULL or repeated keys in the new table refuse the version. The report
+    compares keys: an upserted key is an insert when the target lacks it and an
+    update otherwise (even if the row is equal); a deleted key counts only when
+    the target has it.
+    """
+    spec = spec.resolve(target)
+    table = VersionedTable(spark, table_root)
+    new = apply_changes(target, changes, spec).select(*target.columns)
+    latest = table.latest()
+    version = table.commit(new, (latest.version if latest else 0) + 1, unique_keys=list(spec.keys))
+    written = table.read(version, target.schema)
+    names = [f"__k{i}" for i in range(len(spec.keys))]
+
+    def keys_of(df, flag):
+        dspec = spec.resolve(df)
+        return df.select(*[F.col(k).alias(n) for k, n in zip(dspec.keys, names)], F.lit(flag).alias("__what"))
+
+    decided = keys_of(changes.deletes, "delete").unionByName(keys_of(changes.upserts, "upsert")).distinct()
+    old = target.select(*[F.col(k).alias(f"__o{i}") for i, k in enumerate(spec.keys)])
+    cond = F.lit(True)
+    for i, n in enumerate(names):
+        cond = cond & (F.col(n) == F.col(f"__o{i}"))
+    present = decided.join(old, cond, "left").select("__what", F.col("__o0").isNotNull().alias("__present"))
+    counts = present.agg(
+        F.count_if((F.col("__what") == "upsert") & ~F.col("__present")).alias("rows_inserted"),
+        F.count_if((F.col("__what") == "upsert") & F.col("__present")).alias("rows_updated"),
+        F.count_if((F.col("__what") == "delete") & F.col("__present")).alias("rows_deleted"))
+    before = target.agg(F.count(F.lit(1)).alias("__before"))
+    after = written.agg(F.count(F.lit(1)).alias("rows_after"))
+    report = (counts.crossJoin(before).crossJoin(after)
+              .select("rows_inserted", "rows_updated", "rows_deleted",
+                      (F.col("__before") - F.col("rows_updated") - F.col("rows_deleted")).alias("rows_unchanged"),
+                      "rows_after"))
+    return version, report
+
+
 def cdc_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled load, written as a new version; returns that version's rows."""
     table = VersionedTable(spark, fresh_location(spark, "daily_load"))
