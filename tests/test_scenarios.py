@@ -211,3 +211,16 @@ def test_numeric_order_through_a_whole_load(spark):
     assert keyed(out, "Identificator", "transact_id", "stringvar") == [("a", "10", "new")]
     first = changes_since(log, "transact_id", None, until="9", order_as="decimal(38,0)")
     assert keyed(first, "Identificator", "transact_id") == [("a", "9"), ("b", "")]
+
+
+def test_payload_columns_named_like_helpers(spark):
+    cols = "k string, __top_live string, __tk0 string, __jk0 string, op string, s string"
+    rows = [("a", "x", "y", "z", "U", "1"), ("a", "x2", "y2", "z2", "U", "2"), ("b", "q", "q", "q", "D", "1")]
+    df = spark.createDataFrame(rows, cols)
+    spec = ChangeSpec(keys="k", sequence="s")
+    ch = R.split_batch(df, spec)
+    assert [tuple(r) for r in ch.upserts.collect()] == [rows[1]]
+    target = spark.createDataFrame([("b", "t", "t", "t", "I", "0"), ("c", "t", "t", "t", "I", "0")], cols)
+    out = apply_changes(target, ch, spec)
+    assert out.columns == df.columns
+    assert sorted(r["k"] for r in out.collect()) == ["a", "c"]

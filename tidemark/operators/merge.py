@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import helper_name
 from tidemark.operators.reduce import Changes, split_batch
 from tidemark.operators.watermarks import changes_since, high_watermark
 from tidemark.spec import ChangeSpec
@@ -30,10 +31,12 @@ def touched_keys(changes: Changes, spec: ChangeSpec) -> DataFrame:
 def untouched_rows(target: DataFrame, changes: Changes, spec: ChangeSpec) -> DataFrame:
     """Target rows whose key is neither deleted nor upserted (NULL keys match nothing)."""
     tspec = spec.resolve(target)
+    names = [helper_name(target, f"tk{i}") for i in range(len(tspec.keys))]
     keys = touched_keys(changes, spec)
+    keys = keys.select(*[F.col(c).alias(n) for c, n in zip(keys.columns, names)])
     cond = F.lit(True)
-    for i, k in enumerate(tspec.keys):
-        cond = cond & (F.col(k) == F.col(f"__tk{i}"))
+    for k, n in zip(tspec.keys, names):
+        cond = cond & (F.col(k) == F.col(n))
     return target.join(keys, cond, "left_anti")
 
 

@@ -94,13 +94,14 @@ def rank_versions(live: DataFrame, spec: ChangeSpec, rank_column: str = "version
     hk = [helper_name(with_order, f"k{i}") for i in range(len(spec.keys))]
     n = helper_name(with_order, "n")
     before = helper_name(with_order, "before")
-    pairs = (with_order.groupBy(*[F.col(k).alias(h) for k, h in zip(spec.keys, hk)], F.col(o).alias("__po"))
+    po = helper_name(with_order, "po")
+    pairs = (with_order.groupBy(*[F.col(k).alias(h) for k, h in zip(spec.keys, hk)], F.col(o).alias(po))
              .agg(F.count(F.lit(1)).alias(n)))
-    ranked = count_before(pairs, hk, "__po", weight=n, descending=True, out=before)
+    ranked = count_before(pairs, hk, po, weight=n, descending=True, out=before)
     cond = F.lit(True)
     for k, h in zip(spec.keys, hk):
         cond = cond & F.col(k).eqNullSafe(F.col(h))
-    cond = cond & F.col(o).eqNullSafe(F.col("__po"))
+    cond = cond & F.col(o).eqNullSafe(F.col(po))
     joined = with_order.join(ranked, cond, "inner")
     return joined.select(*[F.col(c) for c in cols],
                          (F.col(before) + F.lit(1)).cast("int").alias(rank_column))
@@ -112,11 +113,14 @@ def _top_join(rows: DataFrame, flags: DataFrame, spec: ChangeSpec, flag_keys: li
     o = helper_name(rows, "ord")
     with_order = rows.withColumn(o, spec.order())
     chosen = flags.where(keep) if keep is not None else flags
+    jk = [helper_name(with_order, f"jk{i}") for i in range(len(flag_keys))]
+    jt = helper_name(with_order, "jtop")
+    chosen = chosen.select(*[F.col(k).alias(n) for k, n in zip(flag_keys, jk)], F.col(top).alias(jt))
     cond = F.lit(True)
-    for k, h in zip(spec.keys, flag_keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(h))
-    cond = cond & F.col(o).eqNullSafe(F.col(top))
-    return with_order.join(chosen.select(*flag_keys, top), cond, "inner").select(*rows.columns)
+    for k, n in zip(spec.keys, jk):
+        cond = cond & F.col(k).eqNullSafe(F.col(n))
+    cond = cond & F.col(o).eqNullSafe(F.col(jt))
+    return with_order.join(chosen, cond, "inner").select(*rows.columns)
 
 
 def key_flags(batch: DataFrame, spec: ChangeSpec, key_prefix: str = "__fk") -> tuple[DataFrame, list[str]]:
@@ -162,7 +166,7 @@ def suppress_deleted(latest: DataFrame, deletes: DataFrame, spec: ChangeSpec) ->
     """
     spec = spec.resolve(latest)
     dspec = spec.resolve(deletes)
-    hk = [f"__dk{i}" for i in range(len(spec.keys))]
+    hk = [helper_name(latest, f"dk{i}") for i in range(len(spec.keys))]
     keys = deletes.select(*[F.col(k).alias(h) for k, h in zip(dspec.keys, hk)])
     cond = F.lit(True)
     for k, h in zip(spec.keys, hk):
