@@ -125,23 +125,24 @@ def _top_join(rows: DataFrame, flags: DataFrame, spec: ChangeSpec, flag_keys: li
 
 def key_flags(batch: DataFrame, spec: ChangeSpec, key_prefix: str = "__fk") -> tuple[DataFrame, list[str]]:
     """Per key (helper-named key columns): greatest live, delete and overall
-    sequence, whether any delete exists, and the newest tombstone."""
+    sequence, and whether any delete or live row exists.
+
+    Only the key, sequence and operation columns enter this aggregate. Its
+    partial step sorts map-side (maxima of text need a sort-based aggregate), so
+    keeping it narrow keeps the sort of the whole batch cheap.
+    """
     spec = spec.resolve(batch)
     hk = [f"{key_prefix}{i}" for i in range(len(spec.keys))]
     order = spec.order()
     is_del = spec.is_delete()
     is_live = spec.is_live()
-    counted = spec.is_delete() | spec.is_live()
-    ranking = F.struct(order.alias("o"), F.struct(*comparable_columns(batch)).alias("r"))
     flags = (batch.where(F.col(spec.op).isNotNull())
              .groupBy(*[F.col(k).alias(h) for k, h in zip(spec.keys, hk)])
              .agg(F.max(F.when(is_live, order)).alias("__top_live"),
                   F.max(F.when(is_del, order)).alias("__top_del"),
-                  F.max(F.when(counted, order)).alias("__top_any"),
+                  F.max(order).alias("__top_any"),
                   F.max(is_del.cast("int")).alias("__has_del"),
-                  F.max(is_live.cast("int")).alias("__has_live"),
-                  F.max_by(F.when(is_del, _row_struct(batch)),
-                           F.when(is_del, ranking)).alias("__del_row")))
+                  F.max(is_live.cast("int")).alias("__has_live")))
     key_null = F.lit(False)
     for h in hk:
         key_null = key_null | F.col(h).isNull()
@@ -203,17 +204,22 @@ def split_batch(batch: DataFrame, spec: ChangeSpec) -> Changes:
     sequence are upserts. No key is on both sides.
     """
     spec = spec.resolve(batch)
-    cols = batch.columns
     flags, hk = key_flags(batch, spec)
+    # The newest tombstone of every key with a delete, from the delete rows alone.
+    tombstones = newest_per_key(batch.where(spec.is_delete()), spec)
     if spec.conflict == "delete_wins":
-        delete_keys = F.col("__has_del") == 1
+        deletes = tombstones
         keep = (F.col("__has_del") == 0) | F.col("__key_null")
         top = "__top_live"
     else:
-        delete_keys = (F.col("__has_del") == 1) & F.col("__top_del").eqNullSafe(F.col("__top_any"))
-        keep = ~delete_keys
+        deleted = (F.col("__has_del") == 1) & F.col("__top_del").eqNullSafe(F.col("__top_any"))
+        keep = ~deleted
         top = "__top_any"
-    deletes = _unpack(flags.where(delete_keys), "__del_row", cols)
+        decided = flags.where(deleted).select(*hk)
+        cond = F.lit(True)
+        for k, h in zip(spec.keys, hk):
+            cond = cond & F.col(k).eqNullSafe(F.col(h))
+        deletes = tombstones.join(decided, cond, "left_semi")
     live = distinct_rows(batch.where(spec.is_live()))
     upserts = _top_join(live, flags.where(F.col("__has_live") == 1), spec, hk, top, keep)
     if spec.ties == "pick":
