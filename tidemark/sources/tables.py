@@ -92,7 +92,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    # Nullability is not part of the contract of a Parquet file.
+    # Nullability is not compared: Parquet writers mark columns nullable inconsistently.
     def strip(dt: T.DataType) -> str:
         return dt.simpleString()
     return [(f.name.lower(), strip(f.dataType)) for f in schema.fields]
