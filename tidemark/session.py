@@ -10,16 +10,21 @@ from pyspark.sql import SparkSession
 SCRATCH_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tidemark",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "tidemark",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    On a cluster, pass the cluster's master and size ``shuffle_partitions`` so
-    that one partition holds roughly 128-256 MB of shuffled data.
+    ``master=None`` leaves the master (and, with ``shuffle_partitions=None``, the
+    partition count) to ``spark-submit``. On a cluster, size
+    ``shuffle_partitions`` so one partition holds roughly 128-256 MB of shuffled data.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
