@@ -92,3 +92,54 @@ def test_hot_key_rank_is_exact(spark):
     for r in ranked[:200]:
         expected = 1 + sum(1 for x in rows if x[0] == r["k"] and x[3] > r["s"])
         assert r["version_rank"] == expected
+
+
+def _brute_composite(rows, conflict):
+    """Brute-force split for rows (k1, k2, attrs, op, s) with a composite key and a map payload."""
+    from collections import defaultdict
+    groups = defaultdict(list)
+    for r in rows:
+        if r[3] is not None:
+            groups[(r[0], r[1])].append(r)
+    deleted, upserts = set(), set()
+    for key, rs in groups.items():
+        key_null = key[0] is None or key[1] is None
+        dels = [r for r in rs if r[3] == "D"]
+        live = [r for r in rs if r[3] != "D"]
+        if conflict == "delete_wins":
+            if dels:
+                deleted.add(key)
+            if live and (not dels or key_null):
+                t = brute.top(r[4] for r in live)
+                upserts |= {r for r in live if r[4] == t}
+        else:
+            t = brute.top(r[4] for r in rs)
+            if any(r[4] == t for r in dels):
+                deleted.add(key)
+            else:
+                upserts |= {r for r in live if r[4] == t}
+    return deleted, upserts
+
+
+composite_row = st.tuples(st.sampled_from(["o1", "o1", None]), st.sampled_from([1, 2, None]),
+                          st.sampled_from([(), (("a", "1"),), (("a", "1"), ("b", "2")), None]),
+                          st.sampled_from(["I", "U", "D", None]), st.sampled_from([1, 2, 3, None]))
+
+
+@SETTINGS
+@given(st.lists(composite_row, max_size=20), st.sampled_from(["delete_wins", "latest_wins"]))
+def test_composite_key_with_map_payload(spark, rows, conflict):
+    data = [(a, b, None if m is None else dict(m), op, s) for a, b, m, op, s in rows]
+    df = spark.createDataFrame(data, "k1 string, k2 int, attrs map<string,string>, op string, s bigint")
+    ch = R.split_batch(df, ChangeSpec(keys=("k1", "k2"), sequence="s", conflict=conflict))
+
+    def back(r):
+        m = r["attrs"]
+        return (r["k1"], r["k2"], None if m is None else tuple(sorted(m.items())), r["op"], r["s"])
+
+    got_del = {(r["k1"], r["k2"]) for r in ch.deletes.collect()}
+    got_up = [back(r) for r in ch.upserts.collect()]
+    assert len(got_up) == len(set(got_up))
+    exp_del, exp_up = _brute_composite([(a, b, None if m is None else tuple(sorted(m)), op, s)
+                                        for a, b, m, op, s in rows], conflict)
+    assert got_del == exp_del and set(got_up) == exp_up
