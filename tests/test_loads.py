@@ -56,6 +56,8 @@ def test_landing_twice_writes_once_and_checks_schema(spark, data_dir):
     n = clean.count()
     clean2, _ = loads.land(spark, src, dest)
     assert clean2.count() == n and len(VersionedTable(spark, f"{dest}/clean").versions()) == 1
+    files = spark.read.parquet(VersionedTable(spark, f"{dest}/clean").latest().path).inputFiles()
+    assert files and all("/commit_date=" in f for f in files)
     assert n + rejects.count() == spark.read.parquet(src).count()
     wrong = fresh_location(spark, "wrong")
     spark.read.parquet(src).withColumnRenamed("op", "operation").write.parquet(wrong)
