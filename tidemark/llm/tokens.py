@@ -77,15 +77,20 @@ class WordTokenizer:
         import numpy as np
 
         special = [w for w in words if any(x in w for x in self.special)]
-        plain = list(words.difference(special))
-        # One call for all words: the library says which word each id is from, but not for special tokens.
-        found = self.library.encode(plain, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(found.word_ids, int), minlength=len(plain)).tolist()
-        ids = found.ids
-        for one in self.library.encode_batch_fast(special, add_special_tokens=False):
-            sizes.append(len(one))
-            ids += one.ids
-        return plain + special, np.array(ids, "<u4"), np.cumsum([0, *sizes])
+        plain = list(words.difference(special)) if self.special else []
+        # One call for all words: a special token between them keeps them apart, and is then taken out.
+        ids, ends = np.zeros(0, "<u4"), np.zeros(0, int)
+        if plain:
+            mark = self.special[0]
+            joined = self.library.encode_batch_fast([mark.join(plain) + mark], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, "<u4")
+            between = ids == self.library.token_to_id(mark)
+            ends = np.flatnonzero(between) - np.arange(len(plain))
+            ids = ids[~between]
+        rest = special if self.special else list(words)
+        singly = self.library.encode_batch_fast(rest, add_special_tokens=False)
+        more = np.array([i for e in singly for i in e.ids], "<u4")
+        return plain + rest, np.concatenate([ids, more]), np.concatenate([[0], ends, len(ids) + np.cumsum([len(e) for e in singly], dtype=int)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
