@@ -57,7 +57,7 @@ def test_nearest_matches_brute_force(spark):
     hits = total = 0
     for i in range(0, 2500, 20):
         own = good[i][1]
-        best = sorted(((-float(v @ own), j) for j, v in good if j != i))[:7]
+        best = sorted({(-float(v @ own), j) for j, v in good if j != i})[:7]
         assert sorted(got[i]) == list(range(1, 8))
         found = [got[i][rank] for rank in range(1, 8)]
         assert found == sorted(found, key=lambda x: (-x[1], x[0]))

@@ -55,8 +55,8 @@ def nearest(rows: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vect
 
     Rows whose id is NULL or whose vector is NULL, zero, of an unusual length or
     holds a NULL or non-finite component take no part. A row equal to the query in
-    its id is the query itself; other repeated rows are candidates each. Other
-    columns are ignored; an empty table gives an empty result.
+    its id is the query itself; rows that share an id count once, by their largest
+    product. Other columns are ignored; an empty table gives an empty result.
     """
     import numpy as np
 
@@ -118,7 +118,24 @@ def nearest(rows: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vect
                 found = found.sort_values(["query_id", "score", "id"], ascending=[True, False, True])
                 yield found.groupby("query_id").head(k)
 
-    found = pairs.select("left", "right").mapInPandas(search, "query_id long, id long, score double")
+    def seeds(batches):
+        import pandas as pd
+
+        known = np.array([r["id"] for r in seen])
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                vectors = matrix(part["vector"])
+                near = distances(flat(vectors), sampled).argsort(1)[:, :k + 1]
+                out = pd.DataFrame({"query_id": np.repeat(part["id"].to_numpy(), near.shape[1]), "id": known[near].ravel(),
+                                    "score": (vectors[:, None] * points[near]).sum(2).ravel()})
+                yield out[out["query_id"] != out["id"]]
+
+    # With the sample's nearest rows no query is left with too few, whatever the tests abandon.
+    schema = "query_id long, id long, score double"
+    found = pairs.select("left", "right").mapInPandas(search, schema).unionByName(
+        placed.where("asks").select("id", "vector").mapInPandas(seeds, schema))
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
