@@ -18,6 +18,7 @@ def test_timevar_forms(spark):
         "0000-01-01 00:00:00": (None, None),
         " 2026-01-01 00:00:00": (None, None),
         "2026-01-01 00:00:00.1234567": (None, None),
+        "2026-01-01 00:00:00\n": (None, None),
         "n/a": (None, None),
         "": (None, None),
     }
@@ -29,7 +30,7 @@ def test_timevar_forms(spark):
 
 def test_dates(spark):
     cases = {"2024-02-29": datetime.date(2024, 2, 29), "1900-02-29": None, "2026-02-30": None,
-             "0000-00-00": None, "0000-01-01": None, "0001-01-01": datetime.date(1, 1, 1), "2026-1-01": None}
+             "0000-00-00": None, "0000-01-01": None, "0001-01-01": datetime.date(1, 1, 1), "2026-1-01": None, "2026-01-01\n": None}
     df = spark.createDataFrame([(k,) for k in cases], "d string")
     assert {r[0]: r[1] for r in df.select("d", parse_date("d")).collect()} == cases
 
@@ -45,3 +46,9 @@ def test_mask_and_keyword(spark):
                                "e string, t string")
     got = [tuple(r) for r in df.select(mask_quoted(F.col("e")), leading_keyword(F.col("t"))).collect()]
     assert got == [('Table "?" and "?" missing', "SELECT"), (None, ""), ("no quotes", "INSERT")]
+
+
+def test_a_sequence_with_a_line_break_is_rejected(spark):
+    from tidemark.operators.validate import reject_reason
+    df = spark.createDataFrame([("k", "I", "1" * 20), ("k", "I", "1" * 20 + "\n")], "Identificator string, op string, transact_id string")
+    assert [r[0] for r in df.select(reject_reason()).collect()] == [None, "bad_sequence"]

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: $ would also match before a final line break.
 # A business time as the source writes it: date, one separator (space, '-' or
 # ':'), time, and an optional fraction of one to six digits.
-TIMEVAR_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ :-])([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?$"
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-TWENTY_DIGITS = r"^[0-9]{20}$"
+TIMEVAR_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ :-])([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?\z"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+TWENTY_DIGITS = r"^[0-9]{20}\z"
 SEPARATOR_NAMES = {" ": "space", "-": "hyphen", ":": "colon"}
 
 
