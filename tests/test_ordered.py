@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import count_before, neighbor_value
@@ -50,3 +52,19 @@ def test_max_before(spark):
     for o, _ in rows:
         earlier = [v for o2, v in rows if o2 < o]
         assert got[o] == (max(earlier) if earlier else None)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_equal_a_plain_window_on_many_rows(spark, reuse):
+    df = spark.range(400_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("g"),
+                                     F.pmod(F.xxhash64("id"), F.lit(10 ** 12)).alias("o"), F.lit(1).alias("w"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        total = lambda rows: rows.agg(F.count("*"), F.sum(F.xxhash64("g", "o", F.col("b").cast("long")).cast("decimal(38,0)"))).first()
+        plain = df.withColumn("b", F.row_number().over(Window.partitionBy("g").orderBy("o")) - 1)
+        assert total(count_before(df, ["g"], "o", "w", out="b")) == total(plain)
+        previous = df.withColumn("b", F.lag("o").over(Window.partitionBy("g").orderBy("o")))
+        assert total(neighbor_value(df, ["g"], "o", "b")) == total(previous)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

@@ -8,10 +8,9 @@ with a window over (partition, group), and a small table with one row per
 (partition, group) carries the running totals across partition borders.
 
 Rows must be unique per (group, order); callers aggregate to that grain first
-(for example to one row per key and sequence with a count). The rows are sorted
-within their partitions before the range exchange: range bounds come from a
-seeded sample, and a fixed row order makes that sample, and so every row's
-partition, the same each time the plan is evaluated.
+(for example to one row per key and sequence with a count). Range bounds come from
+a sample that differs between evaluations of a plan, so the partitioned rows are
+written once to the shared scratch folder, and everything after reads those files.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import fresh_location
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,9 +31,12 @@ def _sorted_by(order_col: str, descending: bool) -> Column:
 
 
 def _range_partitioned(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
-    return (df.sortWithinPartitions(*sort_cols)
-            .repartitionByRange(_partitions(df), *sort_cols)
-            .withColumn("__pid", F.spark_partition_id()))
+    """``df`` dealt out by ranges of ``sort_cols``, with each row's range as ``__pid``; written once."""
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(_partitions(df), *sort_cols).withColumn("__pid", F.spark_partition_id())
+    path = fresh_location(spark, "ranges")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
 
 
 def _group_match(groups: list[str], other: list[str]) -> Column:
