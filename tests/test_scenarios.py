@@ -23,10 +23,10 @@ def snap(key):
     return change(key, "", "")
 
 
-FULL_LOG = [snap("id1"), snap("id2"), snap("id3"), snap("id4"), snap("id5"),
-            change("id5", "U", "1"), change("id5", "U", "2"), change("id1", "U", "3"),
-            change("id5", "U", "4"), change("id6", "I", "5"), change("id2", "D", "6")]
-TARGET = [snap("id3"), snap("id4"), change("id1", "U", "3"), change("id5", "U", "4"), change("id6", "I", "5")]
+# Made-up orders: p is never changed, q is updated twice, r is deleted, s arrives and is updated, t arrives.
+FULL_LOG = [snap("p"), snap("q"), snap("r"), change("q", "U", "11"), change("s", "I", "12"), change("r", "D", "13"),
+            change("q", "U", "14"), change("s", "U", "15"), change("t", "I", "17")]
+TARGET = [snap("p"), change("q", "U", "14"), change("s", "U", "15"), change("t", "I", "17")]
 
 
 def split(spark, rows, spec=SPEC):
@@ -36,62 +36,43 @@ def split(spark, rows, spec=SPEC):
 
 def test_full_log_watermarks_and_extract(spark):
     log = log_df(spark, FULL_LOG)
-    assert high_watermark(log, "Identificator") == "id6"
-    assert high_watermark(log, "transact_id") == "6"
-    above = changes_since(log, "transact_id", "1")
-    assert above.count() == 5
-    assert above.agg(F.min("transact_id")).first()[0] == "2"
+    assert high_watermark(log, "Identificator") == "t"
+    assert high_watermark(log, "transact_id") == "17"
+    assert keyed(changes_since(log, "transact_id", "13"), "transact_id") == [("14",), ("15",), ("17",)]
 
 
 def test_full_log_reduces_to_conformed_target(spark):
     state = current_state(log_df(spark, FULL_LOG), SPEC)
-    assert keyed(state, "Identificator", "op", "transact_id") == sorted(
-        (r[0], r[6], r[7]) for r in TARGET)
+    assert keyed(state, "Identificator", "op", "transact_id") == sorted((r[0], r[6], r[7]) for r in TARGET)
 
 
-def test_target_watermarks(spark):
-    target = target_df(spark, TARGET)
-    assert high_watermark(target, "identificator") == "id6"
-    assert watermark_pair(log_df(spark, FULL_LOG), target, "transact_id") == ("6", "5")
+def test_watermark_pair(spark):
+    assert watermark_pair(log_df(spark, FULL_LOG), target_df(spark, TARGET[:3]), "transact_id") == ("17", "15")
 
 
-def test_mixed_batch(spark):
-    rows = [change("id5", "U", "1"), change("id5", "U", "2"), change("id1", "U", "3"), change("id5", "U", "4"),
-            change("id6", "I", "5"), change("id2", "D", "6"), change("id8", "I", "7"),
-            change("id8", "D", "8"), change("id8", "D", "8")]
-    deletes, upserts = split(spark, rows)
-    assert deletes == [("id2", "D", "6"), ("id8", "D", "8")]
-    assert upserts == [("id1", "U", "3"), ("id5", "U", "4"), ("id6", "I", "5")]
-
-
-def test_repeated_updates(spark):
-    rows = [snap("id3")] + [change("id3", "U", str(i)) for i in range(1, 5)]
-    assert split(spark, rows) == ([], [("id3", "U", "4")])
+def test_repeated_updates_keep_the_newest(spark):
+    assert split(spark, [snap("m")] + [change("m", "U", str(i)) for i in (21, 25, 23)]) == ([], [("m", "U", "25")])
 
 
 def test_update_then_delete(spark):
-    deletes, upserts = split(spark, [change("id3", "U", "3"), change("id3", "D", "4")])
-    assert deletes == [("id3", "D", "4")] and upserts == []
+    assert split(spark, [change("m", "U", "31"), change("m", "D", "32")]) == ([("m", "D", "32")], [])
 
 
-def test_redelivery(spark):
-    rows = [snap("id3"), change("id3", "U", "2"), change("id3", "U", "2"), change("id4", "U", "4"),
-            change("id5", "D", "6"), change("id5", "D", "6")]
-    assert split(spark, rows) == ([("id5", "D", "6")], [("id3", "U", "2"), ("id4", "U", "4")])
+def test_copies_count_once(spark):
+    rows = [change("m", "U", "41"), change("n", "D", "42"), change("o", "I", "43")]
+    assert split(spark, rows * 3) == ([("n", "D", "42")], [("m", "U", "41"), ("o", "I", "43")])
 
 
-def test_writer_input_applied_to_target(spark):
-    rows = [change("id1", "U", "3"), change("id5", "U", "4"), change("id6", "I", "5"), change("id3", "D", "4")]
-    changes = R.split_batch(log_df(spark, rows), SPEC)
-    out = apply_changes(target_df(spark, TARGET), changes, SPEC)
-    assert sorted(r[0] for r in out.collect()) == ["id1", "id4", "id5", "id6"]
+def test_changes_applied_to_target(spark):
+    rows = [change("p", "D", "18"), change("u", "I", "19"), change("q", "U", "20"), change("absent", "D", "21")]
+    out = apply_changes(target_df(spark, TARGET), R.split_batch(log_df(spark, rows), SPEC), SPEC)
+    assert keyed(out, "Identificator", "transact_id") == [("q", "20"), ("s", "15"), ("t", "17"), ("u", "19")]
 
 
 def test_empty_target_loads_whole_log(spark):
     empty = target_df(spark, [])
     assert high_watermark(empty, "transact_id") is None
-    out = incremental_load(log_df(spark, FULL_LOG), empty, SPEC)
-    assert keyed(out, "Identificator") == [("id1",), ("id3",), ("id4",), ("id5",), ("id6",)]
+    assert keyed(incremental_load(log_df(spark, FULL_LOG), empty, SPEC), "Identificator") == [("p",), ("q",), ("s",), ("t",)]
 
 
 def test_text_order_and_numeric_order(spark):

@@ -220,11 +220,9 @@ def split_batch(batch: DataFrame, spec: ChangeSpec) -> Changes:
         for k, h in zip(spec.keys, hk):
             cond = cond & F.col(k).eqNullSafe(F.col(h))
         deletes = tombstones.join(decided, cond, "left_semi")
-    live = distinct_rows(batch.where(spec.is_live()))
-    upserts = _top_join(live, flags.where(F.col("__has_live") == 1), spec, hk, top, keep)
-    if spec.ties == "pick":
-        upserts = _pick_one(upserts, spec)
+    winners = _top_join(batch.where(spec.is_live()), flags.where(F.col("__has_live") == 1), spec, hk, top, keep)
+    # Picking one row per key drops copies as well.
+    upserts = _pick_one(winners, spec) if spec.ties == "pick" else distinct_rows(winners)
     # Every key with a non-NULL operation is either deleted or upserted, under both rules.
-    touched = (batch.where(F.col(spec.op).isNotNull())
-               .select(*[F.col(k).alias(f"__tk{i}") for i, k in enumerate(spec.keys)]).distinct())
+    touched = flags.select(*[F.col(h).alias(f"__tk{i}") for i, h in enumerate(hk)])
     return Changes(deletes, upserts, touched)

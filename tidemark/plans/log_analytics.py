@@ -11,7 +11,8 @@ from tidemark.functions.columns import ntz_literal
 from tidemark.functions.text import parse_date, parse_timevar, simple_lower
 from tidemark.operators import history as H
 from tidemark.operators import profile as P
-from tidemark.operators.merge import current_state, state_as_of
+from tidemark.operators.merge import state_as_of
+from tidemark.operators.reduce import key_flags
 from tidemark.operators.validate import split_valid
 from tidemark.operators.watermarks import high_watermark
 from tidemark.plans.cdc import LOG_SPEC, PICK_ORDER, TARGET_COLUMNS, change_log, conformed_target
@@ -65,14 +66,10 @@ def delete_reinsert_keys(spark: SparkSession, root: str) -> DataFrame:
 def mode_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Keys kept by a newest-change-wins load but lost under delete-wins."""
     log = change_log(spark, root)
-    latest = current_state(log, LOG_SPEC.with_options(conflict="latest_wins"), ["Identificator"])
-    deleting = current_state(log, LOG_SPEC, ["Identificator"])
-    lost = (latest.where(F.col("Identificator").isNotNull()).distinct()
-            .join(deleting.where(F.col("Identificator").isNotNull()), "Identificator", "left_anti"))
-    seqs = (log.where(F.col("Identificator").isNotNull()).groupBy("Identificator")
-            .agg(F.max(F.when(LOG_SPEC.is_live(), F.col("transact_id"))).alias("last_live_seq"),
-                 F.max(F.when(LOG_SPEC.is_delete(), F.col("transact_id"))).alias("last_delete_seq")))
-    return lost.join(seqs, "Identificator", "inner")
+    flags, (key,) = key_flags(log.where(F.col("Identificator").isNotNull()), LOG_SPEC)
+    rewritten = (F.col("__has_live") == 1) & ~F.col("__top_del").eqNullSafe(F.col("__top_any"))
+    return flags.where((F.col("__has_del") == 1) & rewritten).select(
+        F.col(key).alias("Identificator"), F.col("__top_live").alias("last_live_seq"), F.col("__top_del").alias("last_delete_seq"))
 
 
 def tie_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -166,8 +163,9 @@ def dormant_keys(spark: SparkSession, root: str, days: int = DORMANT_DAYS) -> Da
     end = log.agg(F.max("commit_ts")).first()[0]
     if end is None:
         return spark.createDataFrame([], "Identificator string, last_commit_ts timestamp_ntz, idle_days int")
-    live = (current_state(log, LOG_SPEC.with_options(conflict="latest_wins"), ["Identificator"])
-            .where(F.col("Identificator").isNotNull()).distinct())
+    flags, (key,) = key_flags(log.where(F.col("Identificator").isNotNull()), LOG_SPEC)
+    gone = (F.col("__has_del") == 1) & F.col("__top_del").eqNullSafe(F.col("__top_any"))
+    live = flags.where((F.col("__has_live") == 1) & ~gone).select(F.col(key).alias("Identificator"))
     last = _keyed(log).groupBy("Identificator").agg(F.max("commit_ts").alias("last_commit_ts"))
     cutoff = end - datetime.timedelta(days=days)
     idle = F.floor(F.expr("timestampdiff(MICROSECOND, last_commit_ts, __end)") / F.lit(86_400_000_000))
