@@ -98,3 +98,83 @@ def test_write_changes_with_a_composite_key(spark, data_dir):
     assert r["rows_after"] == r["rows_unchanged"] + r["rows_updated"] + r["rows_inserted"]
     assert before == r["rows_unchanged"] + r["rows_updated"] + r["rows_deleted"]
     assert r["rows_after"] == spark.read.parquet(version.path).count()
+
+
+def _log(spark, *keys):
+    return log_df(spark, [change(k, "I", f"{i:020d}") for i, k in enumerate(keys, start=1)]).coalesce(1)
+
+
+def _keys(df):
+    return sorted(r["Identificator"] for r in df.select("Identificator").collect())
+
+
+def test_only_new_and_changed_files_are_landed(spark):
+    source, dest = fresh_location(spark, "files"), fresh_location(spark, "land")
+    write = lambda name, *keys: _log(spark, *keys).write.mode("overwrite").parquet(f"{source}/part={name}")
+    read = lambda: _keys(loads.land(spark, f"{source}/*", dest)[0])
+    clean = VersionedTable(spark, f"{dest}/clean")
+    write("a", "a1", "a2")
+    assert read() == ["a1", "a2"]
+    write("b", "b1")
+    assert read() == ["a1", "a2", "b1"]
+    assert _keys(clean.read(clean.latest())) == ["b1"]  # the first file's rows were not written again
+    write("a", "a1", "a3", "a4")
+    assert read() == ["a1", "a3", "a4", "b1"] == read()
+    assert len(clean.versions()) == 3
+
+
+@pytest.mark.parametrize("wrong", ["renamed", "retyped", "missing"])
+@pytest.mark.parametrize("bad", ["a", "z"])
+def test_one_bad_file_fails_the_landing(spark, wrong, bad):
+    source = fresh_location(spark, "files")
+    good = _log(spark, "k")
+    good.write.parquet(f"{source}/part=m")
+    {"renamed": good.withColumnRenamed("op", "operation"), "retyped": good.withColumn("numvar", good["numvar"].cast("string")),
+     "missing": good.drop("op")}[wrong].write.parquet(f"{source}/part={bad}")
+    with pytest.raises(SchemaMismatch):
+        loads.land(spark, f"{source}/*", fresh_location(spark, "land"))
+
+
+def test_file_that_lands_between_stop_and_restart_is_loaded_next(spark):
+    source = fresh_location(spark, "files")
+    log = lambda: spark.read.parquet(source)
+    _log(spark, "a", "b").write.parquet(source)
+    target, table = target_df(spark, [change("z", "", "")]), VersionedTable(spark, fresh_location(spark, "restart"))
+
+    def stop():
+        raise Stop()
+
+    with pytest.raises(Stop):
+        loads.restartable_daily_load(spark, log(), target, table, before_record=stop)
+    log_df(spark, [change("late", "I", f"{9:020d}")]).write.mode("append").parquet(source)
+    loads.restartable_daily_load(spark, log(), target, table)
+    done = loads.restartable_daily_load(spark, log(), target, table)
+    assert _keys(table.read(done)) == ["a", "b", "late", "z"]
+    assert loads.restartable_daily_load(spark, log(), target, table) == done
+
+
+def test_daily_load_keeps_rejects_and_counts(spark, monkeypatch):
+    rows = [change("a", "U", "2"), change("b", "I", "3"), change("c", "D", "4"), change(None, "U", "5"), change("d", None, "6")]
+    target = target_df(spark, [change(k, "", "1") for k in "acx"])
+    table = VersionedTable(spark, fresh_location(spark, "daily"))
+    version = loads.write_daily_load(spark, log_df(spark, rows), target, table)
+    assert [version.props[f"rows_{c}"] for c in ("inserted", "updated", "deleted", "unchanged", "after")] == [1, 1, 1, 1, 3]
+    rejects = VersionedTable(spark, f"{table.root}/quarantine").read()
+    assert sorted(r["reason"] for r in rejects.collect()) == ["null_key", "null_op"]
+    # A key that the reduction should never repeat is refused before any file of the table is written.
+    repeated = loads.daily_changes(log_df(spark, rows), "1")
+    monkeypatch.setattr(loads, "daily_changes", lambda *_: repeated._replace(upserts=repeated.upserts.unionByName(repeated.upserts)))
+    bad = VersionedTable(spark, fresh_location(spark, "daily"))
+    with pytest.raises(ValueError):
+        loads.write_daily_load(spark, log_df(spark, rows), target, bad)
+    import os
+    assert not os.path.exists(bad.root.removeprefix("file:") + "/data")
+
+
+def test_snapshot_rows_are_spread_over_files(spark):
+    source, dest = fresh_location(spark, "files"), fresh_location(spark, "land")
+    log_df(spark, [change(f"k{i}", "", "") for i in range(8000)]).write.parquet(source)  # one commit time
+    loads.land(spark, source, dest)
+    rows = spark.read.parquet(VersionedTable(spark, f"{dest}/clean").latest().path)
+    sizes = sorted(r["count"] for r in rows.groupBy("_metadata.file_path").count().collect())
+    assert len(sizes) > 4 and sizes[-1] <= 2 * sizes[len(sizes) // 2]

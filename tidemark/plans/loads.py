@@ -1,7 +1,7 @@
 """Scheduled loads of the conformed table, written as versions of a Parquet table.
 
 The daily load validates the landed changes (rows without a key, operation or
-sequence are set aside), takes the changes above the target's watermark,
+sequence go to a quarantine table), takes the changes above the target's watermark,
 reduces them per key under delete-wins with one row per key (ties picked by the
 payload columns) and writes the new table as a complete new version. It refuses
 to write NULL or repeated keys and reports rows inserted, updated and deleted.
@@ -9,10 +9,9 @@ to write NULL or repeated keys and reports rows inserted, updated and deleted.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +21,9 @@ from tidemark.operators.reduce import Changes, split_batch
 from tidemark.operators.validate import split_valid
 from tidemark.operators.watermarks import changes_since, high_watermark
 from tidemark.plans.cdc import LOG_SPEC, PICK_ORDER, TARGET_COLUMNS, change_log, conformed_target
-from tidemark.plans.versioned import Version, VersionedTable
+from tidemark.plans.versioned import Version, VersionedTable, refuse_bad_keys
 from tidemark.session import fresh_location
-from tidemark.sources.tables import CHANGE_LOG_SCHEMA, TARGET_SCHEMA, read_declared
+from tidemark.sources.tables import CHANGE_LOG_SCHEMA, TARGET_SCHEMA, read_declared, read_declared_files
 
 DAILY_SPEC = LOG_SPEC.with_options(ties="pick", tie_order=PICK_ORDER)
 KEY = "Identificator"
@@ -36,6 +35,37 @@ def loadable(log: DataFrame) -> DataFrame:
     return log.where(F.col(KEY).isNotNull() & F.col("op").isNotNull() & F.col(SEQ).isNotNull())
 
 
+def set_aside(log: DataFrame) -> DataFrame:
+    """The rows that ``loadable`` leaves out, with the first thing they lack as ``reason``."""
+    reason = (F.when(F.col(KEY).isNull(), "null_key").when(F.col("op").isNull(), "null_op")
+              .when(F.col(SEQ).isNull(), "null_sequence"))
+    return log.withColumn("reason", reason).where("reason is not null")
+
+
+def input_state(log: DataFrame) -> str:
+    """A short text that differs when the log's files differ in path, size or modification time.
+
+    For a log that is not read from files it differs when the rows differ.
+    """
+    try:
+        found = log.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:
+        found = log
+    n, total = found.agg(F.count("*"), F.sum(F.xxhash64(*found.columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{total}"
+
+
+def checked(changes: Changes, table: VersionedTable) -> Changes:
+    """``changes`` computed once, into the table's staging folder; NULL or repeated upsert keys are refused."""
+    path = f"{table.root}/_staged/{uuid.uuid4().hex[:12]}"
+    staged = changes.with_action()
+    staged.write.parquet(path)
+    stored = table.spark.read.schema(staged.schema).parquet(path)
+    sides = [stored.where(F.col("action") == side).drop("action") for side in ("delete", "upsert")]
+    refuse_bad_keys(sides[1].select(KEY), [KEY])
+    return Changes(*sides)
+
+
 def daily_changes(log: DataFrame, mark, bound=None, spec=DAILY_SPEC) -> Changes:
     """Net changes of the loadable rows above ``mark`` (up to ``bound``) under the daily rules."""
     return split_batch(changes_since(loadable(log), SEQ, mark, bound), spec)
@@ -66,9 +96,20 @@ def change_set(target: DataFrame, changes: Changes) -> DataFrame:
 def write_daily_load(spark: SparkSession, log: DataFrame, target: DataFrame, table: VersionedTable) -> Version:
     """Run the daily load and commit the new table as the next version of ``table``."""
     mark = high_watermark(target, SEQ)
-    new = daily_table(log, target, mark)
     latest = table.latest()
-    return table.commit(new, (latest.version if latest else 0) + 1, {"watermark": mark}, unique_keys=[KEY])
+    return _commit_load(log, target, table, (latest.version if latest else 0) + 1, mark, None, {"watermark": mark})
+
+
+def _commit_load(log, target, table, version, mark, bound, props, before_record=None) -> Version:
+    """Write rejects to quarantine, then the target with the net changes; counts are recorded with the version.
+
+    The target's own keys are unique, so checking the upserts before the write is enough.
+    """
+    VersionedTable(table.spark, f"{table.root}/quarantine").commit(set_aside(log), version)
+    changes = checked(daily_changes(log, mark, bound), table)
+    new = apply_changes(target, changes, DAILY_SPEC).select(*TARGET_COLUMNS)
+    counts = lambda written: props | load_report(target, written, mark).first().asDict()
+    return table.commit(new, version, counts, before_record=before_record)
 
 
 def load_report(target: DataFrame, written: DataFrame, mark) -> DataFrame:
@@ -97,7 +138,7 @@ def write_changes(spark: SparkSession, table_root: str, target: DataFrame, chang
     ``table_root``; returns the version and a one-row report of rows inserted,
     updated, deleted, unchanged and after.
 
-    NULL or repeated keys in the new table refuse the version. The report
+    NULL or repeated upsert keys refuse the version before anything is written. The report
     compares keys: an upserted key is an insert when the target lacks it and an
     update otherwise (even if the row is equal); a deleted key counts only when
     the target has it.
@@ -106,7 +147,8 @@ def write_changes(spark: SparkSession, table_root: str, target: DataFrame, chang
     table = VersionedTable(spark, table_root)
     new = apply_changes(target, changes, spec).select(*target.columns)
     latest = table.latest()
-    version = table.commit(new, (latest.version if latest else 0) + 1, unique_keys=list(spec.keys))
+    refuse_bad_keys(changes.upserts.select(*spec.keys), list(spec.keys))
+    version = table.commit(new, (latest.version if latest else 0) + 1)
     written = table.read(version, target.schema)
     names = [f"__k{i}" for i in range(len(spec.keys))]
 
@@ -145,7 +187,8 @@ def cdc_write_target(spark: SparkSession, root: str) -> DataFrame:
     log, target = change_log(spark, root), conformed_target(spark, root)
     table = VersionedTable(spark, fresh_location(spark, "write_target"))
     version = write_daily_load(spark, log, target, table)
-    return load_report(target, table.read(version, TARGET_SCHEMA), version.props["watermark"])
+    counts = ["rows_inserted", "rows_updated", "rows_deleted", "rows_unchanged", "rows_after"]
+    return spark.createDataFrame([[version.props[c] for c in counts]], ", ".join(f"{c} long" for c in counts))
 
 
 def load_change_set(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +209,7 @@ def restartable_daily_load(spark: SparkSession, log: DataFrame, target: DataFram
     """
     valid = loadable(log)
     bound = high_watermark(valid, SEQ)
-    fingerprint = hashlib.sha256("\n".join(sorted(log.inputFiles())).encode()).hexdigest()
+    fingerprint = input_state(log)
     latest = table.latest()
     if latest is not None and latest.props.get("inputs") == fingerprint:
         return latest
@@ -174,13 +217,13 @@ def restartable_daily_load(spark: SparkSession, log: DataFrame, target: DataFram
     base = table.read(latest, TARGET_SCHEMA) if latest else target
     plans = table.plans(version)
     if plans:
-        mark, bound = plans[0].props["watermark"], plans[0].props["bound"]
+        # With the recorded inputs: what landed since then is left to the next run.
+        mark, bound, fingerprint = (plans[0].props[k] for k in ("watermark", "bound", "inputs"))
     else:
         mark = high_watermark(base, SEQ)
         table.record_plan(version, {"watermark": mark, "bound": bound, "inputs": fingerprint})
-    new = daily_table(log, base, mark, bound)
     props = {"watermark": mark, "bound": bound, "inputs": fingerprint}
-    return table.commit(new, version, props, before_record=before_record, unique_keys=[KEY])
+    return _commit_load(log, base, table, version, mark, bound, props, before_record)
 
 
 def cdc_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
@@ -193,46 +236,33 @@ def cdc_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_by_day(spark: SparkSession, log: DataFrame, target: DataFrame, table: VersionedTable,
-                  stop_after: int | None = None, parallelism: int = 4) -> Version | None:
+                  stop_after: int | None = None) -> Version | None:
     """Apply the newer changes one commit day at a time, one committed version per day.
 
     Within a day the daily load's per-key rules apply: any delete removes the
     key, otherwise the day's newest row (ties picked by the payload) replaces or
-    inserts it. The per-day decisions of all days come from one aggregation over
-    the batch keyed by (day, key), written once partitioned by day. The table
-    after day ``i`` is then the target with each key's last decision up to day
-    ``i`` applied, so every version is computed straight from the target and the
-    staged decisions, and several versions are written at once. A restart writes
-    only the versions not yet committed.
+    inserts it. The decisions of all days come from one aggregation over the
+    batch keyed by (day, key), written once partitioned by day. Each version is the one before
+    with its own day's decisions applied, and days are committed in order, so a
+    stopped replay has no gaps and a restart goes on with the next day.
     """
-    mark = high_watermark(target, SEQ)
-    batch = changes_since(loadable(log), SEQ, mark).withColumn("__day", F.to_date("commit_ts"))
+    batch = changes_since(loadable(log), SEQ, high_watermark(target, SEQ)).withColumn("__day", F.to_date("commit_ts"))
     days = [r[0] for r in batch.select("__day").distinct().orderBy("__day").collect()]
-    committed = {v.props.get("day") for v in table.versions()}
-    todo = [(i, d) for i, d in enumerate(days, start=1) if str(d) not in committed]
-    if stop_after is not None:
-        todo = [(i, d) for i, d in todo if i <= stop_after]
-    if todo:
-        per_day = DAILY_SPEC.with_options(keys=("__day", KEY))
-        staged = f"{table.root}/_staged/{uuid.uuid4().hex[:12]}"
-        split_batch(batch, per_day).with_action().write.partitionBy("__day").parquet(staged)
-        decisions = spark.read.parquet(staged)
-        cols = [f.name for f in CHANGE_LOG_SCHEMA.fields]
-
-        def write(item):
-            i, day = item
-            upto = decisions.where(F.col("__day") <= F.lit(day))
-            last = (upto.groupBy(KEY).agg(F.max_by(F.struct(*cols, "action"), F.col("__day")).alias("__d"))
-                    .select(*[F.col(f"__d.{c}").alias(c) for c in cols], F.col("__d.action").alias("action")))
-            touched = last.select(F.col(KEY).alias("__tk0"))
-            deletes = last.where(F.col("action") == "delete").select(*cols)
-            upserts = last.where(F.col("action") == "upsert").select(*cols)
-            new = apply_changes(target, Changes(deletes, upserts, touched), DAILY_SPEC)
-            table.commit(new.select(*TARGET_COLUMNS), i, {"day": str(day)}, unique_keys=[KEY])
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(write, todo))
-    return table.latest()
+    last = table.latest()
+    todo = list(enumerate(days, start=1))[last.version if last else 0:stop_after]
+    if not todo:
+        return last
+    staged = f"{table.root}/_staged/{uuid.uuid4().hex[:12]}"
+    split_batch(batch, DAILY_SPEC.with_options(keys=("__day", KEY))).with_action().write.partitionBy("__day").parquet(staged)
+    decisions = spark.read.parquet(staged)
+    current = table.read(last, TARGET_SCHEMA) if last else target
+    for version, day in todo:
+        own = decisions.where(F.col("__day") == F.lit(day))
+        sides = [own.where(F.col("action") == side).drop("action", "__day") for side in ("delete", "upsert")]
+        new = apply_changes(current, Changes(*sides), DAILY_SPEC).select(*TARGET_COLUMNS)
+        last = table.commit(new, version, {"day": str(day)})
+        current = table.read(last, TARGET_SCHEMA)
+    return last
 
 
 def daily_replay_delete_wins(spark: SparkSession, root: str) -> DataFrame:
@@ -276,30 +306,59 @@ def batched_replay_latest_wins(spark: SparkSession, root: str, slices: int = 10)
     return current
 
 
+FILE_COLUMNS = ["file_path", "file_size", "file_modification_time"]
+
+
 def land(spark: SparkSession, source_path: str, dest_root: str) -> tuple[DataFrame, DataFrame]:
     """Land change files: enforce the declared schema, split valid rows from rejects.
 
-    Valid rows go to ``<dest_root>/clean``, partitioned by commit date, and
-    rejects with their reason to ``<dest_root>/quarantine``, each as a committed
-    version. Landing the same files again writes nothing new.
+    A table of landed files keeps each one's path, size and modification time, and
+    which landing holds its rows. Only new and changed files are read; their
+    valid rows go to a new version under ``<dest_root>/clean``, partitioned by commit
+    date, and their rejects with the reason under ``<dest_root>/quarantine``. All become
+    visible together, when the new table of files is committed. Rows of a file
+    that has since been replaced are not returned, nor those of a deleted one.
     """
-    log = read_declared(spark, source_path, CHANGE_LOG_SCHEMA)
-    fingerprint = hashlib.sha256("\n".join(sorted(log.inputFiles())).encode()).hexdigest()
-    clean = VersionedTable(spark, f"{dest_root}/clean")
-    quarantine = VersionedTable(spark, f"{dest_root}/quarantine")
-    latest = clean.latest()
-    if latest is None or latest.props.get("inputs") != fingerprint:
+    files = VersionedTable(spark, f"{dest_root}/files")
+    clean, quarantine = (VersionedTable(spark, f"{dest_root}/{name}") for name in ("clean", "quarantine"))
+    latest = files.latest()
+    # A stopped run may have left a version that no table of files names: its number is not used again.
+    version = max((v.version for v in (latest, clean.latest(), quarantine.latest()) if v), default=0) + 1
+    there = spark.read.schema(CHANGE_LOG_SCHEMA).parquet(source_path).select(*(f"_metadata.{c}" for c in FILE_COLUMNS)).distinct()
+    known = files.read(latest) if latest else there.limit(0).withColumn("landing", F.lit(0).cast("long"))
+    new = there.join(known, FILE_COLUMNS, "left_anti")
+    paths = [r[0] for r in new.select("file_path").collect()]  # only those that landed since the last run
+    if paths or latest is None:
+        log = read_declared_files(spark, paths, CHANGE_LOG_SCHEMA) if paths else read_declared(spark, source_path, CHANGE_LOG_SCHEMA)
+        log = log.select("*", F.col("_metadata.file_path").alias("source_file"))
         valid, rejects = split_valid(log)
-        version = (latest.version if latest else 0) + 1
-        quarantine.commit(rejects, version, {"inputs": fingerprint})
-        # Range partitioning by commit time gives each task a contiguous span of
-        # days, so a version has about one file per task plus one per day, and a
-        # heavy day is still split over several tasks.
+        quarantine.commit(rejects, version)
+        # Ranges by time first give a task few days to write; key and sequence split the
+        # snapshot rows, which all have one commit time.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        by_time = valid.repartitionByRange(parts, "commit_ts").withColumn("commit_date", F.to_date("commit_ts"))
-        clean.commit(by_time, version, {"inputs": fingerprint}, partition_by=["commit_date"])
-    cols = [f.name for f in CHANGE_LOG_SCHEMA.fields]
-    return clean.read().select(*cols), quarantine.read()
+        by_time = valid.repartitionByRange(parts, "commit_ts", KEY, SEQ).withColumn("commit_date", F.to_date("commit_ts"))
+        clean.commit(by_time, version, partition_by=["commit_date"])
+    gone = not known.join(there, FILE_COLUMNS, "left_anti").isEmpty()
+    if paths or gone or latest is None:
+        held = there.join(known, FILE_COLUMNS).unionByName(new.withColumn("landing", F.lit(version).cast("long")))
+        replaced = gone or bool(latest and latest.props["replaced"])
+        latest = files.commit(held.select(*FILE_COLUMNS, "landing"), version, {"replaced": replaced})
+    return tuple(_landed(table, files.read(latest), latest.props["replaced"]) for table in (clean, quarantine))
+
+
+def _landed(table: VersionedTable, files: DataFrame, replaced: bool) -> DataFrame:
+    """The rows of all landings that ``files`` names, without those of replaced files."""
+    landings = {r[0] for r in files.select("landing").distinct().collect()}
+    rows = None
+    for v in table.versions():
+        if v.version in landings:
+            own = table.read(v).withColumn("landing", F.lit(v.version).cast("long")).drop("commit_date")
+            rows = own if rows is None else rows.unionByName(own)
+    if rows is None:
+        rows = table.read(table.versions()[0]).withColumn("landing", F.lit(0).cast("long")).drop("commit_date").limit(0)
+    if replaced:
+        rows = rows.join(files.select(F.col("file_path").alias("source_file"), "landing"), ["source_file", "landing"], "left_semi")
+    return rows.drop("source_file", "landing")
 
 
 def land_change_log(spark: SparkSession, root: str) -> DataFrame:

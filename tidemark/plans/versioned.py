@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -76,25 +77,26 @@ class VersionedTable:
         self._write_record("_plan", rec)
         return rec
 
-    def commit(self, df: DataFrame, version: int, props: dict | None = None,
+    def commit(self, df: DataFrame, version: int, props: dict | Callable[[DataFrame], dict] | None = None,
                partition_by: list[str] | None = None, before_record=None,
                unique_keys: list[str] | None = None) -> Version:
         """Write ``df`` as ``version`` to a new folder, then record the commit.
 
-        With ``unique_keys`` the written rows are checked before the commit
-        record: a NULL or repeated key refuses the version, which then never
-        becomes visible. Only the key columns of the new files are read for
-        this, instead of computing the table a second time. ``before_record``
-        is called just before the commit record, so a test can stop a run there.
+        With ``unique_keys`` the keys are checked before anything is written: a NULL
+        or repeated one refuses the version. ``props`` may be a function of the
+        written rows, for counts to be recorded with them. ``before_record`` is
+        called just before the commit record, so a test can stop a run there.
         """
+        if unique_keys:
+            refuse_bad_keys(df.select(*unique_keys), unique_keys)
         run_id = uuid.uuid4().hex[:12]
         path = f"{self.root}/data/v={version:08d}-{run_id}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if unique_keys:
-            refuse_bad_keys(self.spark.read.parquet(path).select(*unique_keys), unique_keys)
+        if callable(props):
+            props = props(self.spark.read.schema(df.schema).parquet(path))
         if before_record is not None:
             before_record()
         rec = Version(version, path, run_id, props or {})

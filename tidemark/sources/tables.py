@@ -8,6 +8,8 @@ columns.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -107,6 +109,13 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def read_declared_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Read Parquet files with ``schema``; fail if any single one disagrees with it."""
+    with ThreadPoolExecutor(16) as pool:  # one footer each
+        list(pool.map(lambda path: read_declared(spark, path, schema), paths))
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``, enforcing its declared schema if it has one."""
     path = table_path(root, name)
