@@ -31,7 +31,7 @@ def test_reduction_spreads_hot_keys(spark, data_dir):
     assert "Window" not in split
     assert "coalesce(__ord" in split and "coalesce(Identificator" in split
     ranked = _plan(cdc.rank_versions(spark, root))
-    assert "rangepartitioning" in ranked
+    assert "__pid" in ranked  # ranks are counted within ranges of the sorted rows
     for line in ranked.splitlines():
         if "Window [" in line and "windowspecdefinition(" in line:
             assert "__pid" in line or "__og0" in line

@@ -16,6 +16,7 @@ from tidemark.functions.columns import comparable, comparable_columns
 from tidemark.operators.ordered import max_before
 from tidemark.operators.statements import final_events, status_message
 from tidemark.plans.versioned import VersionedTable
+from tidemark.session import fresh_location
 from tidemark.sources.tables import (CHANGE_LOG_SCHEMA, STATEMENT_EVENTS_SCHEMA, TARGET_SCHEMA)
 from tidemark.spec import ChangeSpec
 from tidemark.streaming.runner import parquet_stream, run_until_caught_up
@@ -111,11 +112,7 @@ def stream_apply(spark: SparkSession, log_path: str, target: DataFrame, work_roo
 
 def _latest_updates(table: VersionedTable, keys: list[str]) -> DataFrame:
     """Rows emitted in update mode across micro-batches: the newest per group."""
-    versions = table.versions()
-    frames = [table.read(v) for v in versions]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
+    rows = table.spark.read.parquet(*[v.path for v in table.versions()])
     cols = [c for c in rows.columns if c != "__batch"]
     return (rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("__batch")).alias("__r"))
             .select(*[F.col(f"__r.{c}").alias(c) for c in cols]))
@@ -165,13 +162,20 @@ def late_rows(spark: SparkSession, log_path: str, work_root: str,
     """Rows whose commit time is more than an hour behind the greatest commit time of
     rows that landed strictly earlier; written to a side table for review.
 
-    The state is the greatest commit time per landing time seen so far (one row
-    per landing minute), committed once per micro-batch; the running maximum
-    over landing times is a range-partitioned prefix, not one global window.
+    Rows arrive in landing order, so a batch needs two facts about all before it: the
+    newest landing time with its greatest commit time, and the greatest commit time
+    of anything that landed earlier. These two rows are the state, committed once per
+    micro-batch; the running maximum over a batch's landing times is a range-partitioned
+    prefix, not one global window.
     """
     marks = VersionedTable(spark, f"{work_root}/marks")
     side = VersionedTable(spark, f"{work_root}/late")
 
+    def saved_marks(new: DataFrame) -> DataFrame:
+        path = fresh_location(spark, "marks")
+        new.write.parquet(path)
+        return spark.read.schema(new.schema).parquet(path)
+
     def flag_batch(batch: DataFrame, batch_id: int) -> None:
         if any(v.version == batch_id for v in side.versions()):
             return
@@ -180,9 +184,12 @@ def late_rows(spark: SparkSession, log_path: str, work_root: str,
         if seen:
             new = (marks.read(seen[-1]).unionByName(new).groupBy("landed_ts")
                    .agg(F.max("max_commit").alias("max_commit")))
-        if not any(v.version == batch_id for v in marks.versions()):
-            marks.commit(new, batch_id)
-        merged = marks.read([v for v in marks.versions() if v.version == batch_id][0])
+        merged = saved_marks(new)
+        newest = merged.agg(F.max("landed_ts")).first()[0]
+        if newest is not None and not any(v.version == batch_id for v in marks.versions()):
+            earlier = F.col("landed_ts") < F.lit(newest)
+            marks.commit(merged.groupBy(earlier).agg(F.max("landed_ts").alias("landed_ts"), F.max("max_commit").alias("max_commit"))
+                         .select("landed_ts", "max_commit"), batch_id)
         wm = (max_before(merged, [], "landed_ts", "max_commit", "__prev")
               .select("landed_ts", (F.col("__prev") - F.expr(LATE_MARGIN)).alias("watermark_ts")))
         flagged = (batch.join(wm, "landed_ts").where(F.col("commit_ts") < F.col("watermark_ts"))
