@@ -180,7 +180,7 @@ def distinct_upserts(rows: DataFrame) -> DataFrame:
     return distinct_rows(rows)
 
 
-def _pick_one(upserts: DataFrame, spec: ChangeSpec) -> DataFrame:
+def pick_one(upserts: DataFrame, spec: ChangeSpec) -> DataFrame:
     """One upsert per key: the first by the tie-order columns, NULLs first."""
     cols = upserts.columns
     w = helper_name(upserts, "pick")
@@ -222,7 +222,7 @@ def split_batch(batch: DataFrame, spec: ChangeSpec) -> Changes:
         deletes = tombstones.join(decided, cond, "left_semi")
     winners = _top_join(batch.where(spec.is_live()), flags.where(F.col("__has_live") == 1), spec, hk, top, keep)
     # Picking one row per key drops copies as well.
-    upserts = _pick_one(winners, spec) if spec.ties == "pick" else distinct_rows(winners)
+    upserts = pick_one(winners, spec) if spec.ties == "pick" else distinct_rows(winners)
     # Every key with a non-NULL operation is either deleted or upserted, under both rules.
     touched = flags.select(*[F.col(h).alias(f"__tk{i}") for i, h in enumerate(hk)])
     return Changes(deletes, upserts, touched)

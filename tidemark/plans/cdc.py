@@ -149,6 +149,26 @@ def split_pick_ties(spark: SparkSession, root: str) -> DataFrame:
     return R.split_batch(newer_changes(spark, root), spec).with_action()
 
 
+def split_by_number(log: DataFrame, target: DataFrame) -> DataFrame:
+    """Net deletes and upserts of the newer changes when sequences are numbers written as text.
+
+    Texts of other characters than 1 to 38 digits have no number and rank lowest.
+    Among different tombstones tied at a key's top number the first by its columns is taken.
+    """
+    number = F.when(F.col("transact_id").rlike(r"\A[0-9]{1,38}\z"), F.col("transact_id").try_cast("decimal(38,0)"))
+    mark = target.agg(F.max(number)).first()[0]
+    batch = log.withColumn("__number", number).where(
+        F.col("transact_id").isNotNull() if mark is None else F.col("__number") > F.lit(mark))
+    spec = ChangeSpec(keys=("Identificator",), sequence="__number", tie_order=(*PICK_ORDER[:5], "transact_id", "commit_ts"))
+    deletes = R.pick_one(R.latest_per_key(R.delete_rows(batch, spec), spec), spec)
+    return R.Changes(deletes, R.split_batch(batch, spec).upserts).with_action().drop("__number")
+
+
+def split_numeric_order(spark: SparkSession, root: str) -> DataFrame:
+    """Net changes of the table whose source counts its changes in plain numbers."""
+    return split_by_number(read_table(spark, root, "unpadded_log"), read_table(spark, root, "unpadded_target"))
+
+
 def current_state_delete_wins(spark: SparkSession, root: str) -> DataFrame:
     """The whole log reduced to the current table; any delete anywhere removes its key."""
     return current_state(change_log(spark, root), LOG_SPEC, TARGET_COLUMNS)

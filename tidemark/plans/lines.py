@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ntz_literal
@@ -99,6 +99,43 @@ def line_order_totals(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.sum(F.when(priced, value)), F.lit(0.0)).alias("amount")))
 
 
+def daily_order_value(changes: DataFrame) -> DataFrame:
+    """Open orders, lines and their value at the end of each commit day.
+
+    The row that decides about a line is the least of its rows in a fixed order (newest
+    sequence, deletes, then the tied columns), so it can be found per day and carried on
+    as a running minimum. Each day then adds only what changed: no day's whole table is
+    built, and a line or an order has at most one row a day. Values are summed as
+    decimals, so that what is added and later taken away cancels out.
+    """
+    usable = changes.where(F.col("op").isNotNull() & F.col("change_seq").isNotNull() & ~LINE_SPEC.key_has_null())
+    rank = F.struct(F.bitwise_not("change_seq").alias("newest"), (F.col("op") != "D").cast("int").alias("open"),
+                    "qty", "unit_price", "discount")
+    days = usable.groupBy("order_ref", "line_no", F.to_date("commit_ts").alias("commit_date")).agg(F.min(rank).alias("row"))
+    line = Window.partitionBy("order_ref", "line_no").orderBy("commit_date")
+    now = days.select("order_ref", "line_no", "commit_date",
+                      F.min("row").over(line.rowsBetween(Window.unboundedPreceding, 0)).alias("row"))
+    value = (F.col("row.qty").cast("double") * F.col("row.unit_price").cast("double")
+             * (F.lit(1.0) - F.coalesce(F.col("row.discount"), F.lit(0.0))))
+    now = now.select("order_ref", "line_no", "commit_date", F.col("row.open").alias("lines"),
+                     F.coalesce(F.when(F.col("row.open") == 1, value.try_cast("decimal(38,10)")), F.lit(0)).alias("value"))
+    changed = now.select("order_ref", "commit_date", *(
+        (F.col(c) - F.coalesce(F.lag(c).over(line), F.lit(0))).alias(c) for c in ("lines", "value")))
+    orders = changed.groupBy("order_ref", "commit_date").agg(F.sum("lines").alias("lines"), F.sum("value").alias("value"))
+    order = Window.partitionBy("order_ref").orderBy("commit_date")
+    orders = orders.withColumn("open", (F.sum("lines").over(order) > 0).cast("int"))
+    orders = orders.withColumn("open", F.col("open") - F.coalesce(F.lag("open").over(order), F.lit(0)))
+    totals = orders.groupBy("commit_date").agg(*(F.sum(c).alias(c) for c in ("open", "lines", "value")))
+    so_far = Window.orderBy("commit_date")  # a row for each calendar day
+    return totals.select("commit_date", F.sum("open").over(so_far).alias("n_orders"), F.sum("lines").over(so_far).alias("n_lines"),
+                         F.sum("value").over(so_far).cast("double").alias("amount"))
+
+
+def order_value_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Number and value of all open order lines at the end of each day."""
+    return daily_order_value(line_changes(spark, root))
+
+
 def line_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per tag: current lines carrying it and its occurrences."""
     lines = current_lines(line_changes(spark, root))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import leading_keyword, mask_quoted
 from tidemark.operators import statements as S
+from tidemark.operators.ordered import sums_before
 from tidemark.sources.tables import read_table
 
 
@@ -114,6 +115,37 @@ def hourly_statement_load(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct("job_name").alias("n_distinct_jobs")))
 
 
+def concurrency_hourly(events: DataFrame) -> DataFrame:
+    """Per hour with a running statement: the most at one instant, and their time in it.
+
+    Starts count +1 and ends -1; their running sum over time is the number running. Every
+    hour's start is a point of its own with 0, so hours in which nothing starts or ends
+    are counted too. Points are spread over tasks by time, not by hour.
+    """
+    runs = events.groupBy("statement_id").agg(
+        F.min(F.when(F.col("status") == "STARTED", F.col("polled_ts"))).alias("started"),
+        F.max(F.when(S.is_final(F.col("status")), F.col("polled_ts"))).alias("ended")).where("ended > started")
+    ends = runs.select(F.explode(F.array(F.struct(F.col("started").alias("at"), F.lit(1).alias("change")),
+                                         F.struct(F.col("ended").alias("at"), F.lit(-1).alias("change")))).alias("p")).select("p.*")
+    hour = F.to_date("at").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("at"))
+    ends = ends.groupBy("at").agg(F.sum("change").alias("change"))
+    hours = ends.agg(F.min(hour).alias("first"), F.max(hour).alias("last")).select(
+        F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("at"), F.lit(0).cast("long").alias("change"))
+    points = ends.unionByName(hours).groupBy("at").agg(F.sum("change").alias("change"))
+    points = sums_before(points, [], "at", {"before": "change"}).withColumn("hour_start", hour)
+    length = 3_600_000_000
+    left = F.lit(length) - F.expr("timestampdiff(MICROSECOND, hour_start, at)")
+    busy = F.col("change") * left + F.when(F.col("at") == F.col("hour_start"), F.col("before") * length).otherwise(0)
+    return (points.groupBy("hour_start")
+            .agg(F.max(F.col("before") + F.col("change")).alias("peak_running"), (F.sum(busy) / 1_000_000.0).alias("busy_seconds"))
+            .where("peak_running > 0"))
+
+
+def statement_concurrency_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """How many statements ran at the same time in each hour, and how long they kept it busy."""
+    return concurrency_hourly(_events(spark, root))
+
+
 def statement_text_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per leading keyword: statements and their text lengths."""
     text = F.col("sql_text")

@@ -77,6 +77,8 @@ JOB_CATALOG_SCHEMA = T.StructType([
 DECLARED = {
     "change_log": CHANGE_LOG_SCHEMA,
     "conformed_target": TARGET_SCHEMA,
+    "unpadded_log": TARGET_SCHEMA,
+    "unpadded_target": TARGET_SCHEMA,
     "line_changes": LINE_CHANGES_SCHEMA,
     "sql_statements": SQL_STATEMENTS_SCHEMA,
     "statement_events": STATEMENT_EVENTS_SCHEMA,
