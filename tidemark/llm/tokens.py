@@ -10,13 +10,13 @@ the words it has met; the tokenizers library encodes only new ones.
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
 from functools import lru_cache
 
-#: White space as Unicode's White_Space property has it; Python's ``\s`` also takes \x1c to \x1f.
-SPACE = "[^\\S\\x1c-\\x1f]"
-WORD = re.compile(f"{SPACE}*[A-Za-z0-9À-ÖØ-öø-ÿ]++(?=[.,;:!?$%&*#])|{SPACE}*[\\S\\x1c-\\x1f]+|{SPACE}+")
+#: White space as Unicode's White_Space property has it, and where a word ends before a punctuation mark.
+SPACE = r"([\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)"
+MARK = "([A-Za-z0-9À-ÖØ-öø-ÿ])([.,;:!?$%&*#])"
+#: Characters that may stand for a cut: the first that no text holds is taken.
+CUTS = [*map(chr, range(1, 9)), *map(chr, range(0xE000, 0xF900))]
 #: Words a worker keeps in each of two generations (about 200 bytes a word), and the longest word kept.
 KEEP_WORDS = 600_000
 KEEP_CHARS = 100
@@ -27,13 +27,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut(text: str) -> list[str]:
-    """The words of ``text``, each with the white space before it; joined they are the text.
+def cut(texts: list[str]):
+    """The words of ``texts``, each with the white space before it: their numbers in order, the
+    different words, and where in that order each text ends (after a first 0).
 
-    >>> cut("a, b  c ")
-    ['a', ',', ' b', '  c', ' ']
+    >>> numbers, words, ends = cut(["a, b", "a"])
+    >>> [words[i] for i in numbers], ends.tolist()
+    (['a', ',', ' b', 'a'], [0, 3, 4])
     """
-    return WORD.findall(text)
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    sign = next(c for c in CUTS if not any(c in t for t in texts))
+    marked = pc.replace_substring_regex(pa.array(texts, pa.large_string()), MARK, f"\\1{sign}\\2")
+    parts = pc.split_pattern(pc.replace_substring_regex(marked, SPACE, f"{sign}\\1"), sign)
+    words = parts.flatten().dictionary_encode()
+    ends = np.cumsum([0, *pc.list_value_length(parts).to_numpy(zero_copy_only=False)], dtype=int)
+    return words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist(), ends
 
 
 class Known(dict):
@@ -45,12 +56,12 @@ class Known(dict):
 
     def unknown(self, words: set[str]) -> set[str]:
         """Those of ``words`` to be looked up; afterwards all the others are in the newer generation."""
-        new = words.difference(self)
+        new = {w for w in words if w not in self}  # looks at these words only, not at all known ones
         if len(self) + len(new) > KEEP_WORDS:
             self.older = dict(self)
             self.clear()
             new = words
-        again = new.intersection(self.older)
+        again = {w for w in new if w in self.older}
         self.update((w, self.older[w]) for w in again)
         return new - again
 
@@ -94,23 +105,31 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cuts = [cut(text) for text in texts]
-        new, ids, at = self._encode(self.ids.unknown(set().union(*cuts)))
+        import numpy as np
+        import pyarrow as pa
+
+        numbers, words, ends = cut(texts)
+        new, ids, at = self._encode(self.ids.unknown(set(words)))
         data, at = ids.tobytes(), (4 * at).tolist()
         self.ids.update((w, data[a:b]) for w, a, b in zip(new, at, at[1:]))
-        out = [b"".join(map(self.ids.__getitem__, words)) for words in cuts]
+        joined = pa.array(map(self.ids.__getitem__, words), pa.large_binary()).take(pa.array(numbers))
         self.ids.forget_long(new)
-        return out
+        _, starts, data = joined.buffers()
+        at = np.frombuffer(starts, "<i8", len(numbers) + 1)[ends].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(at, at[1:])]
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of ids of each text: pieces per distinct word, times the word's frequency."""
-        frequencies = [Counter(cut(text)) for text in texts]
-        new, _, at = self._encode(self.counts.unknown(set().union(*frequencies)))
+        import numpy as np
+
+        numbers, words, ends = cut(texts)
+        new, _, at = self._encode(self.counts.unknown(set(words)))
         self.counts.update(zip(new, (at[1:] - at[:-1]).tolist()))
-        pieces = self.counts
-        out = [sum(n * pieces[w] for w, n in f.items()) for f in frequencies]
-        pieces.forget_long(new)
-        return out
+        pieces = np.fromiter(map(self.counts.__getitem__, words), int, len(words))
+        self.counts.forget_long(new)
+        frequencies = (np.unique(numbers[a:b], return_counts=True) for a, b in zip(ends, ends[1:]))
+        return [int(pieces[word] @ times) for word, times in frequencies]
 
 
 @lru_cache(maxsize=2)
