@@ -168,8 +168,10 @@ def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: i
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                ids = [ids + end for ids in words.encode(part["text"].fillna("").tolist())]
-                yield part[["id"]].assign(ids=ids, n=[len(i) // 4 for i in ids])
+                ids = [np.frombuffer(ids + end, "<u4") for ids in words.encode(part["text"].fillna("").tolist())]
+                # Between the two passes ids below 65536 take two bytes: most texts have no others.
+                short = [i.astype("<u2") if i.max() < 1 << 16 else i for i in ids]
+                yield part[["id"]].assign(ids=[i.tobytes() for i in short], n=[len(i) for i in ids])
 
     kind = docs.schema[id_col].dataType.simpleString()
     encoded = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
@@ -183,8 +185,9 @@ def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: i
         for batch in batches:
             rows = []
             for doc, ids, n, pieces in zip(batch["id"], batch["ids"], batch["n"], batch["pieces"]):
+                ids = np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4")
                 for p in pieces:
-                    own = ids[4 * p["start"]:4 * (p["start"] + p["size"])]
+                    own = ids[p["start"]:p["start"] + p["size"]].astype("<u4").tobytes()
                     rows.append((doc, p["start"], p["size"], zlib.crc32(own), n, p["sequence_id"], p["offset"], own))
             out = pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
             yield out.astype({"id": batch["id"].dtype}) if len(out) else out
