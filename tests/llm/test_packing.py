@@ -55,6 +55,12 @@ def test_every_token_is_in_one_piece(spark):
     check(spark, rows[:3], 2048)
 
 
+def test_ids_of_more_than_two_bytes(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    got = packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=70_000).orderBy("doc_id").collect()
+    assert [np.frombuffer(r.ids, "<u4")[-1] for r in got] == [70_000, 70_000]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packed_documents(docs, tokenizer_file("byte_bpe_50k.json")).collect() == []
