@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (multi_index, nearest, packing, quality, sentencepieces, simhash, token_counts, token_files, toxicity,
+from tidemark.llm import (byte_pairs, multi_index, nearest, packing, quality, sentencepieces, simhash, token_counts, token_files, toxicity,
                           warc)
 from tidemark.llm.tables import read
 from tidemark.llm.tokens import tokenizer_file
@@ -16,6 +16,7 @@ from tidemark.llm.tokens import tokenizer_file
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +67,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
     return nearest.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """All documents encoded with byte-level byte pairs and decoded again: counts and digests."""
+    return byte_pairs.round_trip(read(spark, root, "documents"), tokenizer_file(BYTE_RANKS))
