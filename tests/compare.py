@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["change_log", "conformed_target", "line_changes", "sql_statements", "statement_events",
-          "job_catalog", "unpadded_log", "unpadded_target"]
+          "job_catalog", "unpadded_log", "unpadded_target", "partial_log", "partial_target", "table_sources"]
 
 
 def data_root(name: str) -> str:

@@ -162,8 +162,8 @@ def test_daily_load_keeps_rejects_and_counts(spark, monkeypatch):
     rejects = VersionedTable(spark, f"{table.root}/quarantine").read()
     assert sorted(r["reason"] for r in rejects.collect()) == ["null_key", "null_op"]
     # A key that the reduction should never repeat is refused before any file of the table is written.
-    repeated = loads.daily_changes(log_df(spark, rows), "1")
-    monkeypatch.setattr(loads, "daily_changes", lambda *_: repeated._replace(upserts=repeated.upserts.unionByName(repeated.upserts)))
+    once = loads.one_change_per_key
+    monkeypatch.setattr(loads, "one_change_per_key", lambda *given: once(*given).unionByName(once(*given)))
     bad = VersionedTable(spark, fresh_location(spark, "daily"))
     with pytest.raises(ValueError):
         loads.write_daily_load(spark, log_df(spark, rows), target, bad)
@@ -178,3 +178,30 @@ def test_snapshot_rows_are_spread_over_files(spark):
     rows = spark.read.parquet(VersionedTable(spark, f"{dest}/clean").latest().path)
     sizes = sorted(r["count"] for r in rows.groupBy("_metadata.file_path").count().collect())
     assert len(sizes) > 4 and sizes[-1] <= 2 * sizes[len(sizes) // 2]
+
+
+def test_only_rejects_of_new_files_are_quarantined(spark):
+    import time
+
+    source = fresh_location(spark, "files")
+    target, table = target_df(spark, [change("z", "", "0")]), VersionedTable(spark, fresh_location(spark, "daily"))
+    rejects = lambda: [r["stringvar"] for r in VersionedTable(spark, f"{table.root}/quarantine").read().select("stringvar").collect()]
+    for name in ("first", "second"):
+        row = change(None, "U", "5")
+        log_df(spark, [row[:1] + (name,) + row[2:]]).write.mode("append").parquet(source)
+        loads.write_daily_load(spark, spark.read.parquet(source), target, table)
+        assert rejects() == [name]
+        time.sleep(0.05)
+
+
+@pytest.mark.parametrize("conflict", ["delete_wins", "latest_wins"])
+def test_one_pass_equals_the_reduction_by_steps(spark, conflict):
+    import random
+
+    from tidemark.operators.reduce import one_change_per_key, split_batch
+    random.seed(conflict)
+    rows = [change(random.choice("abcdefgh"), random.choice(["I", "U", "D", "", "d"]), str(random.randint(1, 6))) for _ in range(120)]
+    rows = [r[:1] + (random.choice([None, "x", "y"]), random.choice([None, 1, 2])) + r[3:] for r in rows]
+    spec = loads.DAILY_SPEC.with_options(conflict=conflict)
+    log = log_df(spark, rows)
+    assert _rows(one_change_per_key(log, spec)) == _rows(split_batch(log, spec).with_action())

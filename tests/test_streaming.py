@@ -83,3 +83,27 @@ def test_line_stream_in_batches(spark, data_dir):
     many = jobs.stream_apply(spark, folder, empty, fresh_location(spark, "b"), max_files_per_trigger=1, spec=spec,
                              log_schema=LINE_CHANGES_SCHEMA)
     assert rows(one) == rows(many)
+
+
+def test_overdue_statements_whatever_arrives_first(spark):
+    """The statements and responses are made up for the test."""
+    import datetime as dt
+
+    from tidemark.sources.tables import SQL_STATEMENTS_SCHEMA, STATEMENT_EVENTS_SCHEMA
+    at = lambda s: dt.datetime(2026, 1, 4) + dt.timedelta(seconds=s)
+    submitted = [("quick", 0), ("slow", 0), ("silent", 5), ("limit", 10), ("young", 100)]
+    responses = [(1, "quick", 30, "FINISHED"), (2, "slow", 59, "STARTED"), (3, "slow", 61, "FINISHED"), (4, "limit", 70, "FAILED"),
+                 (5, "slow", 20, "PICKED"), (5, "slow", 20, "PICKED"), (6, "unknown", 159, "STARTED"), (7, "young", 101, "STARTED")]
+    statements = [spark.createDataFrame([(i, "job", "me", "SELECT 1", at(s))], SQL_STATEMENTS_SCHEMA) for i, s in submitted]
+    events = [spark.createDataFrame([(n, i, at(s), status, None, -1)], STATEMENT_EVENTS_SCHEMA) for n, i, s, status in responses]
+    expected = [("silent", "job", at(5), None), ("slow", "job", at(0), "STARTED")]
+    for order in (1, -1):
+        folder, work = fresh_location(spark, "statements"), fresh_location(spark, "overdue")
+        for half in (slice(0, 3), slice(3, None)):  # the second half arrives after a stop
+            for name, rows in (("statements", statements), ("events", events)):
+                for df in rows[::order][half]:
+                    df.coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+            found = jobs.overdue_statements(spark, f"{folder}/statements", f"{folder}/events", work, max_files_per_trigger=1)
+        assert _rows(found) == expected
+        again = jobs.overdue_statements(spark, f"{folder}/statements", f"{folder}/events", work, max_files_per_trigger=1)
+        assert _rows(again) == expected

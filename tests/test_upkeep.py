@@ -75,3 +75,37 @@ def test_statements_that_touch_do_not_overlap(spark):
         spark.createDataFrame(events, "statement_id string, polled_ts timestamp_ntz, status string"))
     assert sorted(map(tuple, found.collect())) == [
         (at(1, 0), 1, 1800.0), (at(2, 0), 1, 3600.0), (at(3, 0), 1, 3600.0), (at(4, 0), 2, 2700.0)]
+
+
+def test_undoing_restores_the_payloads_of_before(tables):
+    from tidemark.operators.merge import state_as_of
+
+    log, _ = tables
+    start, end = dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 1)
+    changes = upkeep.undone(log, start, end).cache()
+    assert {r.action for r in changes.select("action").distinct().collect()} == {"upsert", "delete", "conflict"}
+    payload = ["Identificator", *upkeep.PAYLOAD]
+    spec = LATEST.with_options(tie_order=cdc.PICK_ORDER)
+    now = state_as_of(log, spec, None, payload)
+    put_back = changes.where("action <> 'conflict'")
+    after = now.join(put_back, "Identificator", "left_anti").unionByName(put_back.where("action = 'upsert'").select(payload))
+    usable = log.where("Identificator is not null and op is not null and transact_id is not null")
+    keys = changes.where("action <> 'conflict'").select("Identificator")
+    # These keys have no sound change after their first faulty one, so all their sound changes lie before it.
+    sound = usable.where(f"commit_ts < '{start}' or commit_ts >= '{end}'")
+    faulty = usable.where(f"commit_ts >= '{start}' and commit_ts < '{end}'").groupBy("Identificator").agg({"transact_id": "min"})
+    before = sound.join(faulty, "Identificator").where("transact_id < `min(transact_id)`").drop("min(transact_id)")
+    expected = state_as_of(before, spec, None, payload).join(keys, "Identificator", "left_semi")
+    assert rows_of_spark(after.join(keys, "Identificator", "left_semi")) == rows_of_spark(expected)
+
+
+def test_overlapping_loads_equal_all_pairs(spark):
+    import random
+
+    random.seed(6)
+    at = lambda s: dt.datetime(2026, 1, 4) + dt.timedelta(seconds=s)
+    runs = [(random.choice("ab"), f"s{i}", s, s + random.choice([1, 5, 30, 400])) for i in range(60) for s in [random.randint(0, 300)]]
+    found = statement_analytics.overlapping_loads(spark.createDataFrame(
+        [(t, i, at(s), at(e)) for t, i, s, e in runs], "target_table string, statement_id string, started timestamp_ntz, ended timestamp_ntz"))
+    expected = [(t, i, j, float(min(e, f) - r)) for t, i, s, e in runs for u, j, r, f in runs if t == u and (s, i) < (r, j) and r < e]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

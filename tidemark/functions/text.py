@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 TIMEVAR_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ :-])([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?\z"
 DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 TWENTY_DIGITS = r"^[0-9]{20}\z"
+ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATOR_NAMES = {" ": "space", "-": "hyphen", ":": "colon"}
 
 

@@ -226,3 +226,29 @@ def split_batch(batch: DataFrame, spec: ChangeSpec) -> Changes:
     # Every key with a non-NULL operation is either deleted or upserted, under both rules.
     touched = flags.select(*[F.col(h).alias(f"__tk{i}") for i, h in enumerate(hk)])
     return Changes(deletes, upserts, touched)
+
+
+def one_change_per_key(batch: DataFrame, spec: ChangeSpec, action_column: str = "action") -> DataFrame:
+    """The net change of every key in one pass: its tombstone or its one upsert, tagged ``delete`` or ``upsert``.
+
+    Equals both sides of ``split_batch`` with ``ties="pick"`` for rows with a key, an
+    operation and a sequence whose columns can be ordered (no maps). Rows are first
+    reduced per key and sequence, so a hot key is spread over tasks, and then per key,
+    where each task sends one row.
+    """
+    spec = spec.resolve(batch)
+    keys, seq = list(spec.keys), spec.sequence
+    first = spec.tie_columns(batch)
+    payload = [*first, *(c for c in batch.columns if c not in (*keys, seq, *first))]
+    row, order = F.struct(*payload), helper_name(batch, "ord")
+    at_sequence = batch.withColumn(order, spec.order()).groupBy(*keys, order, seq).agg(
+        F.min(F.when(spec.is_live(), row)).alias("__live"), F.max(F.when(spec.is_delete(), row)).alias("__dead"))
+    newest = lambda side: F.max(F.when(F.col(side).isNotNull(), F.struct(order, seq, F.col(side).alias("row")))).alias(side)
+    per_key = at_sequence.groupBy(*keys).agg(newest("__live"), newest("__dead"))
+    deleted = F.col("__dead").isNotNull()
+    if spec.conflict == "latest_wins":
+        deleted = deleted & (F.col("__live").isNull() | (F.col(f"__dead.{order}") >= F.col(f"__live.{order}")))
+    chosen = per_key.select(*keys, F.when(deleted, F.col("__dead")).otherwise(F.col("__live")).alias("__row"),
+                            F.when(deleted, "delete").otherwise("upsert").alias(action_column))
+    return chosen.select(*(F.col(c) if c in keys else F.col(f"__row.{c}") if c == seq else F.col(f"__row.row.{c}").alias(c)
+                           for c in batch.columns), action_column)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import apply_changes
 from tidemark.operators.ordered import count_before
-from tidemark.operators.reduce import Changes, split_batch
+from tidemark.operators.reduce import Changes, one_change_per_key, split_batch
 from tidemark.operators.validate import split_valid
 from tidemark.operators.watermarks import changes_since, high_watermark
 from tidemark.plans.cdc import LOG_SPEC, PICK_ORDER, TARGET_COLUMNS, change_log, conformed_target
@@ -55,15 +55,23 @@ def input_state(log: DataFrame) -> str:
     return f"{n}-{total}"
 
 
-def checked(changes: Changes, table: VersionedTable) -> Changes:
-    """``changes`` computed once, into the table's staging folder; NULL or repeated upsert keys are refused."""
-    path = f"{table.root}/_staged/{uuid.uuid4().hex[:12]}"
-    staged = changes.with_action()
-    staged.write.parquet(path)
-    stored = table.spark.read.schema(staged.schema).parquet(path)
-    sides = [stored.where(F.col("action") == side).drop("action") for side in ("delete", "upsert")]
-    refuse_bad_keys(sides[1].select(KEY), [KEY])
-    return Changes(*sides)
+def decided_keys(target: DataFrame, changes: DataFrame) -> dict[str, int]:
+    """Rows that ``changes`` (net changes with their ``action``) insert, update and delete, and that stay unchanged.
+
+    NULL or repeated upsert keys are refused. Only the changed keys are looked up in the target.
+    """
+    keys = changes.groupBy(KEY).agg(F.count_if(F.col("action") == "upsert").alias("upserts"))
+    there = F.col("__there").isNotNull()
+    found = keys.join(target.select(F.col(KEY).alias("__there")), F.col(KEY) == F.col("__there"), "left").agg(
+        F.max(F.struct((F.col("upserts") > F.when(F.col(KEY).isNull(), 0).otherwise(1)).alias("bad"), KEY)).alias("worst"),
+        F.count_if((F.col("upserts") > 0) & ~there).alias("rows_inserted"),
+        F.count_if((F.col("upserts") > 0) & there).alias("rows_updated"),
+        F.count_if((F.col("upserts") == 0) & there).alias("rows_deleted")).first().asDict()
+    worst = found.pop("worst")
+    if worst and worst["bad"]:
+        raise ValueError(f"refusing to write: key {worst[KEY]} is NULL or repeated")
+    found["rows_unchanged"] = target.count() - found["rows_updated"] - found["rows_deleted"]
+    return found | {"rows_after": found["rows_unchanged"] + found["rows_updated"] + found["rows_inserted"]}
 
 
 def daily_changes(log: DataFrame, mark, bound=None, spec=DAILY_SPEC) -> Changes:
@@ -101,35 +109,35 @@ def write_daily_load(spark: SparkSession, log: DataFrame, target: DataFrame, tab
 
 
 def _commit_load(log, target, table, version, mark, bound, props, before_record=None) -> Version:
-    """Write rejects to quarantine, then the target with the net changes; counts are recorded with the version.
+    """Write new rejects to quarantine, then the target with the net changes; counts are recorded with the version.
 
-    The target's own keys are unique, so checking the upserts before the write is enough.
+    The net changes are computed once, from one pass over the newer rows, and kept in the table's
+    staging folder. The target's own keys are unique, so checking the upserts before the write is enough.
     """
-    VersionedTable(table.spark, f"{table.root}/quarantine").commit(set_aside(log), version)
-    changes = checked(daily_changes(log, mark, bound), table)
-    new = apply_changes(target, changes, DAILY_SPEC).select(*TARGET_COLUMNS)
-    counts = lambda written: props | load_report(target, written, mark).first().asDict()
-    return table.commit(new, version, counts, before_record=before_record)
+    latest = table.latest()
+    rejects, until = _new_rejects(log, latest.props.get("checked_until") if latest else None)
+    VersionedTable(table.spark, f"{table.root}/quarantine").commit(rejects, version)
+    net = one_change_per_key(changes_since(loadable(log), SEQ, mark, bound), DAILY_SPEC)
+    path = f"{table.root}/_staged/{uuid.uuid4().hex[:12]}"
+    net.write.parquet(path)
+    net = table.spark.read.schema(net.schema).parquet(path)
+    counts = decided_keys(target, net)
+    changes = Changes(*(net.where(F.col("action") == side).drop("action") for side in ("delete", "upsert")))
+    new = apply_changes(target, changes._replace(touched=net.select(F.col(KEY).alias("__tk0"))), DAILY_SPEC).select(*TARGET_COLUMNS)
+    return table.commit(new, version, props | counts | {"checked_until": until}, before_record=before_record)
 
 
-def load_report(target: DataFrame, written: DataFrame, mark) -> DataFrame:
-    """One row: rows inserted, updated, deleted, unchanged, and rows in the new version.
+def _new_rejects(log: DataFrame, checked_until: str | None) -> tuple[DataFrame, str | None]:
+    """The rows that ``loadable`` leaves out, of files newer than ``checked_until``, and the time of the newest file.
 
-    Every upserted row has a sequence above the watermark ``mark`` and every
-    untouched target row does not, so the counts follow from one outer join of
-    the new version's keys with the target's keys, without recomputing the batch.
+    Older files are not opened. A log that is not read from files has all its rejects returned.
     """
-    seq = F.col(SEQ)
-    fresh = seq.isNotNull() if mark is None else seq > F.lit(mark)
-    new = written.select(F.col(KEY).alias("__nk"), fresh.alias("__fresh"))
-    old = target.select(F.col(KEY).alias("__ok"))
-    both = new.join(old, F.col("__nk") == F.col("__ok"), "full_outer")
-    return both.agg(
-        F.count_if(F.col("__fresh") & F.col("__ok").isNull()).alias("rows_inserted"),
-        F.count_if(F.col("__fresh") & F.col("__ok").isNotNull()).alias("rows_updated"),
-        F.count_if(F.col("__nk").isNull()).alias("rows_deleted"),
-        F.count_if(F.col("__nk").isNotNull() & ~F.col("__fresh")).alias("rows_unchanged"),
-        F.count_if(F.col("__nk").isNotNull()).alias("rows_after"))
+    written = F.col("_metadata.file_modification_time")
+    try:
+        until = log.select(written.alias("t")).agg(F.max("t").cast("string")).first()[0]
+    except AnalysisException:
+        return set_aside(log), None
+    return set_aside(log.where(written > F.lit(checked_until).cast("timestamp")) if checked_until else log), until
 
 
 def write_changes(spark: SparkSession, table_root: str, target: DataFrame, changes: Changes,

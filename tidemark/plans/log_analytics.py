@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ntz_literal
@@ -212,3 +212,33 @@ def case_insensitive_counts(spark: SparkSession, root: str) -> DataFrame:
     """Names counted with case ignored; the label is the lower-case form."""
     names = change_log(spark, root).select("stringvar").where(F.col("stringvar").isNotNull())
     return names.groupBy(simple_lower(F.col("stringvar")).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def report_accuracy(log: DataFrame) -> DataFrame:
+    """Per commit date: the table by what had been committed, against the table by what had landed.
+
+    A key's deciding change only moves on days that bring one, so each key gives one row for
+    such a day, and what it adds to or takes from the day's totals. Running sums over the days, of which
+    there are few, give the totals.
+    """
+    rows = log.where(F.col("Identificator").isNotNull() & F.col("op").isNotNull() & F.col("transact_id").isNotNull())
+    change = F.struct("transact_id", (F.col("op") == "D").alias("gone"))  # a delete wins a tie
+    none = F.lit(None).cast("struct<transact_id: string, gone: boolean>")
+    sides = [rows.select(F.col("Identificator").alias("k"), F.to_date(at).alias("day"), (change if at == "commit_ts" else none).alias("t"),
+                         (change if at == "landed_ts" else none).alias("r")) for at in ("commit_ts", "landed_ts")]
+    moves = sides[0].unionByName(sides[1]).groupBy("k", "day").agg(F.max("t").alias("t"), F.max("r").alias("r"), F.count("t").alias("commits"))
+    key = Window.partitionBy("k").orderBy("day")
+    state = moves.select("k", "day", "commits", F.max("t").over(key).alias("t"), F.max("r").over(key).alias("r"))
+    true, reported = (F.coalesce(~F.col(f"{c}.gone"), F.lit(False)) for c in "tr")
+    flags = {"n_true": true, "n_reported": reported, "n_missing": true & ~reported, "n_extra": reported & ~true,
+             "n_outdated": true & reported & (F.col("t.transact_id") != F.col("r.transact_id"))}
+    state = state.select("k", "day", "commits", *(f.cast("long").alias(n) for n, f in flags.items()))
+    steps = state.select("day", "commits", *((F.col(n) - F.coalesce(F.lag(n).over(key), F.lit(0))).alias(n) for n in flags))
+    days = steps.groupBy("day").agg(F.sum("commits").alias("commits"), *(F.sum(n).alias(n) for n in flags))
+    return days.select(F.col("day").alias("report_date"), "commits", *(F.sum(n).over(Window.orderBy("day")).alias(n) for n in flags)).where(
+        "commits > 0").drop("commits")
+
+
+def daily_report_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How wrong each day's table was at midnight because changes landed late."""
+    return report_accuracy(change_log(spark, root))

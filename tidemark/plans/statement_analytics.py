@@ -115,6 +115,39 @@ def hourly_statement_load(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct("job_name").alias("n_distinct_jobs")))
 
 
+def running_times(events: DataFrame) -> DataFrame:
+    """``statement_id``, ``started`` and ``ended`` of every statement that ran for some time."""
+    return events.groupBy("statement_id").agg(
+        F.min(F.when(F.col("status") == "STARTED", F.col("polled_ts"))).alias("started"),
+        F.max(F.when(S.is_final(F.col("status")), F.col("polled_ts"))).alias("ended")).where("ended > started")
+
+
+def overlapping_loads(runs: DataFrame) -> DataFrame:
+    """Pairs of ``runs`` (``target_table``, ``statement_id``, ``started``, ``ended``) of one table that overlap in time.
+
+    Time is cut into slots as long as the average run. A run lies in every slot that it
+    touches, about two of them, and meets only runs that start in the same slot.
+    """
+    micros = lambda c: F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {c})")
+    runs = runs.withColumns({"s": micros("started"), "e": micros("ended")})
+    slot = int(runs.agg(F.avg(F.col("e") - F.col("s"))).first()[0] or 0) + 1
+    earlier = runs.select("target_table", F.col("statement_id").alias("first_statement_id"), F.col("s").alias("s1"), F.col("e").alias("e1"),
+                          F.explode(F.sequence(F.floor(F.col("s") / slot), F.floor((F.col("e") - 1) / slot))).alias("slot"))
+    later = runs.select("target_table", F.col("statement_id").alias("second_statement_id"), F.col("s").alias("s2"), F.col("e").alias("e2"),
+                        F.floor(F.col("s") / slot).alias("slot"))
+    meet = F.expr("s2 < e1 AND (s1 < s2 OR s1 = s2 AND first_statement_id < second_statement_id)")
+    return earlier.join(later, ["target_table", "slot"]).where(meet).select(
+        "target_table", "first_statement_id", "second_statement_id",
+        ((F.least("e1", "e2") - F.col("s2")) / 1_000_000.0).alias("overlap_seconds"))
+
+
+def concurrent_table_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Statements that loaded the same table at the same time."""
+    tables = read_table(spark, root, "job_catalog").select("job_name", "target_table")
+    loads = _statements(spark, root).select("statement_id", "job_name").join(tables, "job_name").drop("job_name")
+    return overlapping_loads(running_times(_events(spark, root)).join(loads, "statement_id"))
+
+
 def concurrency_hourly(events: DataFrame) -> DataFrame:
     """Per hour with a running statement: the most at one instant, and their time in it.
 
@@ -122,9 +155,7 @@ def concurrency_hourly(events: DataFrame) -> DataFrame:
     hour's start is a point of its own with 0, so hours in which nothing starts or ends
     are counted too. Points are spread over tasks by time, not by hour.
     """
-    runs = events.groupBy("statement_id").agg(
-        F.min(F.when(F.col("status") == "STARTED", F.col("polled_ts"))).alias("started"),
-        F.max(F.when(S.is_final(F.col("status")), F.col("polled_ts"))).alias("ended")).where("ended > started")
+    runs = running_times(events)
     ends = runs.select(F.explode(F.array(F.struct(F.col("started").alias("at"), F.lit(1).alias("change")),
                                          F.struct(F.col("ended").alias("at"), F.lit(-1).alias("change")))).alias("p")).select("p.*")
     hour = F.to_date("at").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("at"))

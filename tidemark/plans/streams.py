@@ -42,3 +42,9 @@ def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
 def stream_statement_status(spark: SparkSession, root: str) -> DataFrame:
     """Final status per statement kept current from the status stream."""
     return jobs.statement_status(spark, table_path(root, "statement_events"), fresh_location(spark, "stream_status"))
+
+
+def stream_overdue_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted statements that had not ended within a minute, from both statement streams."""
+    return jobs.overdue_statements(spark, table_path(root, "sql_statements"), table_path(root, "statement_events"),
+                                   fresh_location(spark, "stream_overdue"))

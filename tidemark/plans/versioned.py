@@ -53,8 +53,8 @@ class VersionedTable:
         return sorted(out, key=lambda v: (v.version, v.run_id))
 
     def _write_record(self, kind: str, rec: Version) -> None:
-        row = [(rec.version, rec.path, rec.run_id, json.dumps(rec.props, sort_keys=True))]
-        (self.spark.createDataFrame(row, RECORD_SCHEMA).coalesce(1).write
+        row = {"version": rec.version, "path": rec.path, "run_id": rec.run_id, "props": json.dumps(rec.props, sort_keys=True)}
+        (self.spark.range(0, 1, 1, 1).select(*(F.lit(v).alias(k) for k, v in row.items())).write
          .json(f"{self.root}/{kind}/v={rec.version:08d}-{rec.run_id}"))
 
     def versions(self) -> list[Version]:

@@ -28,6 +28,13 @@ CHANGE_LOG_SCHEMA = T.StructType([
 
 TARGET_SCHEMA = T.StructType(CHANGE_LOG_SCHEMA.fields[:-1])
 
+PARTIAL_LOG_SCHEMA = T.StructType([*TARGET_SCHEMA.fields, T.StructField("changed", T.ArrayType(T.StringType()))])
+
+TABLE_SOURCES_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("source_table", T.StringType()),
+])
+
 LINE_CHANGES_SCHEMA = T.StructType([
     T.StructField("order_ref", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -79,6 +86,9 @@ DECLARED = {
     "conformed_target": TARGET_SCHEMA,
     "unpadded_log": TARGET_SCHEMA,
     "unpadded_target": TARGET_SCHEMA,
+    "partial_log": PARTIAL_LOG_SCHEMA,
+    "partial_target": TARGET_SCHEMA,
+    "table_sources": TABLE_SOURCES_SCHEMA,
     "line_changes": LINE_CHANGES_SCHEMA,
     "sql_statements": SQL_STATEMENTS_SCHEMA,
     "statement_events": STATEMENT_EVENTS_SCHEMA,

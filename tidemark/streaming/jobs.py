@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import comparable, comparable_columns
 from tidemark.operators.ordered import max_before
-from tidemark.operators.statements import final_events, status_message
+from tidemark.operators.statements import final_events, is_final, status_message
 from tidemark.plans.versioned import VersionedTable
 from tidemark.session import fresh_location
-from tidemark.sources.tables import (CHANGE_LOG_SCHEMA, STATEMENT_EVENTS_SCHEMA, TARGET_SCHEMA)
+from tidemark.sources.tables import CHANGE_LOG_SCHEMA, SQL_STATEMENTS_SCHEMA, STATEMENT_EVENTS_SCHEMA, TARGET_SCHEMA
 from tidemark.spec import ChangeSpec
 from tidemark.streaming.runner import parquet_stream, run_until_caught_up
 
@@ -223,3 +223,34 @@ def statement_status(spark: SparkSession, events_path: str, work_root: str,
     latest = _latest_updates(updates, ["statement_id"])
     return latest.select("statement_id", "status", status_message(F.col("status"), F.col("error")).alias("message"),
                          "final_ts")
+
+
+def overdue_statements(spark: SparkSession, statements_path: str, events_path: str, work_root: str, limit_seconds: int = 60,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Statements without a final status ``limit_seconds`` after their submission, with their last status until then.
+
+    Submissions and responses are joined as streams, so either may arrive first, and only responses
+    polled in time are let through. A submission also joins itself, which puts
+    statements without any response into the result. A deadline has passed when a later response of
+    any statement has been seen. Responses may be logged however late, so the
+    stream's state keeps all of them.
+    """
+    statements = parquet_stream(spark, statements_path, SQL_STATEMENTS_SCHEMA, max_files_per_trigger).select(
+        "statement_id", "job_name", "submitted_ts")
+    events = parquet_stream(spark, events_path, STATEMENT_EVENTS_SCHEMA, max_files_per_trigger)
+    own = parquet_stream(spark, statements_path, SQL_STATEMENTS_SCHEMA, max_files_per_trigger).select(
+        "statement_id", F.lit(None).cast("timestamp_ntz").alias("polled_ts"), F.lit(None).cast("long").alias("event_id"),
+        F.lit(None).cast("string").alias("status"))
+    seen = events.select("statement_id", "polled_ts", "event_id", "status").unionByName(own)
+    in_time = F.col("polled_ts").isNull() | (F.col("polled_ts") <= F.col("submitted_ts") + F.expr(f"INTERVAL {int(limit_seconds)} SECOND"))
+    joined = statements.join(seen, "statement_id").where(in_time)
+    rows, clock = f"{work_root}/rows", VersionedTable(spark, f"{work_root}/clock")
+    run_until_caught_up(joined.writeStream.format("parquet").option("path", rows).outputMode("append"), f"{work_root}/checkpoint")
+    newest = events.groupBy().agg(F.max("polled_ts").alias("newest")).writeStream.outputMode("complete")
+    run_until_caught_up(newest.foreachBatch(lambda batch, number: clock.commit(batch, number)), f"{work_root}/clock-checkpoint")
+    now = clock.read().first()[0] if clock.latest() else None
+    found = spark.read.schema(joined.schema).parquet(rows)
+    latest = found.groupBy("statement_id", "job_name", "submitted_ts").agg(
+        F.max(F.struct("polled_ts", "event_id", "status")).alias("last"), F.max(F.coalesce(is_final(F.col("status")), F.lit(False))).alias("ended"))
+    passed = F.col("submitted_ts") + F.expr(f"INTERVAL {int(limit_seconds)} SECOND") < F.lit(None if now is None else str(now)).cast("timestamp_ntz")
+    return latest.where(~F.col("ended") & passed).select("statement_id", "job_name", "submitted_ts", F.col("last.status").alias("last_status"))
