@@ -14,6 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.merge import apply_changes
 from tidemark.operators.ordered import count_before
@@ -340,30 +341,32 @@ def land(spark: SparkSession, source_path: str, dest_root: str) -> tuple[DataFra
         log = read_declared_files(spark, paths, CHANGE_LOG_SCHEMA) if paths else read_declared(spark, source_path, CHANGE_LOG_SCHEMA)
         log = log.select("*", F.col("_metadata.file_path").alias("source_file"))
         valid, rejects = split_valid(log)
-        quarantine.commit(rejects, version)
+        quarantine.commit(rejects.withColumn("landing", F.lit(version).cast("long")), version)
         # Ranges by time first give a task few days to write; key and sequence split the
         # snapshot rows, which all have one commit time.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        by_time = valid.repartitionByRange(parts, "commit_ts", KEY, SEQ).withColumn("commit_date", F.to_date("commit_ts"))
+        by_time = valid.repartitionByRange(parts, "commit_ts", KEY, SEQ).withColumns(
+            {"landing": F.lit(version).cast("long"), "commit_date": F.to_date("commit_ts")})
         clean.commit(by_time, version, partition_by=["commit_date"])
     gone = not known.join(there, FILE_COLUMNS, "left_anti").isEmpty()
     if paths or gone or latest is None:
         held = there.join(known, FILE_COLUMNS).unionByName(new.withColumn("landing", F.lit(version).cast("long")))
         replaced = gone or bool(latest and latest.props["replaced"])
         latest = files.commit(held.select(*FILE_COLUMNS, "landing"), version, {"replaced": replaced})
-    return tuple(_landed(table, files.read(latest), latest.props["replaced"]) for table in (clean, quarantine))
+    return tuple(_landed(table, files.read(latest), latest.props["replaced"], columns)
+                 for table, columns in ((clean, []), (quarantine, ["reason"])))
 
 
-def _landed(table: VersionedTable, files: DataFrame, replaced: bool) -> DataFrame:
+def _landed(table: VersionedTable, files: DataFrame, replaced: bool, columns: list[str]) -> DataFrame:
     """The rows of all landings that ``files`` names, without those of replaced files."""
     landings = {r[0] for r in files.select("landing").distinct().collect()}
-    rows = None
-    for v in table.versions():
-        if v.version in landings:
-            own = table.read(v).withColumn("landing", F.lit(v.version).cast("long")).drop("commit_date")
-            rows = own if rows is None else rows.unionByName(own)
-    if rows is None:
-        rows = table.read(table.versions()[0]).withColumn("landing", F.lit(0).cast("long")).drop("commit_date").limit(0)
+    versions = table.versions()
+    # One read of all landings; their rows tell which one they came with.
+    paths = [v.path for v in versions if v.version in landings] or [versions[0].path]
+    schema = T.StructType(CHANGE_LOG_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("source_file", *columns)]
+                          + [T.StructField("landing", T.LongType())])
+    rows = table.spark.read.schema(schema).option("basePath", f"{table.root}/data").parquet(*paths).select(*schema.names)
+    rows = rows if landings else rows.limit(0)
     if replaced:
         rows = rows.join(files.select(F.col("file_path").alias("source_file"), "landing"), ["source_file", "landing"], "left_semi")
     return rows.drop("source_file", "landing")

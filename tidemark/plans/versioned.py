@@ -44,9 +44,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _records(self, kind: str) -> list[Version]:
+    def _records(self, kind: str, names: str = "*") -> list[Version]:
         try:
-            rows = self.spark.read.schema(RECORD_SCHEMA).json(f"{self.root}/{kind}/*").collect()
+            rows = self.spark.read.schema(RECORD_SCHEMA).json(f"{self.root}/{kind}/{names}").collect()
         except AnalysisException:
             return []
         out = [Version(r["version"], r["path"], r["run_id"], json.loads(r["props"] or "{}")) for r in rows]
@@ -64,6 +64,11 @@ class VersionedTable:
             seen.setdefault(v.version, v)
         return [seen[k] for k in sorted(seen)]
 
+    def find(self, version: int) -> Version | None:
+        """The committed version of that number, or None; reads only its own record."""
+        found = self._records("_log", f"v={version:08d}-*")
+        return found[0] if found else None
+
     def latest(self) -> Version | None:
         vs = self.versions()
         return vs[-1] if vs else None

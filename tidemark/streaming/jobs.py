@@ -49,6 +49,13 @@ def first_by_order(rows: DataFrame, spec: ChangeSpec, order_cols: list[str]) ->
             .select(*[F.col(f"__r.{c}").alias(c) for c in rows.columns]))
 
 
+def newest_changes(batch: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """The newest usable change of every key, tied ones told apart by their other columns."""
+    spec = spec.resolve(batch)
+    usable = batch.where(~spec.key_has_null() & F.col(spec.op).isNotNull() & F.col(spec.sequence).isNotNull())
+    return first_by_order(usable, spec, [c for c in batch.columns if c not in (*spec.keys, spec.sequence)])
+
+
 def merge_newest(state: DataFrame, batch: DataFrame, spec: ChangeSpec = LOG_SPEC,
                  columns: list[str] | None = None) -> DataFrame:
     """State after a batch: per key, a batch row applies only if its sequence is greater
@@ -61,9 +68,7 @@ def merge_newest(state: DataFrame, batch: DataFrame, spec: ChangeSpec = LOG_SPEC
     """
     spec = spec.resolve(batch)
     columns = columns or [c for c in state.columns if c != "__from_log"]
-    usable = batch.where(~spec.key_has_null() & F.col(spec.op).isNotNull() & F.col(spec.sequence).isNotNull())
-    others = [c for c in batch.columns if c not in (*spec.keys, spec.sequence)]
-    best = first_by_order(usable, spec, others).select(*columns, F.lit(True).alias("__new")).alias("n")
+    best = newest_changes(batch, spec).select(*columns, F.lit(True).alias("__new")).alias("n")
     cur = state.select(*columns, "__from_log", F.lit(True).alias("__cur")).alias("s")
     joined = cur.join(best, _keys_match(spec.keys, "s", "n"), "full_outer")
     seq = spec.sequence
@@ -87,27 +92,26 @@ def stream_apply(spark: SparkSession, log_path: str, target: DataFrame, work_roo
                  log_schema=CHANGE_LOG_SCHEMA) -> DataFrame:
     """Apply a change-log stream to a table; returns the live rows after the whole stream.
 
-    The state is a versioned table (tombstones included) that starts as
-    ``target`` and has its columns plus the row's origin. Micro-batch ``b``
-    commits version ``b + 1``; a replayed batch whose version is already
-    committed is skipped, so a restart neither loses nor applies a batch twice.
+    A micro-batch writes one row for each key that it changes, the newest, deletes
+    included, and reads nothing that was written before. The table is read as
+    ``target`` merged with the newest of these rows. Micro-batch ``b`` commits version ``b``;
+    a replayed batch whose version is already committed is skipped, so a restart
+    neither loses nor applies a batch twice.
     """
-    columns = target.columns
-    state_schema = T.StructType([*target.schema.fields, T.StructField("__from_log", T.BooleanType())])
-    state = VersionedTable(spark, f"{work_root}/state")
-    if state.latest() is None:
-        state.commit(target.withColumn("__from_log", F.lit(False)), 0)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if any(v.version == batch_id + 1 for v in state.versions()):
-            return
-        current = state.read(state.latest(), state_schema)
-        state.commit(merge_newest(current, batch, spec, columns), batch_id + 1)
+    changes = VersionedTable(spark, f"{work_root}/changes")
+
+    def keep_newest(batch: DataFrame, batch_id: int) -> None:
+        if changes.find(batch_id) is None:
+            changes.commit(newest_changes(batch, spec), batch_id)
 
     stream = parquet_stream(spark, log_path, log_schema, max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(apply_batch), f"{work_root}/checkpoint")
-    final = state.read(state.latest(), state_schema)
-    return final.where(F.col(spec.op) != spec.delete_code).select(*columns)
+    run_until_caught_up(stream.writeStream.foreachBatch(keep_newest), f"{work_root}/checkpoint")
+    written = [v.path for v in changes.versions()]
+    if not written:
+        return target
+    state = target.withColumn("__from_log", F.lit(False))
+    final = merge_newest(state, spark.read.schema(log_schema).parquet(*written), spec, target.columns)
+    return final.where(F.col(spec.op) != spec.delete_code).select(*target.columns)
 
 
 def _latest_updates(table: VersionedTable, keys: list[str]) -> DataFrame:
@@ -120,7 +124,7 @@ def _latest_updates(table: VersionedTable, keys: list[str]) -> DataFrame:
 
 def _collect_updates(table: VersionedTable):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not any(v.version == batch_id for v in table.versions()):
+        if table.find(batch_id) is None:
             table.commit(batch.withColumn("__batch", F.lit(batch_id)), batch_id)
     return write
 
@@ -177,16 +181,16 @@ def late_rows(spark: SparkSession, log_path: str, work_root: str,
         return spark.read.schema(new.schema).parquet(path)
 
     def flag_batch(batch: DataFrame, batch_id: int) -> None:
-        if any(v.version == batch_id for v in side.versions()):
+        if side.find(batch_id) is not None:
             return
-        seen = [v for v in marks.versions() if v.version < batch_id]
+        seen = marks.find(batch_id - 1)
         new = batch.groupBy("landed_ts").agg(F.max("commit_ts").alias("max_commit"))
         if seen:
-            new = (marks.read(seen[-1]).unionByName(new).groupBy("landed_ts")
+            new = (marks.read(seen).unionByName(new).groupBy("landed_ts")
                    .agg(F.max("max_commit").alias("max_commit")))
         merged = saved_marks(new)
         newest = merged.agg(F.max("landed_ts")).first()[0]
-        if newest is not None and not any(v.version == batch_id for v in marks.versions()):
+        if marks.find(batch_id) is None:
             earlier = F.col("landed_ts") < F.lit(newest)
             marks.commit(merged.groupBy(earlier).agg(F.max("landed_ts").alias("landed_ts"), F.max("max_commit").alias("max_commit"))
                          .select("landed_ts", "max_commit"), batch_id)
