@@ -42,3 +42,19 @@ def test_stages_take_odd_rows(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.unionByName(odd), root).count() > 20
         assert stage(spark, docs.limit(0), root).count() == 0
+
+
+def test_ids_and_columns_stay_as_they_are(spark, data_dir):
+    root, big = os.path.join(data_dir, "sf0.001"), 2 ** 60 + 1
+    rows = [(None, "Nothing is known of this one, but it reads well enough."), (big, "The house stood by the river, and nobody lived in it.")]
+    docs = spark.createDataFrame([(*r, "own", "own") for r in rows], "doc_id long, text string, quality string, toxicity string")
+    ids = lambda df, name="doc_id": {r[name] for r in df.select(name).collect()}
+    path = tokenizer_file(jobs.WORD_TOKENIZER)
+    results = [token_counts(docs, path), jobs.token_files.token_file_contents(docs, path), jobs.simhash.near_duplicates(docs),
+               jobs.packing.packed_documents(docs, path), jobs.sentencepieces.encoded(docs, tokenizer_file(jobs.PIECE_MODEL))]
+    assert all(ids(df) == {None, big} for df in results)
+    pages = docs.selectExpr("doc_id AS page_id", "'http://a.example' AS url", "'same' AS html").union(
+        spark.createDataFrame([(big + 2, "http://b.example", "same")], "page_id long, url string, html string"))
+    assert {(r.page_id, r.refers_to) for r in jobs.warc.archive_contents(pages).collect()} == {(None, None), (big, big + 2), (big + 2, None)}
+    for stage in (corpus_pipeline.good_quality, corpus_pipeline.not_toxic, corpus_pipeline.one_of_each):
+        assert sorted(map(tuple, stage(spark, docs, root).collect()), key=str) == sorted(((*r, "own", "own") for r in rows), key=str)

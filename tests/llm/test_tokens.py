@@ -7,7 +7,8 @@ from tidemark.llm.tokens import WordTokenizer, cut, tokenizer_file
 
 # Made up for the test: runs of white space of all kinds, marks beside letters, special tokens, control characters.
 TEXTS = ["", " ", "a", "a   b", "  x  ,y\n\n z", "é.é,a", "don't. 3.5%!!", "<|endoftext|> a.<|endoftext|>", "\x01\x02 a", "a\x1c b\x85c",
-         "x　. y ", " a", "a   b\v c", "word, " * 5000, "x" * 300 + ". " + "x" * 300]
+         "x　. y ", " a", "a   b\v c", "word, " * 5000, "x" * 300 + ". " + "x" * 300,
+         "".join(chr(c) for c in range(1, 0x3000)) + "\x010\x02 a"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -76,3 +76,14 @@ def test_few_and_no_rows(spark):
     assert nearest(only_odd, F.lit(True)).collect() == []
     assert {(r.vec_id, r.n_links, r.kept) for r in near_duplicate_vectors(only_odd).collect()} == {
         (i, 0, True) for i in range(9001, 9005)}
+
+
+def test_each_length_is_a_table_of_its_own(spark):
+    big = 2 ** 60 + 1
+    rows = frame(spark, [(big, [1.0, 2.0], 1), (big + 2, [1.0, 2.0], 1), (3, [1.0, 2.0, 0.0], 1), (4, [2.0, 4.0, 0.0], 1), (5, [1.0, 2.0, 0.1], 1),
+                         (None, [5.0, -1.0], 1), (6, [1.0, 2.0], None)])
+    links = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(rows).collect()}
+    assert links == {big: (1, big), big + 2: (1, big), 3: (2, 3), 4: (2, 3), 5: (2, 3), None: (0, None), 6: (0, 6)}
+    found = {(r.query_id, r.vec_id) for r in nearest(rows, F.lit(True), k=5).collect()}
+    ids = [[big, big + 2, 6], [3, 4, 5]]
+    assert found == {(a, b) for own in ids for a in own for b in own if a != b}

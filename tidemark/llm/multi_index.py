@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.graph import Forest, connected_components
 from tidemark.llm.tables import in_tiles, saved
-from tidemark.llm.vectors import codebook, distances, matrix, packed, sample, usual_length
+from tidemark.llm.vectors import codebook, distances, lengths, matrix, packed, sample
 
 #: Vectors that the codebooks are fitted on, and most centres of a half.
 SAMPLE = 8192
-CENTRES = 32
+CENTRES = 128
 #: Labels are dealt into so many groups, which share no cells.
 LABEL_GROUPS = 64
 
@@ -70,19 +70,26 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     least cosine in a random direction is visited with probability ``recall``, nearer
     ones more surely; with ``recall=1`` none is missed.
 
-    Rows whose label is NULL or whose vector is NULL, zero, of an unusual length or
-    holds a NULL or non-finite component are linked with nothing. Repeated rows are
+    Rows whose label is NULL or whose vector is NULL, zero or holds a NULL or non-finite
+    component are linked with nothing, nor are vectors of different lengths. Repeated rows are
     linked rows like others. A NULL id stays NULL and names no component. Other
     columns are ignored; an empty table gives an empty result.
     """
     base = saved(packed(rows, vector_col, F.col(id_col).alias("id"), F.col(label_col).alias("label")), "vectors")
-    length = usual_length(base)
-    fit = F.col("label").isNotNull() & (F.length("vector") == length)
+    fit = F.col("label").isNotNull() & F.col("vector").isNotNull()
+    out = base.where(~fit).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for length in lengths(base.where(fit)):
+        out = out.union(_linked(base.where(fit & (F.length("vector") == length)), least_cosine, recall, tile))
+    return out.select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def _linked(base: DataFrame, least_cosine: float, recall: float, tile: int) -> DataFrame:
+    """``id``, ``n_links`` and ``component_id`` of rows with labels and equally long vectors."""
     # Equal vectors are compared once.
-    groups = saved(base.where(fit).groupBy("label", "vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+    groups = saved(base.groupBy("label", "vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
                    .withColumn("group", F.monotonically_increasing_id()), "vector-groups")
     n, labels = groups.agg(F.count("*"), F.approx_count_distinct("label")).first()
-    points = [r.vector for r in sample(groups, SAMPLE)] or [b"\0" * 16]
+    points = [r.vector for r in sample(groups, n, SAMPLE)] or [b"\0" * 16]
     points = matrix(points)
     points = points / (points ** 2).sum(1, keepdims=True).clip(1e-300) ** 0.5
     k = min(CENTRES, max(1, round((n / max(1, min(labels, LABEL_GROUPS)) / tile) ** 0.5)))
@@ -146,7 +153,4 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
         F.coalesce("component", "group").alias("component")), "vector-groups")
     least = saved(named.groupBy("component").agg(F.min("least").alias("component_id")), "components")
     named = saved(named.join(least, "component").drop("component", "least"), "vector-groups")
-    linked = base.where(fit).join(named, ["label", "vector"]).select("id", "n_links", "component_id")
-    alone = base.where(~F.coalesce(fit, F.lit(False))).select("id", F.lit(0).cast("long"), "id")
-    return linked.union(alone).select(
-        F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    return base.join(named, ["label", "vector"]).select("id", "n_links", "component_id")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.llm.tables import in_tiles, saved
-from tidemark.llm.vectors import codebook, distances, matrix, packed, sample, usual_length
+from tidemark.llm.vectors import codebook, distances, lengths, matrix, packed, sample
 
 #: Vectors that the lists are fitted and the number of probes is measured on, and most lists.
 SAMPLE = 8192
-LISTS = 1024
+LISTS = 2048
 #: Columns read at a time, and how many standard deviations short of the bound a candidate must be to stay out.
 COLUMNS = 16
 DOUBT = 2.6
@@ -53,20 +53,27 @@ def nearest(rows: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vect
     finds the share ``recall`` of the neighbours among a bounded sample of the rows;
     every query probes lists that hold at least ``k`` other rows, or all lists.
 
-    Rows whose id is NULL or whose vector is NULL, zero, of an unusual length or
-    holds a NULL or non-finite component take no part. A row equal to the query in
+    Rows whose id is NULL or whose vector is NULL, zero or holds a NULL or non-finite
+    component take no part. Vectors have neighbours of their own length only. A row equal to the query in
     its id is the query itself; rows that share an id count once, by their largest
     product. Other columns are ignored; an empty table gives an empty result.
     """
-    import numpy as np
-
     base = packed(rows.where(F.col(id_col).isNotNull()), vector_col, F.col(id_col).cast("long").alias("id"),
                   F.coalesce(is_query, F.lit(False)).alias("asks"))
     base = saved(base.where("vector is not null"), "vectors")
-    length = usual_length(base)
-    base = base.where(F.length("vector") == length)
+    schema = "query_id long, rank int, id long, score double"
+    out = rows.sparkSession.createDataFrame([], schema)
+    for length in lengths(base):
+        out = out.union(_nearest(base.where(F.length("vector") == length), length, k, recall, tile))
+    return out.withColumnRenamed("id", id_col)
+
+
+def _nearest(base: DataFrame, length: int, k: int, recall: float, tile: int) -> DataFrame:
+    """``query_id``, ``rank``, ``id`` and ``score`` among equally long vectors."""
+    import numpy as np
+
     n = base.count()
-    seen = sample(base, SAMPLE, "id")
+    seen = sample(base, n, SAMPLE, "id")
     points = matrix([r.vector for r in seen] or [b"\0" * 8])
     longest = saved(base.select("vector").mapInPandas(_norms, "square double"), "norms").agg(F.max("square")).first()[0] or 0.0
     level = lambda v: np.column_stack([v, np.sqrt(np.maximum(0, longest - (v ** 2).sum(1)))])
@@ -138,7 +145,7 @@ def nearest(rows: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vect
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+            .select("query_id", "rank", "id", "score"))
 
 
 def _norms(batches):

@@ -158,7 +158,8 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     columns are ignored; an empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Ids pass through Python as text: pandas would round large ones beside a NULL.
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     giant = F.length("text") > 2 * chunk
     pack = lambda ids: np.array(ids, "<u4").tobytes()
 
@@ -172,7 +173,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 plain = [t.replace(SPACE, " ") for t in own.library.normalize(strings)]
                 yield part[["id"]].assign(part=0, ids=[pack(i) for i in ids], exact=[own.decode(i) == t for i, t in zip(ids, plain)])
 
-    schema = f"id {kind}, part int, ids binary, exact boolean"
+    schema = "id string, part int, ids binary, exact boolean"
     ordinary = texts.where(~giant).mapInPandas(whole, schema)
 
     def split(batches):
@@ -182,12 +183,11 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 text = own.library.normalize(text)
                 for part, at in enumerate(range(0, len(text), chunk)):
                     low, end = max(0, at - own.longest), min(len(text), at + chunk)
-                    out = pd.DataFrame({"row": [row], "id": [doc], "part": [part], "text": [text[low:end + own.longest]],
+                    yield pd.DataFrame({"row": [row], "id": [doc], "part": [part], "text": [text[low:end + own.longest]],
                                         "begin": [at - low], "end": [end - low]})
-                    yield out.astype({"id": batch["id"].dtype})
 
     chunks = saved(texts.where(giant).withColumn("row", F.monotonically_increasing_id()).select("row", "id", "text").mapInPandas(
-        split, f"row long, id {kind}, part int, text string, begin int, end int"), "chunks")
+        split, "row long, id string, part int, text string, begin int, end int"), "chunks")
 
     def transfers(batches):
         own = pieces(model)
@@ -200,7 +200,8 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         states = boundary_states([list(zip(a.tolist(), b.tolist())) for a, b in zip(document["entry"], document["leave"])])
         return document[["row", "part"]].assign(entry=states[:-1], leave=states[1:])
 
-    spread = chunks.repartition("row", "part")
+    # With a number of partitions of its own this step is not coalesced: a chunk takes long, however small it is.
+    spread = chunks.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row", "part")
     known = spread.mapInPandas(transfers, "row long, part int, entry array<int>, leave array<int>").groupBy("row").applyInPandas(
         combine, "row long, part int, entry int, leave int")
 
@@ -215,7 +216,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
     traced = chunks.join(saved(known, "boundaries"), ["row", "part"]).select(
         "id", "part", "text", "begin", "end", "entry", "leave").mapInPandas(trace, schema)
-    return ordinary.unionByName(traced).withColumnRenamed("id", id_col)
+    return ordinary.unionByName(traced).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
 
 
 def decoded(parts: DataFrame, model: str) -> DataFrame:

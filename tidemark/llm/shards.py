@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import smallest_hashes
+
 #: Rows that shard bounds are taken from.
 SAMPLE = 16384
 
@@ -22,9 +24,9 @@ def in_key_order(rows: DataFrame, key: str, content: str, shard_bytes: int) -> D
     all their columns.
     """
     rows = rows.withColumn("_tie", F.xxhash64(*rows.columns)).withColumn("_size", F.coalesce(F.octet_length(content), F.lit(0)) + 64)
-    total = rows.agg(F.sum("_size")).first()[0] or 0
+    total, n = rows.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.count("*")).first()
     place = F.struct(F.coalesce(key, F.lit(-2 ** 63)).alias("key"), "_tie")
-    seen = rows.select(place.alias("p"), "_size").orderBy(F.xxhash64("p"), "p").limit(SAMPLE).select("p.*", "_size").collect()
+    seen = smallest_hashes(rows.select(place.alias("p"), "_size"), F.xxhash64("p"), n, SAMPLE).select("p.*", "_size").collect()
     seen.sort()
     sizes = np.cumsum([r["_size"] for r in seen] or [0])
     shards = max(1, min(-(-total // shard_bytes), len(seen)))

@@ -54,8 +54,9 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             yield batch[["id"]].assign(print=[fingerprint(t, shingle_words) for t in batch["text"]])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, f"id {kind}, print long")
+    # Ids pass through Python as text: pandas would round large ones beside a NULL.
+    return docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        run, "id string, print long").withColumn("id", F.col("id").cast(kind))
 
 
 def _blocks(prints):
@@ -121,7 +122,9 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
                 a, b = forest.edges()
                 yield pd.DataFrame({"a": both[a], "b": both[b]})
 
-    return pairs.select("left", "right").mapInPandas(compare, "a long, b long")
+    # Pairs take long for their size: with a number of its own, this step is not coalesced into a few tasks.
+    spread = pairs.select("left", "right").repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,

@@ -36,3 +36,13 @@ def in_tiles(rows: DataFrame, keys: list[str], columns: list[str], size: int) ->
     return (rows.join(F.broadcast(tiles), keys)
             .groupBy(*keys, F.pmod(F.xxhash64(*columns), "_tiles").cast("int").alias("tile"))
             .agg(*(F.collect_list(c).alias(c) for c in columns)))
+
+
+def smallest_hashes(rows: DataFrame, order, n: int, size: int) -> DataFrame:
+    """At most ``size`` of the ``n`` rows, those with the smallest values of the hash ``order``.
+
+    The same rows are taken on every run. A threshold on the hash keeps tasks from sending
+    ``size`` rows each; only if all rows are few or equal does the limit decide.
+    """
+    share = min(1.0, 1.5 * size / max(1, n))
+    return rows.where(order <= min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)).orderBy(order, *rows.columns).limit(size)

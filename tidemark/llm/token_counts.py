@@ -27,8 +27,9 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048, id_col: str
                 part = batch.iloc[at:at + 256]
                 yield part[["id", "n_bytes"]].assign(n_tokens=words.count(part["text"].tolist()))
 
+    # Ids pass through Python as text: pandas would round large ones beside a NULL.
     text = F.coalesce(F.col(text_col), F.lit(""))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    return rows.mapInPandas(run, f"id {kind}, n_bytes long, n_tokens long").withColumn(
-        "over_limit", F.col("n_tokens") > limit).withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    return rows.mapInPandas(run, "id string, n_bytes long, n_tokens long").select(
+        F.col("id").cast(kind).alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -125,13 +125,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int | None, folde
             for batch in _chain(first, batches):
                 for at in range(0, len(batch), 256):
                     part = batch.iloc[at:at + 256]
-                    for doc, null, ids in zip(part["id"], part["id"].isna(), encode(part["text"].fillna("").tolist())):
-                        writer.add(None if null else int(doc), ids + end)
+                    for doc, ids in zip(part["id"], encode(part["text"].fillna("").tolist())):
+                        writer.add(None if doc is None else int(doc), ids + end)
             writer.finish()
         yield pd.DataFrame({"shard": [shard], "path": [path], "documents": [len(writer.ids)], "tokens": [sum(writer.sizes)]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return saved(in_key_order(rows, "id", "text", shard_bytes).select("shard", "id", "text").mapInPandas(
+    # Ids pass through Python as text: pandas would round large ones beside a NULL.
+    return saved(in_key_order(rows, "id", "text", shard_bytes).select("shard", F.col("id").cast("string"), "text").mapInPandas(
         write, "shard int, path string, documents long, tokens long"), "token-manifest")
 
 
@@ -159,13 +160,13 @@ def read_documents(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
                     for doc, ids, ends in read_token_file(stream):
                         size, crc = size + len(ids) // 4, zlib.crc32(ids, crc)
                         if ends:
-                            rows.append((doc, start, size, crc))
+                            rows.append((None if doc is None else str(doc), start, size, crc))
                             start, size, crc = start + size, 0, 0
-                yield pd.DataFrame(rows, columns=["id", "start", "n_tokens", "ids_crc32"]).astype({"id": "Int64"})
+                yield pd.DataFrame(rows, columns=["id", "start", "n_tokens", "ids_crc32"])
 
     shards = max(1, manifest.count())
-    return files.repartition(shards).mapInPandas(read, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed(
-        "id", id_col)
+    return files.repartition(shards).mapInPandas(read, "id string, start long, n_tokens long, ids_crc32 long").withColumn(
+        "id", F.col("id").cast("long")).withColumnRenamed("id", id_col)
 
 
 def token_file_contents(docs: DataFrame, tokenizer: str, end_id: int = 1, **options) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain, count
 
 #: White space as Unicode's White_Space property has it, and where a word ends before a punctuation mark.
 SPACE = r"([\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)"
 MARK = "([A-Za-z0-9À-ÖØ-öø-ÿ])([.,;:!?$%&*#])"
 #: Characters that may stand for a cut: the first that no text holds is taken.
-CUTS = [*map(chr, range(1, 9)), *map(chr, range(0xE000, 0xF900))]
+CUTS = [*map(chr, range(1, 9))]
 #: Words a worker keeps in each of two generations (about 200 bytes a word), and the longest word kept.
 KEEP_WORDS = 600_000
 KEEP_CHARS = 100
@@ -39,7 +40,8 @@ def cut(texts: list[str]):
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    sign = next(c for c in CUTS if not any(c in t for t in texts))
+    # Texts that hold all of them get a number between two of these: none can start inside another.
+    sign = next(c for c in chain(CUTS, (f"{CUTS[0]}{n}{CUTS[1]}" for n in count())) if not any(c in t for t in texts))
     marked = pc.replace_substring_regex(pa.array(texts, pa.large_string()), MARK, f"\\1{sign}\\2")
     parts = pc.split_pattern(pc.replace_substring_regex(marked, SPACE, f"{sign}\\1"), sign)
     words = parts.flatten().dictionary_encode()

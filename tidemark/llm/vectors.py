@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import smallest_hashes
+
 
 def packed(rows: DataFrame, vector_col: str, *others) -> DataFrame:
     """``others`` and ``vector``: the components as little-endian 64-bit floats in one binary value.
@@ -12,46 +16,36 @@ def packed(rows: DataFrame, vector_col: str, *others) -> DataFrame:
     ``vector`` is NULL for vectors that are NULL, empty, zero or hold a NULL or
     non-finite component.
     """
-    def run(batches):
-        import numpy as np
-
-        def pack(v):
+    @F.pandas_udf("binary")
+    def pack(vectors: pd.Series) -> pd.Series:
+        def one(v):
             if v is None or len(v) == 0:
                 return None
             v = np.asarray(v, "<f8") + 0.0  # a NULL becomes NaN, -0.0 becomes 0.0
             return v.tobytes() if np.isfinite(v).all() and v.any() else None
 
-        for batch in batches:
-            yield batch.drop(columns="vector").assign(vector=[pack(v) for v in batch["vector"]])
+        return pd.Series([one(v) for v in vectors], dtype=object)
 
-    plain = rows.select(*others, F.col(vector_col).cast("array<double>").alias("vector"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields[:-1])
-    return plain.mapInPandas(run, f"{kept}, vector binary")
+    return rows.select(*others, pack(F.col(vector_col).cast("array<double>")).alias("vector"))
 
 
 def matrix(vectors):
     """The array with one row for each packed vector."""
-    import numpy as np
-
     return np.frombuffer(b"".join(vectors), "<f8").reshape(len(vectors), -1)
 
 
-def usual_length(rows: DataFrame) -> int:
-    """The most frequent length in bytes of the packed vectors (ties: the longest); 0 without vectors."""
-    found = (rows.where("vector is not null").groupBy(F.length("vector").alias("n")).count()
-             .orderBy(F.desc("count"), F.desc("n")).first())
-    return found["n"] if found else 0
+def lengths(rows: DataFrame) -> list[int]:
+    """The lengths in bytes of the packed vectors. Only equally long ones can be compared, so each length is a table of its own."""
+    return sorted(r[0] for r in rows.where("vector is not null").select(F.length("vector")).distinct().collect())
 
 
-def sample(rows: DataFrame, size: int, *others: str) -> list:
-    """At most ``size`` rows, those with the smallest hashes: the same ones on every run."""
-    return rows.orderBy(F.xxhash64("vector"), "vector").select("vector", *others).limit(size).collect()
+def sample(rows: DataFrame, n: int, size: int, *others: str) -> list:
+    """At most ``size`` of the ``n`` rows, those with the smallest hashes: the same ones on every run."""
+    return smallest_hashes(rows.select("vector", *others), F.xxhash64("vector"), n, size).collect()
 
 
 def codebook(points, k: int, rounds: int = 12, seed: int = 7):
     """``k`` centres of ``points`` by Lloyd's method; fewer if there are fewer different points."""
-    import numpy as np
-
     points = np.unique(points, axis=0)
     k = max(1, min(k, len(points)))
     centres = points[np.random.default_rng(seed).choice(len(points), k, replace=False)]
@@ -66,7 +60,5 @@ def codebook(points, k: int, rounds: int = 12, seed: int = 7):
 
 def distances(points, centres):
     """Squared distances of every point to every centre."""
-    import numpy as np
-
     square = (points ** 2).sum(1)[:, None] + (centres ** 2).sum(1) - 2 * points @ centres.T
     return np.maximum(square, 0)

@@ -110,7 +110,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             done.append((path, count, size))
         yield pd.DataFrame(done, columns=["path", "records", "bytes"])
 
-    return saved(in_key_order(rows, "id", "payload", shard_bytes).select("shard", "id", "url", "sha1", "size", "held", "payload")
+    # Ids pass through Python as text: pandas would round large ones beside a NULL.
+    return saved(in_key_order(rows, "id", "payload", shard_bytes).select(
+        "shard", F.col("id").cast("string"), "url", "sha1", "size", F.col("held").cast("string"), "payload")
                  .mapInPandas(write, "path string, records long, bytes long"), "archive-manifest")
 
 
@@ -122,7 +124,7 @@ def read_archives(manifest: DataFrame, id_col: str = "page_id") -> DataFrame:
     """
     def number(record_id):
         found = RECORD_ID.fullmatch(record_id)[1]
-        return None if found == "none" else int(found)
+        return None if found == "none" else found
 
     def read(batches):
         import pandas as pd
@@ -142,12 +144,11 @@ def read_archives(manifest: DataFrame, id_col: str = "page_id") -> DataFrame:
                                 raise ValueError(f"payload of {headers['WARC-Record-ID']} is damaged")
                         rows.append((number(headers["WARC-Record-ID"]), size, stated, headers["WARC-Type"],
                                      number(headers["WARC-Refers-To"]) if revisit else None))
-                yield pd.DataFrame(rows, columns=["id", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype(
-                    {"id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=["id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     return manifest.select("path").repartition(max(1, manifest.count())).mapInPandas(
-        read, "id long, payload_bytes long, payload_digest string, record_type string, refers_to long").withColumnRenamed(
-        "id", id_col)
+        read, "id string, payload_bytes long, payload_digest string, record_type string, refers_to string").withColumns(
+        {c: F.col(c).cast("long") for c in ("id", "refers_to")}).withColumnRenamed("id", id_col)
 
 
 def archive_contents(pages: DataFrame, **options) -> DataFrame:
