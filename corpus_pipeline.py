@@ -17,15 +17,31 @@ from tidemark.llm.tables import read, saved
 from tidemark.llm.tokens import tokenizer_file
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with numbers for column names, which no operator's own columns clash with, and the name of its text."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), names[docs.columns.index("text")]
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier keeps."""
-    return quality.quality_scores(docs).where("kept").select(docs.columns)
+    """Documents that the quality classifier keeps.
+
+    NULL and empty texts go. All columns come back as they are, whatever their names; an
+    empty table stays empty.
+    """
+    plain, text = _numbered(docs)
+    return quality.quality_scores(plain, text_col=text).where("kept").select(plain.columns).toDF(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier, trained on the labelled ones among them, does not reject."""
-    model = toxicity.train(docs, read(spark, sf_dir, "labels"))
-    return toxicity.scored(docs, model).where("toxicity < 0.5").select(docs.columns)
+    """Documents that the toxicity classifier, trained on the labelled ones among them, does not reject.
+
+    NULL and empty texts are judged as texts without any feature. All columns come back as they
+    are, whatever their names; an empty table stays empty.
+    """
+    model = toxicity.train(docs.select("doc_id", "text"), read(spark, sf_dir, "labels"))
+    plain, text = _numbered(docs)
+    return toxicity.scored(plain, model, text).where("toxicity < 0.5").select(plain.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +57,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens packed into sequences of 2048: a row for each piece, with its ids."""
+    """The documents' tokens packed into sequences of 2048: a row for each piece, with its ids.
+
+    NULL and empty texts are only their end token. Other columns are left out; an empty table gives no pieces.
+    """
     return packing.packed_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1, length=2048)
 
 
