@@ -47,3 +47,16 @@ def test_rows(spark, ranks):
 
     assert sorted(map(tuple, byte_pairs.round_trip(docs, ranks).collect()), key=repr) == sorted((expected(*r) for r in rows), key=repr)
     assert byte_pairs.round_trip(docs.limit(0), ranks).count() == 0
+
+
+def test_tokenizer_files_give_the_tokenizers_ids(ranks):
+    path = tokenizer_file("byte_bpe_50k.json")
+    assert byte_pairs.tokenizer_ranks(path) == byte_pairs.file_ranks(ranks)
+    assert byte_pairs.tokenizer_ranks(tokenizer_file("word_bpe_49k.json")) is None
+    own = byte_pairs.file_tokenizer(path)
+    random.seed(8)
+    old = [chr(c) for c in range(0x250)] * 3 + list("'s'll  \n\n世界한国жы–’…") * 20
+    texts = ["", "a <|endoftext|> b", "\ua7c0 \U0001f642 x", *("".join(random.choices(old, k=200)) for _ in range(400))]
+    texts += [" ".join(random.choices(["It's", "the", "I'LL", "x1y2", "Straße", "\t", "..."], k=3000))]
+    assert [np.frombuffer(i, "<u4").tolist() for i in own.encode(texts)] == [
+        own.library.encode(t, add_special_tokens=False).ids for t in texts]

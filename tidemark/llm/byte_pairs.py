@@ -10,6 +10,8 @@ directly. Ids decode to raw bytes, so a sequence cut inside a character is decod
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from functools import lru_cache
 
@@ -18,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tokens import word_tokenizer
+
 #: The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's White_Space, which the pattern's \s stands for (Python's own \s has four characters more).
@@ -47,14 +51,18 @@ def parts(text: str, size: int = PART):
         done = end
 
 
+def file_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file (lines of a base64 token and its rank) and their ranks."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
 class BytePairs:
-    """A tiktoken encoding read from a rank file (lines of a base64 token and its rank)."""
+    """A tiktoken encoding with the given ranks."""
 
-    def __init__(self, path: str, pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         import tiktoken
 
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.library = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
@@ -72,7 +80,52 @@ class BytePairs:
 @lru_cache(maxsize=2)
 def byte_pairs(path: str) -> BytePairs:
     """The worker's encoding for a rank file, kept between tasks."""
-    return BytePairs(path)
+    return BytePairs(file_ranks(path))
+
+
+#: Characters that every version of Unicode puts into the same classes, so that all pattern engines split them alike.
+SETTLED = re.compile("[%s]*" % "".join(f"{chr(a)}-{chr(b)}" for a, b in (
+    (0, 0x24F), (0x400, 0x45F), (0x2010, 0x2027), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))))
+
+
+def tokenizer_ranks(path: str) -> dict[bytes, int] | None:
+    """The ranks in a byte-level file of the tokenizers library; None if it does anything beyond splitting and merging."""
+    with open(path, encoding="utf-8") as file:
+        made = json.load(file)
+    model, split = made["model"], made["pre_tokenizer"] or {}
+    if made["normalizer"] or model["type"] != "BPE" or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+        return None
+    ids = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if ids != sorted(ids):  # merges by rank are then not merges by id
+        return None
+    # The file writes each byte as a visible character: itself, or the next one from 256 on.
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    signs = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+    special = {t["content"] for t in made["added_tokens"]}
+    return {bytes(map(signs.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+
+
+class FileTokenizer:
+    """Ids as the tokenizers library gives them for a byte-level file, computed by tiktoken where both must agree."""
+
+    def __init__(self, path: str, ranks: dict[bytes, int]):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
+        self.library, self.fast = Tokenizer.from_file(path), BytePairs(ranks)
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        return [self.fast.encode(t) if SETTLED.fullmatch(t) and not any(s in t for s in self.special)
+                else np.array(self.library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+@lru_cache(maxsize=2)
+def file_tokenizer(path: str):
+    """The worker's quickest exact tokenizer for a file of the tokenizers library, kept between tasks."""
+    ranks = tokenizer_ranks(path)
+    return FileTokenizer(path, ranks) if ranks else word_tokenizer(path)
 
 
 def encoded(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm.byte_pairs import file_tokenizer
 from tidemark.llm.tables import saved
-from tidemark.llm.tokens import word_tokenizer
 
 #: Classes of item lengths in one sequence, and rows in a block of a running total.
 CLASSES = 128
@@ -164,18 +164,19 @@ def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: i
     end = struct.pack("<I", end_id)
 
     def encode(batches):
-        words = word_tokenizer(tokenizer)
+        library = file_tokenizer(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                ids = [np.frombuffer(ids + end, "<u4") for ids in words.encode(part["text"].fillna("").tolist())]
+                ids = [np.frombuffer(ids + end, "<u4") for ids in library.encode(part["text"].fillna("").tolist())]
                 # Between the two passes ids below 65536 take two bytes: most texts have no others.
                 short = [i.astype("<u2") if i.max() < 1 << 16 else i for i in ids]
                 yield part[["id"]].assign(ids=[i.tobytes() for i in short], n=[len(i) for i in ids])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    encoded = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        encode, f"id {kind}, ids binary, n long").withColumn("row", F.monotonically_increasing_id()), "encoded")
+    # Ids pass through Python as text: pandas would round large ones beside a NULL.
+    encoded = saved(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        encode, "id string, ids binary, n long").withColumn("row", F.monotonically_increasing_id()), "encoded")
     pieces = pack(encoded.select("row", "n"), length)
     plans = saved(pieces.groupBy("row").agg(F.collect_list(F.struct("start", "size", "sequence_id", "offset")).alias("pieces")), "pieces")
 
@@ -189,9 +190,8 @@ def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: i
                 for p in pieces:
                     own = ids[p["start"]:p["start"] + p["size"]].astype("<u4").tobytes()
                     rows.append((doc, p["start"], p["size"], zlib.crc32(own), n, p["sequence_id"], p["offset"], own))
-            out = pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
-            yield out.astype({"id": batch["id"].dtype}) if len(out) else out
+            yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
     return encoded.join(plans, "row").select("id", "ids", "n", "pieces").mapInPandas(
-        fill, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
-    ).withColumnRenamed("id", id_col)
+        fill, "id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+    ).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
