@@ -134,7 +134,9 @@ def near_words(words: DataFrame, least_chars: int = 7, most: int = MOST) -> Data
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))],
                                              names=["word", "near", "near_n"])
 
-    return groups.select("backwards", "words").mapInArrow(compose, "word string, near string, near_n long").distinct()
+    # Words take long for their size: with a number of its own, this step is not coalesced into a few tasks.
+    spread = groups.select("backwards", "words").repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInArrow(compose, "word string, near string, near_n long").distinct()
 
 
 def spelling_variants(docs: DataFrame, text_col: str = "text", least_chars: int = 7, least_count: int = 2, ratio: int = 10,
