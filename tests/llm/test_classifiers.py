@@ -1,9 +1,15 @@
+import math
+import os
 import random
+import subprocess
+import sys
 
+import numpy as np
 from pyspark.sql import functions as F
 
+import tidemark
 from tidemark.llm.quality import quality_scores, trust
-from tidemark.llm.toxicity import toxicity_scores
+from tidemark.llm.toxicity import CERTAINTY, SIZES, toxicity_scores, train
 
 WORDS = [a + b for a in ("ta", "re", "mo", "li", "su", "ne") for b in ("ver", "ning", "dor", "sel", "pan", "rick", "th")]
 
@@ -66,3 +72,55 @@ def test_trust_follows_the_voters_that_agree():
     good = trust({"ggg": 450, "ggb": 430, "bbg": 60, "bbb": 62, "gbg": 3, "bgb": 2})
     assert min(good["ggg"], good["ggb"]) > 0.9 and max(good["bbg"], good["bbb"]) < 0.1
     assert trust({}) == {}
+
+
+def test_toxicity_matches_a_plain_version(spark):
+    # Made-up documents; "grobnak" stands for an insult.
+    rng, rows = random.Random(12), []
+    for i in range(400):
+        words = prose(rng, 30).split()
+        rows.append((i, " ".join(words + ["grobnak"] * (i % 4 == 0 and i % 40 > 0)), int(i % 4 == 0)))
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string, toxic int"), [y for _, _, y in rows]
+    model = train(docs.drop("toxic"), docs.drop("text"))
+
+    # Whole n-grams in sets and plain gradient descent, without hashes, slices or samples.
+    grams = [{t.lower()[i:i + n] for n in SIZES for i in range(len(t) - n + 1)} for _, t, _ in rows]
+    toxic = sum(labels)
+    held = {g: [0, 0] for own in grams for g in own}
+    for own, y in zip(grams, labels):
+        for g in own:
+            held[g][y] += 1
+    ratios = {}
+    for g, (other, bad) in held.items():
+        share = (other + bad) / 400
+        spread = (share * (1 - share) * (1 / toxic + 1 / (400 - toxic))) ** 0.5
+        if spread and abs(bad / toxic - other / (400 - toxic)) / spread >= CERTAINTY:
+            ratios[g] = math.log((bad + 1) / (toxic + 2) * (400 - toxic + 2) / (other + 1))
+    assert len(model.weights) == len(ratios)
+    names = list(ratios)
+    x = np.array([[ratios[g] * (g in own) for g in names] for own in grams])
+    weights, bias = np.zeros(len(names)), 0.0
+    for _ in range(20_000):
+        error = (1 / (1 + np.exp(-(x @ weights + bias))) - labels) / 400
+        weights, bias = weights - 0.01 * (x.T @ error + 1e-4 * weights), bias - 0.5 * error.sum()
+    want = 1 / (1 + np.exp(-(x @ weights + bias)))
+    assert max(abs(model.score(t) - w) for (_, t, _), w in zip(rows, want)) < 0.02
+
+
+def test_training_texts_stay_in_the_tasks(scratch):
+    # A session that takes results of 2 MB at most, and long made-up texts of 16 MB in all.
+    script = f"""
+import random
+from tidemark.session import build_session
+from tidemark.llm.quality import quality_scores
+from tidemark.llm.toxicity import toxicity_scores
+spark = build_session("local[2]", extra={{"spark.driver.maxResultSize": "2m", "spark.checkpoint.dir": {scratch!r}}})
+spark.sparkContext.setLogLevel("OFF")
+rng = random.Random(3)
+words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=40_000)) + " zugbrat" * (i % 2), i % 2) for i in range(60)],
+                             "doc_id long, text string, toxic int").repartition(40)
+assert toxicity_scores(docs, docs.select("doc_id", "toxic")).count() == quality_scores(docs).count() == 60
+"""
+    done = subprocess.run([sys.executable, "-c", script], cwd=os.path.dirname(os.path.dirname(tidemark.__file__)), capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]

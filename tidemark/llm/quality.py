@@ -95,15 +95,13 @@ def trust(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
 
 
 class Quality:
-    """A fitted linear scorer."""
+    """A linear scorer, fitted on texts' features (places and values) and how likely each text is good."""
 
-    def __init__(self, texts: list[str], targets: list[float]):
+    def __init__(self, places: list, values: list, targets: list[float]):
         self.weights, self.bias = np.zeros(BUCKETS), 2.0
-        if texts:
-            found = [features(t, shares(t)) for t in texts]
-            rows = np.repeat(np.arange(len(texts)), [len(p) for p, _ in found])
-            self.weights, self.bias = fit(rows, np.concatenate([p for p, _ in found]), np.concatenate([v for _, v in found]),
-                                          np.array(targets), BUCKETS)
+        if targets:
+            rows = np.repeat(np.arange(len(targets)), [len(p) for p in places])
+            self.weights, self.bias = fit(rows, np.concatenate(places), np.concatenate(values), np.array(targets), BUCKETS)
 
     def score(self, text: str, measured: list[float]) -> float:
         places, values = features(text, measured)
@@ -127,8 +125,17 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     chosen = docs.select(F.col(text_col).alias("text")).where("text is not null").withColumn("h", F.xxhash64("text"))
     n = max(1, sum(patterns.values()))
     share = F.pmod("h", F.lit(1 << 30)) < int(min(1.0, 2 * SAMPLE / n) * (1 << 30))
-    texts = [r.text for r in chosen.where(share).dropDuplicates(["h"]).orderBy("h").limit(SAMPLE).collect()]
-    model = docs.sparkSession.sparkContext.broadcast(Quality(texts, [good.get(votes(shares(t)), 0.5) for t in texts]))
+
+    @F.pandas_udf("places binary, counts binary, votes string")
+    def describe(texts: pd.Series) -> pd.DataFrame:
+        rows = [(features(t, m), votes(m)) for t, m in ((t, shares(t)) for t in texts)]
+        return pd.DataFrame({"places": [p.astype("<u2").tobytes() for (p, _), _ in rows],
+                             "counts": [v.astype("<f4").tobytes() for (_, v), _ in rows], "votes": [v for _, v in rows]})
+
+    # Texts stay in the tasks; their features take at most 6 bytes for each bucket.
+    found = chosen.where(share).select("h", describe("text").alias("d")).dropDuplicates(["h"]).orderBy("h").limit(SAMPLE).select("d.*").collect()
+    model = docs.sparkSession.sparkContext.broadcast(Quality(
+        [np.frombuffer(r.places, "<u2") for r in found], [np.frombuffer(r.counts, "<f4") for r in found], [good.get(r.votes, 0.5) for r in found]))
 
     @F.pandas_udf("quality double, votes string")
     def judge(texts: pd.Series) -> pd.DataFrame:
