@@ -28,6 +28,8 @@ from tidemark.session import fresh_location
 BLOCK = 1 << 16
 MAGIC = b"TIDEIDS1"
 TAIL = struct.Struct("<4q8s")
+#: Characters of the texts that are encoded in one go, beside one longer text.
+TOGETHER = 4 << 20
 
 
 class TokenFileWriter:
@@ -123,9 +125,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int | None, folde
         with new_file(path) as out:
             writer = TokenFileWriter(out)
             for batch in _chain(first, batches):
-                for at in range(0, len(batch), 256):
-                    part = batch.iloc[at:at + 256]
-                    for doc, ids in zip(part["id"], encode(part["text"].fillna("").tolist())):
+                texts = batch["text"].fillna("")
+                # Texts encoded together share the look-up of their words.
+                for _, part in texts.groupby(texts.map(len).cumsum() // TOGETHER):
+                    for doc, ids in zip(batch["id"][part.index], encode(part.tolist())):
                         writer.add(None if doc is None else int(doc), ids + end)
             writer.finish()
         yield pd.DataFrame({"shard": [shard], "path": [path], "documents": [len(writer.ids)], "tokens": [sum(writer.sizes)]})
