@@ -9,7 +9,9 @@ the words it has met; the tokenizers library encodes only new ones.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain, count
 
@@ -18,6 +20,15 @@ SPACE = r"([\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\
 MARK = "([A-Za-z0-9À-ÖØ-öø-ÿ])([.,;:!?$%&*#])"
 #: Characters that may stand for a cut: the first that no text holds is taken.
 CUTS = [*map(chr, range(1, 9))]
+#: The steps before merging of files that lower-case texts and take words without the white space around them.
+LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+BARE_WORDS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+#: Words on which these steps do no more than lower-case and strip, and how many are encoded as one text.
+LETTERS = re.compile("[ \t\r\n]*[A-Za-zÀ-ÖØ-öø-ÿ]+")
+WORDS_TOGETHER = 128
 #: Words a worker keeps in each of two generations (about 200 bytes a word), and the longest word kept.
 KEEP_WORDS = 600_000
 KEEP_CHARS = 100
@@ -73,6 +84,35 @@ class Known(dict):
                 del self[w]
 
 
+class LetterWords:
+    """Ids of words that match ``LETTERS``, for files with the steps above: they are done here, and the library only merges.
+
+    ``usable`` tells whether ``library`` is such a file.
+    """
+
+    def __init__(self, library):
+        import numpy as np
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
+        made = json.loads(library.to_str())
+        suffix = made["model"].get("end_of_word_suffix")
+        self.usable = bool(suffix) and (made["normalizer"], made["pre_tokenizer"]) == (LOWER_CASE, BARE_WORDS)
+        if self.usable:
+            self.library = Tokenizer(library.model)
+            self.library.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.last = np.zeros(library.get_vocab_size(), bool)  # whether an id ends a word
+            self.last[[i for token, i in made["model"]["vocab"].items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: list[str]):
+        """The ids of all ``words``, and where those of each one end."""
+        import numpy as np
+
+        texts = [" ".join(words[i:i + WORDS_TOGETHER]).lower() for i in range(0, len(words), WORDS_TOGETHER)]
+        ids = np.array([i for e in self.library.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], "<u4")
+        return ids, np.flatnonzero(self.last[ids]) + 1
+
+
 class WordTokenizer:
     """Ids and piece counts of texts by one tokenizers file, with a bounded store of known words."""
 
@@ -82,6 +122,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.letters = LetterWords(self.library)
         self.ids = Known()
         self.counts = Known()
 
@@ -89,6 +130,17 @@ class WordTokenizer:
         """``words`` in some order, the ids of all of them, and where those of each word start and end."""
         import numpy as np
 
+        letters = [w for w in words if LETTERS.fullmatch(w)] if self.letters.usable else []
+        if not letters:
+            return self._encode_any(words)
+        ids, ends = self.letters.encode(letters)
+        others, more, at = self._encode_any(words.difference(letters))
+        return letters + others, np.concatenate([ids, more]), np.concatenate([[0], ends, len(ids) + at[1:]])
+
+    def _encode_any(self, words: set[str]):
+        """The same for words of any characters, through all steps of the file."""
+        import numpy as np
+
         special = [w for w in words if any(x in w for x in self.special)]
         plain = list(words.difference(special)) if self.special else []
         # One call for all words: a special token between them keeps them apart, and is then taken out.
