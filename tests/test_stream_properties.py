@@ -5,9 +5,10 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tidemark.plans.versioned import VersionedTable
 from tidemark.session import fresh_location
 from tidemark.spec import ChangeSpec
-from tidemark.streaming.jobs import stream_apply
+from tidemark.streaming.jobs import fold_changes, stream_apply, unfolded
 
 SCHEMA = "k string, v string, op string, s string"
 SPEC = ChangeSpec(keys="k", sequence="s")
@@ -43,3 +44,23 @@ def test_cuts_do_not_matter(spark, rows, target_rows, parts):
     got = stream_apply(spark, folder, target, fresh_location(spark, "work"), max_files_per_trigger=1,
                        spec=SPEC, log_schema=SCHEMA)
     assert sorted(map(tuple, got.collect()), key=repr) == brute(target_rows, rows)
+
+
+def test_folding_between_landings_changes_no_result(spark):
+    folder, work = fresh_location(spark, "landings"), fresh_location(spark, "work")
+    target_rows = [("a", "t", "I", "1"), ("c", "t", "I", "")]
+    target = spark.createDataFrame(target_rows, SCHEMA)
+    landings = [[("a", "x", "D", "3"), ("b", "y", "I", "2"), (None, "x", "I", "9")],
+                [("a", "late", "U", "2"), ("b", "x", "U", "2")],  # older than the delete; tied, and first by its other columns
+                [("c", "x", "U", "0"), ("b", None, "U", "1"), ("d", "x", "I", None)],
+                [("a", "back", "I", "4")]]
+    assert fold_changes(spark, work, SPEC, SCHEMA) is None
+    for n, rows in enumerate(landings, start=1):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        got = stream_apply(spark, folder, target, work, spec=SPEC, log_schema=SCHEMA, fold_after=1)
+        assert sorted(map(tuple, got.collect()), key=repr) == brute(target_rows, sum(landings[:n], []))
+        assert len(unfolded(spark, work)) == 1
+    folded = VersionedTable(spark, f"{work}/folded")
+    assert sorted(r["k"] for r in folded.read().collect()) == ["a", "b", "c"]  # a row for each key, however many changes it had
+    assert fold_changes(spark, work, SPEC, SCHEMA) == folded.latest()  # nothing new: nothing is written
+    assert len(folded.versions()) == len(landings) - 1

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import comparable, comparable_columns
 from tidemark.operators.ordered import max_before
 from tidemark.operators.statements import final_events, is_final, status_message
-from tidemark.plans.versioned import VersionedTable
+from tidemark.plans.versioned import Version, VersionedTable
 from tidemark.session import fresh_location
 from tidemark.sources.tables import CHANGE_LOG_SCHEMA, SQL_STATEMENTS_SCHEMA, STATEMENT_EVENTS_SCHEMA, TARGET_SCHEMA
 from tidemark.spec import ChangeSpec
@@ -87,16 +87,38 @@ def merge_newest(state: DataFrame, batch: DataFrame, spec: ChangeSpec = LOG_SPEC
                          F.when(take_new, F.lit(True)).otherwise(F.col("s.__from_log")).alias("__from_log"))
 
 
+def unfolded(spark: SparkSession, work_root: str) -> list[Version]:
+    """What holds the changes that a stream has applied so far: the last fold, if any, and the micro-batches after it."""
+    fold = VersionedTable(spark, f"{work_root}/folded").latest()
+    batches = VersionedTable(spark, f"{work_root}/changes").versions()
+    return [fold, *(v for v in batches if v.version > fold.version)] if fold else batches
+
+
+def fold_changes(spark: SparkSession, work_root: str, spec: ChangeSpec = LOG_SPEC, log_schema=CHANGE_LOG_SCHEMA) -> Version | None:
+    """Reduce the changes of all micro-batches to the newest of each key, deletes included, in one new version.
+
+    It has the number of the last micro-batch in it. A fold that stops before its commit changes
+    nothing, and the folded micro-batches stay where they are. Without any changes, or with
+    none since the last fold, nothing is written.
+    """
+    parts = unfolded(spark, work_root)
+    if len(parts) < 2:
+        return parts[0] if parts else None
+    rows = spark.read.schema(log_schema).parquet(*(v.path for v in parts))
+    return VersionedTable(spark, f"{work_root}/folded").commit(newest_changes(rows, spec), parts[-1].version)
+
+
 def stream_apply(spark: SparkSession, log_path: str, target: DataFrame, work_root: str,
                  max_files_per_trigger: int | None = None, spec: ChangeSpec = LOG_SPEC,
-                 log_schema=CHANGE_LOG_SCHEMA) -> DataFrame:
+                 log_schema=CHANGE_LOG_SCHEMA, fold_after: int = 100) -> DataFrame:
     """Apply a change-log stream to a table; returns the live rows after the whole stream.
 
     A micro-batch writes one row for each key that it changes, the newest, deletes
     included, and reads nothing that was written before. The table is read as
     ``target`` merged with the newest of these rows. Micro-batch ``b`` commits version ``b``;
     a replayed batch whose version is already committed is skipped, so a restart
-    neither loses nor applies a batch twice.
+    neither loses nor applies a batch twice. Once more than ``fold_after`` micro-batches
+    have been written, they are folded, so reading the table does not slow down as the stream goes on.
     """
     changes = VersionedTable(spark, f"{work_root}/changes")
 
@@ -106,11 +128,13 @@ def stream_apply(spark: SparkSession, log_path: str, target: DataFrame, work_roo
 
     stream = parquet_stream(spark, log_path, log_schema, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(keep_newest), f"{work_root}/checkpoint")
-    written = [v.path for v in changes.versions()]
+    written = unfolded(spark, work_root)
+    if len(written) > fold_after:
+        written = [fold_changes(spark, work_root, spec, log_schema)]
     if not written:
         return target
     state = target.withColumn("__from_log", F.lit(False))
-    final = merge_newest(state, spark.read.schema(log_schema).parquet(*written), spec, target.columns)
+    final = merge_newest(state, spark.read.schema(log_schema).parquet(*(v.path for v in written)), spec, target.columns)
     return final.where(F.col(spec.op) != spec.delete_code).select(*target.columns)
 
 
