@@ -1,6 +1,7 @@
 """Laws of repair, compaction and erasure, and small cases of schedules and concurrency."""
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -67,6 +68,16 @@ def test_a_run_counts_from_its_due_minute_to_the_next(spark):
     assert [r.due_ts for r in schedules.missed_runs(catalog, statements).orderBy("due_ts").collect()] == [at(3, 0), at(4, 0)]
 
 
+def test_a_job_with_very_many_runs_takes_little_time(spark):
+    catalog = spark.createDataFrame([("job", None, "* * * * *", True)], "job_name string, owner string, schedule string, active boolean")
+    minute = "timestamp_ntz'2026-01-01' + make_dt_interval(0, 0, int(id), 0)"
+    statements = spark.range(30 * 24 * 60).where("id % 10000 <> 7").selectExpr("'job' job_name", f"{minute} submitted_ts")
+    start = time.monotonic()
+    missed = schedules.missed_runs(catalog, statements).orderBy("due_ts").collect()
+    assert [r.due_ts for r in missed] == [dt.datetime(2026, 1, 1) + dt.timedelta(minutes=10000 * i + 7) for i in range(5)]
+    assert time.monotonic() - start < 60  # comparing each run with all later ones takes minutes
+
+
 def test_statements_that_touch_do_not_overlap(spark):
     at = lambda h, m: dt.datetime(2026, 1, 4, h, m)
     spans = [("a", at(1, 30), at(2, 0)), ("b", at(2, 0), at(4, 30)), ("c", at(4, 0), at(4, 15)), ("d", at(6, 0), at(6, 0))]
