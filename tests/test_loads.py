@@ -84,6 +84,22 @@ def test_replay_resumes_after_a_stop(spark):
     assert sorted(r[0] for r in whole.read(last).collect()) == ["a", "b", "c", "z"]
 
 
+def test_replay_writes_only_the_changes_of_each_later_day(spark):
+    day = datetime.timedelta(days=1)
+    rows = [change("k1", "U", "00000000000000000001"), change("k2", "D", "00000000000000000002"),
+            change("new", "I", "00000000000000000003"), change("k2", "I", "00000000000000000004"), change("new", "D", "00000000000000000005")]
+    log = log_df(spark, [r[:8] + (r[8] + day * i, r[9] + day * i) for i, r in enumerate(rows)])
+    target = target_df(spark, [change(f"k{i}", "I", "") for i in range(50)])
+    table = VersionedTable(spark, fresh_location(spark, "days"))
+    loads.replay_by_day(spark, log, target, table)
+    versions = table.versions()
+    assert [spark.read.parquet(v.path).count() for v in versions] == [50, 1, 1, 1, 1]
+    keys = [{r[0] for r in table.read(v, TARGET_SCHEMA).collect()} for v in versions]
+    old = {f"k{i}" for i in range(50)}
+    assert keys == [old, old - {"k2"}, old - {"k2"} | {"new"}, old | {"new"}, old]
+    assert {r["Identificator"]: r["transact_id"][-1:] for r in table.read().collect() if r["transact_id"]} == {"k1": "1", "k2": "4"}
+
+
 def test_write_changes_with_a_composite_key(spark, data_dir):
     from tidemark.operators.reduce import split_batch
     from tidemark.plans.lines import LINE_SPEC, current_lines

@@ -251,9 +251,10 @@ def replay_by_day(spark: SparkSession, log: DataFrame, target: DataFrame, table:
     Within a day the daily load's per-key rules apply: any delete removes the
     key, otherwise the day's newest row (ties picked by the payload) replaces or
     inserts it. The decisions of all days come from one aggregation over the
-    batch keyed by (day, key), written once partitioned by day. Each version is the one before
-    with its own day's decisions applied, and days are committed in order, so a
-    stopped replay has no gaps and a restart goes on with the next day.
+    batch keyed by (day, key), written once partitioned by day. The first version is written
+    whole, each later one as its own day's changes to the one before, so the days write no more than
+    the batch holds. Days are committed in order, so a stopped replay has no gaps and a restart goes on
+    with the next day.
     """
     batch = changes_since(loadable(log), SEQ, high_watermark(target, SEQ)).withColumn("__day", F.to_date("commit_ts"))
     days = [r[0] for r in batch.select("__day").distinct().orderBy("__day").collect()]
@@ -264,13 +265,14 @@ def replay_by_day(spark: SparkSession, log: DataFrame, target: DataFrame, table:
     staged = f"{table.root}/_staged/{uuid.uuid4().hex[:12]}"
     split_batch(batch, DAILY_SPEC.with_options(keys=("__day", KEY))).with_action().write.partitionBy("__day").parquet(staged)
     decisions = spark.read.parquet(staged)
-    current = table.read(last, TARGET_SCHEMA) if last else target
     for version, day in todo:
         own = decisions.where(F.col("__day") == F.lit(day))
-        sides = [own.where(F.col("action") == side).drop("action", "__day") for side in ("delete", "upsert")]
-        new = apply_changes(current, Changes(*sides), DAILY_SPEC).select(*TARGET_COLUMNS)
-        last = table.commit(new, version, {"day": str(day)})
-        current = table.read(last, TARGET_SCHEMA)
+        if last:
+            last = table.commit_changes(own.select(*TARGET_COLUMNS, "action"), version, KEY, {"day": str(day)})
+        else:
+            sides = [own.where(F.col("action") == side).drop("action", "__day") for side in ("delete", "upsert")]
+            new = apply_changes(target, Changes(*sides), DAILY_SPEC).select(*TARGET_COLUMNS)
+            last = table.commit(new, version, {"day": str(day)})
     return last
 
 

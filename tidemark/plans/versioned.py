@@ -1,4 +1,4 @@
-"""Versioned tables on plain Parquet: each version is written whole to a new folder.
+"""Versioned tables on plain Parquet: each version is written to a new folder, whole or as its changes to the one before.
 
 A version becomes visible only when its commit record is written, after Spark
 has committed every data file of the version, so a reader never sees a partly
@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RECORD_SCHEMA = "version BIGINT, path STRING, run_id STRING, props STRING"
 
@@ -108,15 +109,37 @@ class VersionedTable:
         self._write_record("_log", rec)
         return rec
 
+    def commit_changes(self, changes: DataFrame, version: int, key: str, props: dict | None = None) -> Version:
+        """Write ``version`` as its changes to the version before it, so that only the changed rows are written.
+
+        ``changes`` has the table's columns and an ``action``, ``delete`` or ``upsert``, with one row per
+        key. ``read`` returns the whole table of such a version too.
+        """
+        return self.commit(changes.withColumn("__version", F.lit(version)), version, (props or {}) | {"changes_by": key})
+
     def read(self, version: Version | None = None, schema=None) -> DataFrame:
+        """All rows of ``version``, or of the latest one."""
         v = version or self.latest()
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
+        if "changes_by" in v.props:
+            return self._with_changes(v, schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(v.path)
 
+    def _with_changes(self, version: Version, schema) -> DataFrame:
+        """The last version written whole, with the newest of the later changes to each key up to ``version``."""
+        until = [v for v in self.versions() if v.version <= version.version]
+        start = max(i for i, v in enumerate(until) if "changes_by" not in v.props)
+        whole, key = self.read(until[start], schema), version.props["changes_by"]
+        fields = T.StructType([*whole.schema.fields, T.StructField("action", T.StringType()), T.StructField("__version", T.IntegerType())])
+        changes = self.spark.read.schema(fields).parquet(*(v.path for v in until[start + 1:]))
+        newest = changes.groupBy(F.col(key).alias("__key")).agg(F.max_by(F.struct(*whole.columns, "action"), "__version").alias("__row"))
+        kept = whole.join(newest.select("__key"), F.col(key) == F.col("__key"), "left_anti")
+        return kept.unionByName(newest.where("__row.action = 'upsert'").select("__row.*").drop("action"))
+
 
 def refuse_bad_keys(df: DataFrame, keys: list[str]) -> None:
     """Raise before writing if any key is NULL or repeated."""
