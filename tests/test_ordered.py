@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import ordered
 from tidemark.operators.ordered import count_before, neighbor_value
 
 
@@ -37,6 +38,35 @@ def test_neighbors_both_ways(spark):
         assert nxt[(g, o)] == (min(greater) if greater else None)
 
 
+@pytest.mark.parametrize("rows_per_cut", [1, 100])
+def test_neighbors_of_tied_copied_and_null_rows(spark, monkeypatch, rows_per_cut):
+    """Rows sharing an order value get the same neighbour, also where their group is cut; each row comes back once."""
+    monkeypatch.setattr(ordered, "ROWS_PER_CUT", rows_per_cut)
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", None]), rnd.choice([None, "", *(f"{i:03d}" for i in range(60))]), rnd.randint(0, 2))
+            for _ in range(600)] + [("single", None, 1), ("single", None, 1)]
+    df = spark.createDataFrame(rows, "g string, o string, v int")
+    for direction in ("previous", "next"):
+        expected = []
+        for g, o, v in rows:
+            others = [o2 for g2, o2, _ in rows if g2 == g and None not in (o, o2) and (o2 < o if direction == "previous" else o2 > o)]
+            expected.append((g, o, v, (max if direction == "previous" else min)(others, default=None)))
+        got = [tuple(r) for r in neighbor_value(df, ["g"], "o", "n", direction).collect()]
+        assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_neighbors_of_a_hot_group_spread_over_tasks(spark):
+    df = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("g"), F.col("id").alias("o"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = neighbor_value(df, ["g"], "o", "n").where("g = -1")
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(per_task) == 20_000 and len(per_task) >= 4 and max(per_task) < 12_000
+
+
 def test_global_positions(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("o"), F.lit(1).alias("w"))
     got = sorted((r["o"], r["b"]) for r in count_before(df, [], "o", "w", out="b").collect())

@@ -1,6 +1,6 @@
 """Plan shape: bounds reach the Parquet scan, no Python runs per row, aggregation is partial."""
 
-from tidemark.plans import cdc, loads
+from tidemark.plans import cdc, loads, log_analytics
 
 
 def _plan(df) -> str:
@@ -37,6 +37,13 @@ def test_reduction_spreads_hot_keys(spark, data_dir):
             assert "__pid" in line or "__og0" in line
 
 
+def test_history_shuffles_the_log_twice(spark, data_dir):
+    """Once to drop copies and once to order the versions; no join brings whole rows together again."""
+    plan = _plan(log_analytics.scd2_history(spark, f"{data_dir}/sf0.001"))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert sum("FileScan" in line and "stringvar" in line for line in plan.splitlines()) == 1
+
+
 def test_hot_key_rows_spread_over_tasks(spark):
     """A key holding a third of the rows is split over many tasks by its sequence."""
     from pyspark.sql import functions as F

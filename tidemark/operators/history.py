Version history: find the next version without joining it back

Symptom: scd2_history wrote 461 MB of shuffle for a 52 MB change log, about nine times what it reads.
Evidence: the next sequences were worked out on key and sequence alone, through several exchanges and a written copy, and then joined to the whole rows, which were shuffled once more for it; 10.2 million rows were read for 2.06 million in the log.
Fix: neighbor_value takes whole rows and finds the neighbour with one window. Large groups are cut into slices that share the rows at each cut, so a hot key still spreads over tasks; the cuts are broadcast and limited to four for each shuffle partition.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 667 s, shuffle 4.96 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.63 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4322 -> 2742 s, shuffle 30.03 -> 17.76 GB, spill 0.00 -> 0.03 GB, read 7.25 -> 3.76 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 959 -> 630 s, shuffle 4.85 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.61 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,9 +1,8 @@
 """Version history of keys: ranges of validity, previous versions and key summaries.
 
 Questions about a key's neighbouring versions ("the version before this one")
-are answered on the distinct (key, sequence) pairs with the range-partitioned
-helpers of ``ordered``, then joined back on (key, sequence), so no step sends a
-hot key's whole history to one task.
+are answered with the helpers of ``ordered``, which cut the history of a hot key
+into slices, so no step sends the whole of it to one task.
 """
 
 from __future__ import annotations
@@ -23,9 +22,8 @@ def _eq_all(cols: list[str], left: str, right: str) -> Column:
 
 
 def sequence_neighbors(rows: DataFrame, spec: ChangeSpec, out: str, direction: str) -> DataFrame:
-    """Distinct (key, sequence) pairs with the key's previous or next sequence."""
-    pairs = rows.select(*spec.keys, spec.sequence).distinct()
-    return neighbor_value(pairs, list(spec.keys), spec.sequence, out, direction)
+    """``rows`` with the key's previous or next sequence."""
+    return neighbor_value(rows, list(spec.keys), spec.sequence, out, direction)
 
 
 def version_ranges(rows: DataFrame, spec: ChangeSpec, payload: list[str], time_col: str) -> DataFrame:
@@ -36,20 +34,16 @@ def version_ranges(rows: DataFrame, spec: ChangeSpec, payload: list[str], time_c
     deletes included), open-ended if there is none.
     """
     versions = rows.select(*spec.keys, *payload, spec.op, spec.sequence, time_col).distinct()
-    nexts = sequence_neighbors(rows, spec, "valid_to_seq", "next")
-    live = versions.where(spec.is_live()).alias("v")
-    cond = _eq_all([*spec.keys, spec.sequence], "v", "n")
-    joined = live.join(nexts.alias("n"), cond, "inner")
-    return joined.select(*[F.col(f"v.{c}").alias(c) for c in (*spec.keys, *payload, spec.op)],
-                         F.col(f"v.{spec.sequence}").alias("valid_from_seq"),
-                         F.col(f"v.{time_col}").alias("valid_from_ts"),
-                         F.col("n.valid_to_seq"),
-                         F.col("n.valid_to_seq").isNull().alias("is_current"))
+    ranged = sequence_neighbors(versions, spec, "valid_to_seq", "next").where(spec.is_live())
+    return ranged.select(*spec.keys, *payload, spec.op, F.col(spec.sequence).alias("valid_from_seq"),
+                         F.col(time_col).alias("valid_from_ts"), "valid_to_seq",
+                         F.col("valid_to_seq").isNull().alias("is_current"))
 
 
 def with_previous(rows: DataFrame, history: DataFrame, spec: ChangeSpec) -> DataFrame:
     """``rows`` with ``prev_seq``: the greatest sequence of the key in ``history`` below the row's own."""
-    prev = sequence_neighbors(history, spec, "prev_seq", "previous").alias("p")
+    pairs = history.select(*spec.keys, spec.sequence).distinct()
+    prev = sequence_neighbors(pairs, spec, "prev_seq", "previous").alias("p")
     cond = _eq_all([*spec.keys, spec.sequence], "r", "p")
     return rows.alias("r").join(prev, cond, "inner").select("r.*", "p.prev_seq")
 

@@ -7,10 +7,14 @@ is spread over consecutive partitions. Each partition computes its local result
 with a window over (partition, group), and a small table with one row per
 (partition, group) carries the running totals across partition borders.
 
-Rows must be unique per (group, order); callers aggregate to that grain first
-(for example to one row per key and sequence with a count). Range bounds come from
-a sample that differs between evaluations of a plan, so the partitioned rows are
+For running totals, rows must be unique per (group, order); callers aggregate to that
+grain first (for example to one row per key and sequence with a count). Range bounds come
+from a sample that differs between evaluations of a plan, so the partitioned rows are
 written once to the shared scratch folder, and everything after reads those files.
+
+Neighbors need no totals from other tasks, only the rows next to their own. For them large
+groups are cut into slices that share the rows at each cut, and one exchange deals out the
+slices with all columns of the rows.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ from pyspark.sql import functions as F
 
 from tidemark.session import fresh_location
 
+#: Groups are cut at one row in so many at most, and at so many rows for each shuffle partition at most.
+ROWS_PER_CUT = 100
+CUTS_PER_PARTITION = 4
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -110,27 +118,45 @@ def _running_before(df: DataFrame, groups: list[str], order_col: str, value: str
     return joined.select(*df.columns, combined.alias(out))
 
 
+def in_slices(df: DataFrame, groups: list[str], order_col: str) -> DataFrame:
+    """``df`` with the slice of its group that each row belongs to, from ``__from`` up to ``__to``.
+
+    Groups are cut at some of their own ``order_col`` values. A hash picks these evenly, so a group gets slices
+    in proportion to its size and nearly all small ones stay whole (NULL ends). However large the data, there
+    are at most ``CUTS_PER_PARTITION`` cuts for each shuffle partition. Rows at a cut stand in both slices
+    beside it, so that in each slice the rows after ``__from`` have their predecessors with them and the rows
+    before ``__to`` their successors.
+    """
+    names = [f"__og{i}" for i in range(len(groups))]
+    mark = F.xxhash64(*groups, order_col)
+    cut = F.struct(mark.alias("mark"), *[F.col(g).alias(n) for g, n in zip(groups, names)], F.col(order_col).alias("__cut"))
+    cuts = (df.where(F.col(order_col).isNotNull() & (F.pmod(mark, F.lit(ROWS_PER_CUT)) == 0))
+            .groupBy(F.pmod(F.hash(*groups, order_col), F.lit(CUTS_PER_PARTITION * _partitions(df))))
+            .agg(F.min(cut).alias("cut")).select("cut.*"))
+    ends = cuts.select(*names, F.explode(F.array("__cut", F.lit(None))).alias("__to")).distinct()
+    in_order = Window.partitionBy(*names).orderBy(F.col("__to").asc_nulls_last())
+    slices = ends.withColumn("__from", F.lag("__to").over(in_order))
+    order, start, end = F.col(order_col), F.col("__from"), F.col("__to")
+    inside = (start.isNull() | (order >= start)) & (end.isNull() | (order <= end))
+    for g, n in zip(groups, names):
+        inside = inside & F.col(g).eqNullSafe(F.col(n))
+    return df.join(F.broadcast(slices), inside, "left").select(*df.columns, "__from", "__to")
+
+
 def neighbor_value(df: DataFrame, groups: list[str], order_col: str, out: str,
                    direction: str = "previous") -> DataFrame:
     """Add ``out`` = the nearest smaller (``previous``) or greater (``next``)
     ``order_col`` value within the group; NULL at the group's end.
 
-    Rows with a NULL ``order_col`` get NULL and are nobody's neighbor.
+    Rows may share an ``order_col`` value and then get the same neighbor. Rows with a NULL
+    ``order_col`` get NULL and are nobody's neighbor. All columns of ``df`` go through one exchange.
     """
     descending = direction == "next"
-    nulls = df.where(F.col(order_col).isNull()).withColumn(out, F.lit(None).cast(df.schema[order_col].dataType))
-    rows = df.where(F.col(order_col).isNotNull())
-    sort_cols = [F.col(g).asc_nulls_first() for g in groups] + [_sorted_by(order_col, descending)]
-    ranged = _range_partitioned(rows, sort_cols)
-    local_w = Window.partitionBy("__pid", *groups).orderBy(_sorted_by(order_col, descending))
-    edge = F.min(order_col) if descending else F.max(order_col)
-    local = ranged.select("*", F.lag(order_col).over(local_w).alias("__local"),
-                          edge.over(Window.partitionBy("__pid", *groups)).alias("__part_end"))
-    other = [f"__og{i}" for i in range(len(groups))]
-    ends = (local.groupBy("__pid", *groups).agg(F.max("__part_end").alias("__end"))
-            .select(F.col("__pid").alias("__opid"), *[F.col(g).alias(o) for g, o in zip(groups, other)], "__end"))
-    carry_w = Window.partitionBy(*other).orderBy("__opid")
-    carried = ends.withColumn("__carry", F.lag("__end").over(carry_w))
-    joined = local.join(carried.select("__opid", *other, "__carry"), _group_match(groups, other), "inner")
-    found = joined.select(*df.columns, F.coalesce(F.col("__local"), F.col("__carry")).alias(out))
-    return found.unionByName(nulls)
+    order = F.col(order_col)
+    w = Window.partitionBy(*groups, "__from").orderBy(_sorted_by(order_col, descending))
+    beside = in_slices(df, groups, order_col).withColumn("__beside", F.lag(order_col).over(w))
+    # Of rows with one order value only the first has another value beside it; the others take it from there.
+    nearest = F.last(F.when(F.col("__beside") != order, F.col("__beside")), ignorenulls=True).over(w)
+    found = beside.withColumn(out, F.when(order.isNotNull(), nearest))
+    elsewhere = order.eqNullSafe(F.col("__to" if descending else "__from")) & order.isNotNull()
+    return found.where(~elsewhere).select(*df.columns, out)
