@@ -1,5 +1,7 @@
 """Plan shape: bounds reach the Parquet scan, no Python runs per row, aggregation is partial."""
 
+import pytest
+
 from tidemark.plans import cdc, loads, log_analytics
 
 
@@ -37,9 +39,10 @@ def test_reduction_spreads_hot_keys(spark, data_dir):
             assert "__pid" in line or "__og0" in line
 
 
-def test_history_shuffles_the_log_twice(spark, data_dir):
-    """Once to drop copies and once to order the versions; no join brings whole rows together again."""
-    plan = _plan(log_analytics.scd2_history(spark, f"{data_dir}/sf0.001"))
+@pytest.mark.parametrize("job", [log_analytics.scd2_history, log_analytics.noop_updates])
+def test_versions_are_compared_without_joining_the_log(spark, data_dir, job):
+    """Whole rows are read once; no join brings them together again."""
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert sum("FileScan" in line and "stringvar" in line for line in plan.splitlines()) == 1
 

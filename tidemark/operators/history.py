No-op updates: compare each version with the one before it in one window

Symptom: noop_updates wrote 807 MB of shuffle for a 52 MB change log.
Evidence: the updates were joined to their previous sequence and then to the rows there, and each join shuffled whole rows again; 10.2 million rows were read for 2.06 million in the log.
Fix: copies are dropped on the compared columns only, and the window that finds the previous version also compares it. Only rows that share a sequence, and rows after them, need a search; they are few and go through a small exchange of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 652 s, shuffle 8.66 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.51 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5139 -> 2492 s, shuffle 52.58 -> 17.38 GB, spill 0.00 -> 0.05 GB, read 9.80 -> 3.07 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1271 -> 636 s, shuffle 8.46 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.50 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -7,6 +7,8 @@ into slices, so no step sends the whole of it to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ def _eq_all(cols: list[str], left: str, right: str) -> Column:
     return cond
 
 
-def sequence_neighbors(rows: DataFrame, spec: ChangeSpec, out: str, direction: str) -> DataFrame:
-    """``rows`` with the key's previous or next sequence."""
-    return neighbor_value(rows, list(spec.keys), spec.sequence, out, direction)
+def sequence_neighbors(rows: DataFrame, spec: ChangeSpec, out: str, direction: str,
+                       equal_in: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with the key's previous or next sequence; with ``equal_in``, only those equal to a row there in these columns."""
+    return neighbor_value(rows, list(spec.keys), spec.sequence, out, direction, equal_in)
 
 
 def version_ranges(rows: DataFrame, spec: ChangeSpec, payload: list[str], time_col: str) -> DataFrame:
@@ -40,26 +43,22 @@ def version_ranges(rows: DataFrame, spec: ChangeSpec, payload: list[str], time_c
                          F.col("valid_to_seq").isNull().alias("is_current"))
 
 
-def with_previous(rows: DataFrame, history: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """``rows`` with ``prev_seq``: the greatest sequence of the key in ``history`` below the row's own."""
-    pairs = history.select(*spec.keys, spec.sequence).distinct()
-    prev = sequence_neighbors(pairs, spec, "prev_seq", "previous").alias("p")
-    cond = _eq_all([*spec.keys, spec.sequence], "r", "p")
-    return rows.alias("r").join(prev, cond, "inner").select("r.*", "p.prev_seq")
+def with_previous(rows: DataFrame, spec: ChangeSpec, equal_in: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``prev_seq``, the key's greatest sequence below the row's own; with ``equal_in``, only
+    those equal to a row there in these columns."""
+    return sequence_neighbors(rows, spec, "prev_seq", "previous", equal_in)
 
 
 def noop_updates(rows: DataFrame, spec: ChangeSpec, payload: list[str], update_code: str = "U") -> DataFrame:
     """(key, sequence) of updates whose previous version has the same payload.
 
-    ``rows`` are distinct and have non-NULL keys and sequences. Previous rows
+    ``rows`` have non-NULL keys and sequences. Previous rows
     are the key's rows at the greatest smaller sequence; one of them must be
     live and equal in every payload column (NULL equals NULL).
     """
-    updates = with_previous(rows.where(F.col(spec.op) == update_code), rows, spec).alias("u")
-    before = rows.where(spec.is_live()).alias("b")
-    cond = _eq_all(list(spec.keys), "u", "b") & (F.col(f"u.prev_seq") == F.col(f"b.{spec.sequence}"))
-    cond = cond & _eq_all(payload, "u", "b")
-    found = updates.join(before, cond, "left_semi")
+    images = rows.select(*spec.keys, spec.sequence, *payload, (F.col(spec.op) == update_code).alias("__update"),
+                         spec.is_live().alias("__live")).distinct()
+    found = with_previous(images, spec, [*payload, "__live"]).where("__update")
     return found.select(*spec.keys, spec.sequence).distinct()
 
 
@@ -74,7 +73,7 @@ def column_changes(rows: DataFrame, spec: ChangeSpec, payload: list[str], update
               .agg(F.count(F.lit(1)).alias("__n"), F.max(spec.is_live().cast("int")).alias("__live"),
                    F.min(F.struct(*[F.col(c) for c in payload])).alias("__row")))
     single = at_seq.where((F.col("__n") == 1) & (F.col("__live") == 1)).alias("s")
-    updates = with_previous(rows.where(F.col(spec.op) == update_code), rows, spec).alias("u")
+    updates = with_previous(rows, spec).where(F.col(spec.op) == update_code).alias("u")
     cond = _eq_all(list(spec.keys), "u", "s") & (F.col("u.prev_seq") == F.col(f"s.{spec.sequence}"))
     pairs = updates.join(single, cond, "inner")
     measures = [F.count(F.lit(1)).alias("__compared")]

@@ -19,6 +19,8 @@ slices with all columns of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,20 +145,41 @@ def in_slices(df: DataFrame, groups: list[str], order_col: str) -> DataFrame:
     return df.join(F.broadcast(slices), inside, "left").select(*df.columns, "__from", "__to")
 
 
+def _nearest(df: DataFrame, groups: list[str], order_col: str, descending: bool, values: dict[str, Column]) -> DataFrame:
+    """Add ``values`` as they are in the last row before each row of its group that has another ``order_col`` value."""
+    order = F.col(order_col)
+    w = Window.partitionBy(*groups).orderBy(_sorted_by(order_col, descending))
+    beside = df.withColumns({"__beside": F.lag(order_col).over(w)} | {f"{n}__beside": F.lag(v).over(w) for n, v in values.items()})
+    # Of rows with one order value only the first has another value beside it; the others take it from there.
+    first = F.col("__beside") != order
+    taken = {n: F.when(order.isNotNull(), F.last(F.when(first, F.col(f"{n}__beside")), ignorenulls=True).over(w)) for n in values}
+    return beside.withColumns(taken).drop("__beside", *[f"{n}__beside" for n in values])
+
+
 def neighbor_value(df: DataFrame, groups: list[str], order_col: str, out: str,
-                   direction: str = "previous") -> DataFrame:
+                   direction: str = "previous", equal_in: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = the nearest smaller (``previous``) or greater (``next``)
     ``order_col`` value within the group; NULL at the group's end.
 
     Rows may share an ``order_col`` value and then get the same neighbor. Rows with a NULL
-    ``order_col`` get NULL and are nobody's neighbor. All columns of ``df`` go through one exchange.
+    ``order_col`` get NULL and are nobody's neighbor. With ``equal_in``, only those rows are returned
+    that equal one of the rows at the neighboring value in these columns (NULL equals NULL).
+    All columns of ``df`` go through one exchange.
     """
     descending = direction == "next"
-    order = F.col(order_col)
-    w = Window.partitionBy(*groups, "__from").orderBy(_sorted_by(order_col, descending))
-    beside = in_slices(df, groups, order_col).withColumn("__beside", F.lag(order_col).over(w))
-    # Of rows with one order value only the first has another value beside it; the others take it from there.
-    nearest = F.last(F.when(F.col("__beside") != order, F.col("__beside")), ignorenulls=True).over(w)
-    found = beside.withColumn(out, F.when(order.isNotNull(), nearest))
+    order, slices = F.col(order_col), [*groups, "__from"]
+    found, values = in_slices(df, groups, order_col), {out: order}
+    if equal_in:
+        peers = Window.partitionBy(*slices).orderBy(_sorted_by(order_col, descending)).rangeBetween(Window.currentRow, Window.currentRow)
+        found = found.withColumn("__tied", F.count(F.lit(1)).over(peers))
+        values |= {"__neighbors": F.col("__tied"), "__neighbor": F.struct(*equal_in)}
+    found = _nearest(found, slices, order_col, descending, values)
+    if equal_in:
+        # A single neighbor is compared at once. Only rows that share an order value, and those next to them, are searched.
+        # These few go to tasks of their own, so that no task holds two sorts of its rows.
+        one, same = F.col("__neighbors") == 1, F.struct(*equal_in) == F.col("__neighbor")
+        few = found.withColumn("__equal", one & same).where(F.col("__equal") | (F.col("__tied") > 1) | (F.col("__neighbors") > 1))
+        found = (_nearest(few.repartition(*slices, *equal_in), [*slices, *equal_in], order_col, descending, {"__like": order})
+                 .where(F.col("__equal") | (~one & (F.col("__like") == F.col(out)))))
     elsewhere = order.eqNullSafe(F.col("__to" if descending else "__from")) & order.isNotNull()
     return found.where(~elsewhere).select(*df.columns, out)
