@@ -39,3 +39,14 @@ def test_noop_updates(log):
     expected = {r[:2] for r, before in _with_previous(rows) if any(q[2] not in (None, "D") and q[3:] == r[3:] for q in before)}
     got = [tuple(r) for r in history.noop_updates(df, SPEC, PAYLOAD).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_column_changes(log):
+    rows, df = log
+    pairs = [(r, before[0]) for r, before in _with_previous(rows) if len(before) == 1 and before[0][2] not in (None, "D")]
+    expected = {(c, len(pairs), sum(r[i] != q[i] for r, q in pairs)) for i, c in enumerate(PAYLOAD, 3)}
+    assert pairs and {tuple(r) for r in history.column_changes(df, SPEC, PAYLOAD).collect()} == expected
+
+
+def test_column_changes_without_updates(log):
+    assert sorted(map(tuple, history.column_changes(log[1].where("op = 'I'"), SPEC, PAYLOAD).collect())) == [("a", 0, 0), ("b", 0, 0)]

@@ -39,7 +39,7 @@ def test_reduction_spreads_hot_keys(spark, data_dir):
             assert "__pid" in line or "__og0" in line
 
 
-@pytest.mark.parametrize("job", [log_analytics.scd2_history, log_analytics.noop_updates])
+@pytest.mark.parametrize("job", [log_analytics.scd2_history, log_analytics.noop_updates, log_analytics.column_change_counts])
 def test_versions_are_compared_without_joining_the_log(spark, data_dir, job):
     """Whole rows are read once; no join brings them together again."""
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))

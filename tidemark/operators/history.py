Column changes: take the previous version from one window

Symptom: column_change_counts wrote 918 MB of shuffle for a 52 MB change log.
Evidence: updates were joined to their previous sequence, the log was grouped again by key and sequence, and the two were joined, with whole rows shuffled for each step; 10.2 million rows were read for 2.06 million in the log.
Fix: the window that finds the previous sequence also brings the columns of the row there, if it is the only one, so nothing is grouped or joined again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1458 -> 583 s, shuffle 9.74 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.63 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5898 -> 2520 s, shuffle 59.33 -> 17.99 GB, spill 0.00 -> 0.03 GB, read 9.76 -> 3.81 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1412 -> 675 s, shuffle 9.44 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.62 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -23,10 +23,10 @@ def _eq_all(cols: list[str], left: str, right: str) -> Column:
     return cond
 
 
-def sequence_neighbors(rows: DataFrame, spec: ChangeSpec, out: str, direction: str,
-                       equal_in: Sequence[str] = ()) -> DataFrame:
-    """``rows`` with the key's previous or next sequence; with ``equal_in``, only those equal to a row there in these columns."""
-    return neighbor_value(rows, list(spec.keys), spec.sequence, out, direction, equal_in)
+def sequence_neighbors(rows: DataFrame, spec: ChangeSpec, out: str, direction: str, equal_in: Sequence[str] = (),
+                       single: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with the key's previous or next sequence; ``equal_in`` and ``single`` as in ``neighbor_value``."""
+    return neighbor_value(rows, list(spec.keys), spec.sequence, out, direction, equal_in, single)
 
 
 def version_ranges(rows: DataFrame, spec: ChangeSpec, payload: list[str], time_col: str) -> DataFrame:
@@ -43,10 +43,13 @@ def version_ranges(rows: DataFrame, spec: ChangeSpec, payload: list[str], time_c
                          F.col("valid_to_seq").isNull().alias("is_current"))
 
 
-def with_previous(rows: DataFrame, spec: ChangeSpec, equal_in: Sequence[str] = ()) -> DataFrame:
-    """``rows`` with ``prev_seq``, the key's greatest sequence below the row's own; with ``equal_in``, only
-    those equal to a row there in these columns."""
-    return sequence_neighbors(rows, spec, "prev_seq", "previous", equal_in)
+def with_previous(rows: DataFrame, spec: ChangeSpec, equal_in: Sequence[str] = (), single: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``prev_seq``, the key's greatest sequence below the row's own.
+
+    With ``equal_in``, only those equal to a row there in these columns; with ``single``,
+    ``prev_seq_row`` has these columns of the row there, if it is the only one.
+    """
+    return sequence_neighbors(rows, spec, "prev_seq", "previous", equal_in, single)
 
 
 def noop_updates(rows: DataFrame, spec: ChangeSpec, payload: list[str], update_code: str = "U") -> DataFrame:
@@ -69,16 +72,12 @@ def column_changes(rows: DataFrame, spec: ChangeSpec, payload: list[str], update
     compared only when its previous sequence holds exactly one distinct row and
     that row is live.
     """
-    at_seq = (rows.groupBy(*spec.keys, spec.sequence)
-              .agg(F.count(F.lit(1)).alias("__n"), F.max(spec.is_live().cast("int")).alias("__live"),
-                   F.min(F.struct(*[F.col(c) for c in payload])).alias("__row")))
-    single = at_seq.where((F.col("__n") == 1) & (F.col("__live") == 1)).alias("s")
-    updates = with_previous(rows, spec).where(F.col(spec.op) == update_code).alias("u")
-    cond = _eq_all(list(spec.keys), "u", "s") & (F.col("u.prev_seq") == F.col(f"s.{spec.sequence}"))
-    pairs = updates.join(single, cond, "inner")
+    images = rows.select(*spec.keys, spec.sequence, *payload, (F.col(spec.op) == update_code).alias("__update"),
+                         spec.is_live().alias("__live"))
+    pairs = with_previous(images, spec, single=["__live", *payload]).where(F.col("__update") & F.col("prev_seq_row.__live"))
     measures = [F.count(F.lit(1)).alias("__compared")]
     for i, c in enumerate(payload):
-        measures.append(F.count_if(~F.col(f"u.{c}").eqNullSafe(F.col(f"s.__row.{c}"))).alias(f"__chg{i}"))
+        measures.append(F.count_if(~F.col(c).eqNullSafe(F.col(f"prev_seq_row.{c}"))).alias(f"__chg{i}"))
     totals = pairs.agg(*measures)
     per_column = [F.struct(F.lit(c).alias("column_name"), F.col("__compared").alias("n_compared"),
                            F.col(f"__chg{i}").alias("n_changed")) for i, c in enumerate(payload)]

@@ -157,22 +157,24 @@ def _nearest(df: DataFrame, groups: list[str], order_col: str, descending: bool,
 
 
 def neighbor_value(df: DataFrame, groups: list[str], order_col: str, out: str,
-                   direction: str = "previous", equal_in: Sequence[str] = ()) -> DataFrame:
+                   direction: str = "previous", equal_in: Sequence[str] = (), single: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = the nearest smaller (``previous``) or greater (``next``)
     ``order_col`` value within the group; NULL at the group's end.
 
     Rows may share an ``order_col`` value and then get the same neighbor. Rows with a NULL
     ``order_col`` get NULL and are nobody's neighbor. With ``equal_in``, only those rows are returned
     that equal one of the rows at the neighboring value in these columns (NULL equals NULL).
+    With ``single``, ``out``_row holds these columns of the row at the neighboring value, NULL unless there is just one.
     All columns of ``df`` go through one exchange.
     """
     descending = direction == "next"
-    order, slices = F.col(order_col), [*groups, "__from"]
+    order, slices, added = F.col(order_col), [*groups, "__from"], [out]
     found, values = in_slices(df, groups, order_col), {out: order}
-    if equal_in:
+    if equal_in or single:
         peers = Window.partitionBy(*slices).orderBy(_sorted_by(order_col, descending)).rangeBetween(Window.currentRow, Window.currentRow)
         found = found.withColumn("__tied", F.count(F.lit(1)).over(peers))
-        values |= {"__neighbors": F.col("__tied"), "__neighbor": F.struct(*equal_in)}
+        values |= {"__neighbors": F.col("__tied")}
+        values |= {name: F.struct(*columns) for name, columns in (("__neighbor", equal_in), (f"{out}_row", single)) if columns}
     found = _nearest(found, slices, order_col, descending, values)
     if equal_in:
         # A single neighbor is compared at once. Only rows that share an order value, and those next to them, are searched.
@@ -181,5 +183,8 @@ def neighbor_value(df: DataFrame, groups: list[str], order_col: str, out: str,
         few = found.withColumn("__equal", one & same).where(F.col("__equal") | (F.col("__tied") > 1) | (F.col("__neighbors") > 1))
         found = (_nearest(few.repartition(*slices, *equal_in), [*slices, *equal_in], order_col, descending, {"__like": order})
                  .where(F.col("__equal") | (~one & (F.col("__like") == F.col(out)))))
+    if single:
+        found = found.withColumn(f"{out}_row", F.when(F.col("__neighbors") == 1, F.col(f"{out}_row")))
+        added.append(f"{out}_row")
     elsewhere = order.eqNullSafe(F.col("__to" if descending else "__from")) & order.isNotNull()
-    return found.where(~elsewhere).select(*df.columns, out)
+    return found.where(~elsewhere).select(*df.columns, *added)
